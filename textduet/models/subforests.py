@@ -1,0 +1,70 @@
+"""Scoring smaller forests that are contained in a larger one.
+
+Trees are independent and grow from the root down. So the first k trees of a forest, cut off at
+depth d, are themselves a random forest of k trees and depth d, and one fit serves a whole grid.
+"""
+
+from __future__ import annotations
+
+import json
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from textduet.cluster import scratch_folder
+from textduet.models.classifiers import Forest
+
+_NODE_SCHEMA = (
+    "treeID int, nodeData struct<id: int, prediction: double, impurityStats: array<double>, "
+    "leftChild: int, rightChild: int>"
+)
+
+Tree = dict[int, dict]
+
+
+def subforest_scores(forest: PipelineModel, vectors: DataFrame, settings: Sequence[Forest]) -> DataFrame:
+    """Give each row's ``label`` and, in ``scores``, its probability of class 1 under each setting."""
+    slicer, model = forest.stages
+    trees = _read_trees(vectors.sparkSession, model)
+    reached = model.transform(slicer.transform(vectors), {model.leafCol: "leaves"})
+    scores = [_mean_vote(trees[: setting.num_trees], setting.max_depth) for setting in settings]
+    return reached.select("label", vector_to_array("leaves").alias("leaves")).select(
+        "label", F.array(*scores).alias("scores")
+    )
+
+
+def _read_trees(spark: SparkSession, model: RandomForestClassificationModel) -> list[Tree]:
+    """Fetch the nodes, whose number the depth bounds. PySpark shows them only in a saved model."""
+    folder = scratch_folder(spark, "forest")
+    model.save(folder)
+    trees: dict[int, Tree] = defaultdict(dict)
+    for row in spark.read.schema(_NODE_SCHEMA).parquet(f"{folder}/data").toArrow().to_pylist():
+        trees[row["treeID"]][row["nodeData"]["id"]] = row["nodeData"]
+    return [trees[number] for number in sorted(trees)]
+
+
+def _mean_vote(trees: Sequence[Tree], max_depth: int) -> Column:
+    """Average the trees' shares of class 1, looked up by the leaf that a row reaches in each."""
+    shares = [
+        [node["impurityStats"][1] / (sum(node["impurityStats"]) or 1) for node in _deciders(tree, 0, max_depth)]
+        for tree in trees
+    ]
+    by_leaf = F.from_json(F.lit(json.dumps(shares)), "array<array<double>>")
+    votes = F.transform(by_leaf, lambda tree, number: tree[F.col("leaves")[number].cast("int")])
+    return F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote) / len(trees)
+
+
+def _deciders(tree: Tree, node_id: int, levels_left: int) -> list[dict]:
+    """For each leaf under a node, left to right, find the node that decides once the tree is cut."""
+    node = tree[node_id]
+    if node["leftChild"] < 0:
+        return [node]
+    left, right = (_deciders(tree, node[child], levels_left - 1) for child in ("leftChild", "rightChild"))
+    # As in a tree trained to this depth, two sibling leaves of one class give way to their parent.
+    is_needless = left[0] is left[-1] and right[0] is right[-1] and left[0]["prediction"] == right[0]["prediction"]
+    return [node] * (len(left) + len(right)) if levels_left <= 0 or is_needless else left + right
