@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +28,21 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
+    """Write all standard tables to ``folder``; those not given are empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), table_path(folder, name))
+    return str(folder)
+
+
+def write_files(folder: Path, files: Mapping[str, Iterable[str]]) -> str:
+    """Write text files, given as lists of lines by their relative names."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     """Return all rows as plain tuples."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
@@ -83,6 +100,12 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(found, tuples(wanted))
 
 
+def pairwise_auc(labels: Iterable[float], scores: Iterable[float]) -> float:
+    """Compute the ROC area by comparing every label-1 score with every label-0 score."""
+    labels, scores = np.array(list(labels)), np.array(list(scores))
+    return float((np.sign(scores[labels == 1, None] - scores[None, labels == 0]).mean() + 1) / 2)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """Return the plan that Spark would run."""
     return rows._jdf.queryExecution().executedPlan().toString()

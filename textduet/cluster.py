@@ -43,6 +43,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: slower to write, far smaller, and read column by column."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a file scan that has too few splits.
 

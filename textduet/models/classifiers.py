@@ -20,13 +20,16 @@ from textduet.functions.numeric import SEED
 from textduet.models.features import Moments
 from textduet.operators.curves import DEFAULT_THRESHOLD
 
+# Each optimizer step is a Spark job. A task with less work than this costs more to schedule than to run.
+_MIN_PRODUCTS_PER_TASK = 1_000_000
 
-def _declare_classes(vectors: DataFrame, n_classes: int) -> DataFrame:
+
+def _training_rows(vectors: DataFrame, moments: Moments, n_classes: int) -> DataFrame:
     """Tell MLlib the number of classes, so that it need not scan for it and misses no absent class."""
-    if vectors.isEmpty():
+    if not moments.n_rows:
         raise ValueError("There are no usable rows to train on.")
-    label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}})
-    return vectors.select(label, "features")
+    classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+    return vectors.select(F.col("label").cast("double").alias("label", metadata=classes), "features")
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ class Logistic:
     n_classes: int = 2
     threshold: ClassVar[float] = DEFAULT_THRESHOLD
 
-    def fit(self, vectors: DataFrame) -> LogisticRegressionModel:
+    def fit(self, vectors: DataFrame, moments: Moments) -> LogisticRegressionModel:
         """Train on rows with ``label`` and ``features``."""
         estimator = LogisticRegression(
             regParam=self.penalty,
@@ -47,7 +50,9 @@ class Logistic:
             maxIter=self.max_iterations,
             family="binomial" if self.n_classes == 2 else "multinomial",
         )
-        return estimator.fit(_declare_classes(vectors, self.n_classes))
+        n_products = int(moments.n_nonzero.sum()) * (self.n_classes - 1)
+        n_tasks = max(2, math.ceil(n_products / _MIN_PRODUCTS_PER_TASK))
+        return estimator.fit(_training_rows(vectors, moments, self.n_classes).coalesce(n_tasks))
 
 
 @dataclass(frozen=True)
@@ -76,9 +81,11 @@ class Forest:
             numTrees=self.num_trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=min_leaf_rows,
+            cacheNodeIds=True,
             seed=self.seed,
         )
-        return PipelineModel([slicer, estimator.fit(slicer.transform(_declare_classes(vectors, self.n_classes)))])
+        rows = slicer.transform(_training_rows(vectors, moments, self.n_classes))
+        return PipelineModel([slicer, estimator.fit(rows)])
 
 
 DUPLICATE_LOGISTIC = Logistic(penalty=0.01, l1_share=1.0, max_iterations=100)

@@ -22,7 +22,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textduet.cluster import checkpoint, concurrently
+from textduet.cluster import checkpoint, concurrently, staged_table
 from textduet.functions.vectors import stored_entries
 from textduet.models.embeddings import fit_word_vectors
 from textduet.models.stages import PairPreparer
@@ -77,7 +77,7 @@ class TermCounts:
         """Learn the vocabulary. At most ``max_terms`` terms are collected."""
         output = f"{self.column}_{'tfidf' if self.idf else 'count'}"
         vocabulary = learn_vocabulary(train.select(F.col(self.column).alias("terms")), [], self.max_terms)
-        terms = [term for _, term in sorted(vocabulary.select("term_index", "term").collect())]
+        terms = [term for _, term in sorted(vocabulary.select(-F.col("n_occurrences"), "term").collect())]
         stages = [CountVectorizerModel.from_vocabulary(terms, self.column, output)] if terms else []
         return FittedBlock(stages, output, [f"{output}[{term}]" for term in terms], 0 if self.idf else None)
 
@@ -181,7 +181,7 @@ def fit_features(recipe: Recipe, pairs: DataFrame, keep: Sequence[str], fit_on:
     term_columns = dict.fromkeys(block.column for block in recipe.blocks)
     prepared = preparer.transform(pairs).select(*keep, *term_columns, *recipe.scalars)
     if not all(isinstance(block, HashedTfIdf) for block in recipe.blocks):
-        prepared = checkpoint(prepared)
+        prepared = staged_table(prepared, "tokens")
 
     train = prepared.where(fit_on)
     blocks = concurrently(pairs.sparkSession, [partial(block.fit, train) for block in recipe.blocks])

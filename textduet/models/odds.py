@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from textduet.cluster import checkpoint, concurrently
 from textduet.models.classifiers import Logistic
@@ -20,7 +19,7 @@ _TOLERANCE = 1e-14
 _MAX_ITERATIONS = 2000
 
 _RESULT_SCHEMA = pa.schema(
-    {"penalty": pa.float64(), "l1_share": pa.float64(), "label": pa.int32(), "term": pa.string(), "odds_factor": pa.float64()}
+    {"penalty": "double", "l1_share": "double", "label": "int32", "term": "string", "odds_factor": "double"}
 )
 
 

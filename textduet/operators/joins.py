@@ -13,6 +13,8 @@ BROADCAST_SETTING = "spark.textduet.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
 _ROW_OVERHEAD_BYTES = 32
+# Pieces land in partitions at random, so it takes several per partition to even out.
+_PIECES_PER_PARTITION = 16
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -35,13 +37,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Deal the rows of each hot key over all shuffle partitions, and copy its lookup row to each."""
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Cut the rows of each hot key into small pieces, and copy its lookup row once per piece."""
+    n_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_size")))
-    n_rows = sizes.agg(F.sum("_size")).first()[0] or 0
-    # Fewer than n_salts keys can each hold more than one in n_salts rows, which bounds the broadcast.
-    hot_keys = F.broadcast(sizes.where(F.col("_size") > n_rows / n_salts))
-    salts = F.when(F.col("_size").isNotNull(), n_salts).otherwise(1)
+    piece_size = (sizes.agg(F.sum("_size")).first()[0] or 0) // n_pieces + 1
+    # Fewer than n_pieces keys can be larger than a piece, which bounds the broadcast.
+    hot_keys = F.broadcast(sizes.where(F.col("_size") > piece_size))
+    salts = F.coalesce(F.ceil(F.col("_size") / piece_size), F.lit(1))
 
     # The partition id parts identical rows, and the hash parts rows that lie in one partition.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)

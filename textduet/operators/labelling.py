@@ -32,7 +32,9 @@ def distinct_pairs(pairs: DataFrame) -> DataFrame:
 
 def label_shares(rows: DataFrame, by: str) -> DataFrame:
     """Count each group's rows per ``label``, with their ``share`` and those marked ``is_defaulted``."""
-    counts = rows.groupBy(by, "label").agg(F.count("*").alias("n_rows"), F.count_if("is_defaulted").alias("n_defaulted"))
+    counts = rows.groupBy(by, "label").agg(
+        F.count("*").alias("n_rows"), F.count_if("is_defaulted").alias("n_defaulted")
+    )
     return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy(by)))
 
 

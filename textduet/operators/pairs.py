@@ -7,8 +7,9 @@ computes only the columns a caller goes on to use, and they work on streams as w
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textduet.functions import similarity
@@ -48,34 +49,46 @@ ENTAIL_SCALARS = (
 # The three views of a two-class pair, and the column that holds each view's words.
 ENTAIL_VIEWS = {"combined": "words_combined", "sentence1": "words1", "sentence2": "words2"}
 
+# Named columns; each layer may refer to those before it. Layers are built once and reused, because
+# building an expression takes many calls into the JVM.
+_Layers = tuple[dict[str, Column], ...]
 
-def _prepare_letter_pairs(pairs: DataFrame, text: str, length: str, placeholder: str) -> DataFrame:
-    """Prepare pairs whose column names follow the templates ``text`` and ``length``."""
+
+def _add(pairs: DataFrame, layers: _Layers) -> DataFrame:
+    return reduce(DataFrame.withColumns, layers, pairs)
+
+
+@cache
+def _letter_layers(text: str, length: str, placeholder: str) -> _Layers:
+    """Describe pairs whose column names follow the templates ``text`` and ``length``."""
     from_text = {}
     for side in SIDES:
         raw = F.col(text.format(side))
         from_text[f"{text.format(side)}_cleaned"] = letters_only(raw, placeholder)
         from_text[length.format(side)] = letters_only_length(raw, placeholder)
         from_text[f"tokens{side}"] = letter_tokens(raw, placeholder)
-    tokens = F.col("tokens1"), F.col("tokens2")
+    cleaned, lengths, tokens = (
+        [F.col(name.format(side)) for side in SIDES] for name in (f"{text}_cleaned", length, "tokens{}")
+    )
     from_tokens = {
         "words1": drop_stop_words(tokens[0]),
         "words2": drop_stop_words(tokens[1]),
-        "length_diff": F.abs(F.col(length.format(1)) - F.col(length.format(2))),
+        "length_diff": F.abs(lengths[0] - lengths[1]),
+        "length_ratio": ratio(*lengths),
         "token_overlap": similarity.overlap(*tokens),
         "dice": similarity.dice(*tokens),
+        "edit_distance": similarity.edit_distance(*cleaned),
     }
-    from_words = {f"bigrams{side}": bigrams(F.col(f"words{side}")) for side in SIDES}
-    return pairs.withColumns(from_text).withColumns(from_tokens).withColumns(from_words)
+    return from_text, from_tokens, {f"bigrams{side}": bigrams(F.col(f"words{side}")) for side in SIDES}
 
 
 def prepare_questions(pairs: DataFrame) -> DataFrame:
     """Prepare ``question1`` and ``question2`` on lower-cased ASCII letters.
 
     Adds, per side N, ``questionN_cleaned``, ``tokensN``, ``wordsN`` (without stop words) and
-    ``bigramsN``; then :data:`QUESTION_SCALARS` and ``dice``.
+    ``bigramsN``; then :data:`QUESTION_SCALARS`, ``length_ratio``, ``dice`` and ``edit_distance``.
     """
-    return _prepare_letter_pairs(pairs, "question{}", "q{}_length", EMPTY_QUESTION)
+    return _add(pairs, _letter_layers("question{}", "q{}_length", EMPTY_QUESTION))
 
 
 def prepare_inference(pairs: DataFrame) -> DataFrame:
@@ -84,21 +97,11 @@ def prepare_inference(pairs: DataFrame) -> DataFrame:
     Adds, per side N, ``sentenceN_cleaned``, ``tokensN``, ``wordsN`` (without stop words) and
     ``bigramsN``; then :data:`INFERENCE_SCALARS`.
     """
-    return _prepare_letter_pairs(pairs, "sentence{}", "s{}_length", EMPTY_SENTENCE).withColumns(
-        {
-            "length_ratio": ratio(F.col("s1_length"), F.col("s2_length")),
-            "edit_distance": similarity.edit_distance(F.col("sentence1_cleaned"), F.col("sentence2_cleaned")),
-        }
-    )
+    return _add(pairs, _letter_layers("sentence{}", "s{}_length", EMPTY_SENTENCE))
 
 
-def prepare_entail(pairs: DataFrame) -> DataFrame:
-    """Prepare two-class ``sentence1`` and ``sentence2`` on lower-cased text without punctuation.
-
-    Adds, per side N, ``sentenceN_clean``, ``tokensN`` and ``wordsN`` (without stop words); then
-    ``combined_text``, its ``words_combined`` and :data:`ENTAIL_SCALARS`. An empty text has one
-    empty token, which the combined view keeps only if something follows it.
-    """
+@cache
+def _entail_layers() -> _Layers:
     first, second = F.col("sentence1_clean"), F.col("sentence2_clean")
     words = F.col("words1"), F.col("words2")
     from_text = {
@@ -116,14 +119,24 @@ def prepare_entail(pairs: DataFrame) -> DataFrame:
         "negation_s2": has_negation(words[1]),
     }
     return (
-        pairs.withColumns({f"sentence{side}_clean": strip_punctuation(F.col(f"sentence{side}")) for side in SIDES})
-        .withColumns(from_text)
-        .withColumns({f"words{side}": drop_stop_words(F.col(f"tokens{side}")) for side in SIDES})
-        .withColumns(from_words)
-        .withColumn("negation_diff", flags_differ(F.col("negation_s1"), F.col("negation_s2")))
+        {f"sentence{side}_clean": strip_punctuation(F.col(f"sentence{side}")) for side in SIDES},
+        from_text,
+        {f"words{side}": drop_stop_words(F.col(f"tokens{side}")) for side in SIDES},
+        from_words,
+        {"negation_diff": flags_differ(F.col("negation_s1"), F.col("negation_s2"))},
     )
 
 
+def prepare_entail(pairs: DataFrame) -> DataFrame:
+    """Prepare two-class ``sentence1`` and ``sentence2`` on lower-cased text without punctuation.
+
+    Adds, per side N, ``sentenceN_clean``, ``tokensN`` and ``wordsN`` (without stop words); then
+    ``combined_text``, its ``words_combined`` and :data:`ENTAIL_SCALARS`. An empty text has one
+    empty token, which the combined view keeps only if something follows it.
+    """
+    return _add(pairs, _entail_layers())
+
+
 def by_side(prepared: DataFrame, keep: Sequence[str] = (), **columns: str) -> DataFrame:
     """Give one row per pair and ``side``. ``terms="words"`` makes ``terms`` of ``words1``/``words2``."""
     records = [

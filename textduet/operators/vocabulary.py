@@ -24,19 +24,22 @@ FULL_VOCABULARY = 2**18
 
 # Up to this rank, Spark cuts a ranking short in every partition before it shuffles.
 _PUSHED_DOWN_RANK = 1000
-# 2**15 registers give a HyperLogLog sketch a standard error of 0.6%.
-_SKETCH_BITS = 15
+_SKETCHES = 64
 
 
 def term_statistics(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count each ``term``'s ``n_occurrences`` and the ``n_rows`` that hold it.
 
-    Both are plain sums, so even the commonest term is reduced before the one shuffle.
+    A row lists its terms and then its distinct terms. That makes both numbers plain counts, so even
+    the commonest term is reduced before the one shuffle.
     """
+    listed_twice = F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("at", "term")
+    is_occurrence = F.col("at") < F.col("n_terms")
     return (
-        documents.select(*by, F.inline(term_counts(F.col("terms"))))
+        documents.withColumn("n_terms", F.size("terms"))
+        .select(*by, "n_terms", listed_twice)
         .groupBy(*by, "term")
-        .agg(F.sum("tf").alias("n_occurrences"), F.count("*").alias("n_rows"))
+        .agg(F.count_if(is_occurrence).alias("n_occurrences"), F.count_if(~is_occurrence).alias("n_rows"))
     )
 
 
@@ -129,11 +132,15 @@ def coverage(documents: DataFrame, key: str, vocabulary: DataFrame, by: Sequence
 
 
 def estimate_size(documents: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count all ``n_occurrences`` and estimate the distinct terms, shuffling only fixed-size sketches."""
-    # The sketch skips empty texts, so it is given each term's hash instead.
-    sketch = F.hll_sketch_agg(F.xxhash64("term"), _SKETCH_BITS)
+    """Count all ``n_occurrences`` and estimate the distinct terms, shuffling only small sketches.
+
+    Terms are dealt by hash to many sketches whose estimates add up. That spreads the merging over
+    tasks and averages the errors down to about 1%. The estimate depends on the set of terms alone.
+    """
     return (
         documents.select(*by, F.explode("terms").alias("term"))
+        .groupBy(*by, F.pmod(F.hash("term"), F.lit(_SKETCHES)))
+        .agg(F.count("*").alias("n_occurrences"), F.approx_count_distinct("term").alias("distinct_estimate"))
         .groupBy(*by)
-        .agg(F.count("*").alias("n_occurrences"), F.hll_sketch_estimate(sketch).alias("distinct_estimate"))
+        .agg(*[F.sum(name).alias(name) for name in ("n_occurrences", "distinct_estimate")])
     )

@@ -52,7 +52,7 @@ def train_and_predict(
     test_pairs = read_input(spark, test, file_format, ["id", *_TEXTS])
 
     features = fit_features(DUPLICATE_RECIPE, usable, ["key", "label"])
-    search = tune_logistic(features.vectors, "key")
+    search = tune_logistic(features.vectors, features.moments, "key")
     by = ["dataset"]
     on_training = predict(search.model, features.vectors, ["label"]).withColumn("dataset", F.lit("Training"))
     scored = curves.with_score(checkpoint(on_training))
@@ -87,6 +87,6 @@ def train_model(spark: SparkSession, train: str, model_dir: str, file_format: st
     def fit() -> PipelineModel:
         pairs = labelled_questions(_read_training(spark, train, file_format))
         features = fit_features(DUPLICATE_RECIPE, pairs, ["label"])
-        return PipelineModel([*features.model.stages, DUPLICATE_LOGISTIC.fit(features.vectors)])
+        return PipelineModel([*features.model.stages, DUPLICATE_LOGISTIC.fit(features.vectors, features.moments)])
 
     return train_once(spark, fit, model_dir)

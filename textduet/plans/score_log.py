@@ -21,8 +21,8 @@ _PAIR = ("model_name", "dataset", "pair_ref")
 
 def export_class_scores(log: DataFrame, output: str) -> DataFrame:
     """Export each three-class prediction once, with a column per class and the class's name."""
-    probabilities = [class_probability(F.col("probability"), k).alias(f"p_{name}") for k, name in enumerate(CLASS_NAMES)]
-    rows = log.select(*_EXPORTED, *probabilities).distinct()
+    per_class = [class_probability(F.col("probability"), k).alias(f"p_{name}") for k, name in enumerate(CLASS_NAMES)]
+    rows = log.select(*_EXPORTED, *per_class).distinct()
     return export_csv(rows.withColumn("predicted_label", class_name(F.col("prediction"))), output)
 
 

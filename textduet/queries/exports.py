@@ -35,7 +35,8 @@ def export_binary_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPORT_BINARY_PREDICTIONS_SQL = """
-SELECT DISTINCT score_id, model_name, pair_ref, prediction, if(isnan(probability[2]), NULL, probability[2]) AS p_positive
+SELECT DISTINCT score_id, model_name, pair_ref, prediction,
+    if(isnan(probability[2]), NULL, probability[2]) AS p_positive
 FROM binary_scores"""
 
 

@@ -75,7 +75,7 @@ FROM (
 
 
 def hash_slot_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which words share each hashed slot, to judge collisions and to read a model's weights."""
+    """Show which words share each hashed slot, to spot collisions and to read a model's weights."""
     questions = by_side(prepare_questions(read_pairs(spark, data_dir, "question_train")), terms="words")
     return hashing.slot_load(questions, ["side"], QUESTION_SLOTS)
 

@@ -47,7 +47,7 @@ def _fit_without_held_out(recipe: Recipe, pairs: DataFrame, key: str) -> tuple[F
 def inference_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the three-class logistic regression and score its training and held-out rows."""
     features, train = _fit_without_held_out(INFERENCE_RECIPE, _inference_pairs(spark, data_dir), "pair_index")
-    model = classifiers.INFERENCE_LOGISTIC.fit(train)
+    model = classifiers.INFERENCE_LOGISTIC.fit(train, features.moments)
     return classifiers.predict(model, features.vectors, ["pair_index", "held_out", "label"])
 
 
@@ -61,7 +61,7 @@ def inference_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the duplicate detector on distinct pairs and score its training and held-out rows."""
     features, train = _fit_without_held_out(DUPLICATE_RECIPE, _distinct_question_pairs(spark, data_dir), "id")
-    model = classifiers.DUPLICATE_LOGISTIC.fit(train)
+    model = classifiers.DUPLICATE_LOGISTIC.fit(train, features.moments)
     return classifiers.predict(model, features.vectors, ["id", "held_out", "label"])
 
 
@@ -75,7 +75,8 @@ def entail_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare four logistic regression settings by two-fold cross-validation, and refit the best."""
     features = fit_features(DUPLICATE_RECIPE, _distinct_question_pairs(spark, data_dir), ["id", "label"])
-    return tuning.tune_logistic(features.vectors, "id").report(spark, ["penalty", "l1_share", "threshold"])
+    search = tuning.tune_logistic(features.vectors, features.moments, "id")
+    return search.report(spark, ["penalty", "l1_share", "threshold"])
 
 
 def entail_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from textduet.sources.versions import VersionedFolder
 
@@ -12,19 +12,26 @@ from textduet.sources.versions import VersionedFolder
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def _list_columns(schema: StructType) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, ArrayType)]
+
+
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
     """Write a new folder of CSV files with headers. Lists are written as JSON.
 
     With ``rows_per_file``, each task starts a new file after that many rows.
     """
-    lists = {field.name: F.to_json(field.name) for field in rows.schema if isinstance(field.dataType, ArrayType)}
+    lists = {name: F.to_json(name) for name in _list_columns(rows.schema)}
     rows.withColumns(lists).write.options(maxRecordsPerFile=rows_per_file, **_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote, telling null from the empty text."""
+    lists = _list_columns(schema)
+    written = StructType([StructField(field.name, StringType()) if field.name in lists else field for field in schema])
     # Spark reads a quoted empty field as null unless the null marker is something else.
-    return spark.read.schema(schema).options(multiLine=True, nullValue="\0", **_DIALECT).csv(path)
+    rows = spark.read.schema(written).options(multiLine=True, nullValue="\0", **_DIALECT).csv(path)
+    return rows.withColumns({name: F.from_json(name, schema[name].dataType) for name in lists})
 
 
 def export_csv(rows: DataFrame, output: str, rows_per_file: int = 0) -> DataFrame:
