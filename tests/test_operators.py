@@ -49,6 +49,14 @@ def test_a_large_lookup_is_joined_with_its_hot_key_split(spark, skewed, how):
     assert largest_share(joined) < 0.3
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_rows_without_a_key_are_kept_and_spread(spark, skewed):
+    rows = skewed.select(F.nullif("key", F.lit(0)).alias("key"))
+    joined = join_lookup(rows, spark.range(500).selectExpr("id AS key", "id AS value"), ["key"], "left")
+    assert joined.where("key IS NULL").count() == 10_000
+    assert largest_share(joined) < 0.3
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_running_totals_split_a_hot_group(spark):
     draw = random.Random(4)
@@ -62,7 +70,7 @@ def test_running_totals_split_a_hot_group(spark):
     rows = frame(spark, draw.sample([row[:3] for row in expected], len(expected)), "name string, key int, n int")
     totals = running_totals(rows, ["name"], [F.desc("key")], ["n"])
     assert_rows(totals, expected)
-    assert largest_share(totals) < 0.6
+    assert largest_share(totals) < 0.2
 
 
 @pytest.mark.parametrize("max_terms", [7, 1500, 10_000])

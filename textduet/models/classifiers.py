@@ -42,6 +42,10 @@ class Logistic:
     n_classes: int = 2
     threshold: ClassVar[float] = DEFAULT_THRESHOLD
 
+    def cached_bytes(self, moments: Moments) -> int:
+        """Estimate what MLlib caches during a fit: a position and a value for every non-zero."""
+        return 12 * int(moments.n_nonzero.sum())
+
     def fit(self, vectors: DataFrame, moments: Moments) -> LogisticRegressionModel:
         """Train on rows with ``label`` and ``features``."""
         estimator = LogisticRegression(
@@ -71,16 +75,24 @@ class Forest:
     min_leaf_share: float = 0.0
     seed: int = SEED
 
+    def _min_leaf_rows(self, moments: Moments) -> int:
+        return max(1, math.ceil(self.min_leaf_share * moments.n_rows))
+
+    def _splittable(self, moments: Moments) -> list[int]:
+        return np.flatnonzero(moments.n_nonzero >= self._min_leaf_rows(moments)).tolist() or [0]
+
+    def cached_bytes(self, moments: Moments) -> int:
+        """Estimate what MLlib caches during a fit: a bin number for every position of every row."""
+        return 4 * moments.n_rows * len(self._splittable(moments))
+
     def fit(self, vectors: DataFrame, moments: Moments) -> PipelineModel:
         """Train on rows with ``label`` and ``features``. The stages are the slicer and the forest."""
-        min_leaf_rows = max(1, math.ceil(self.min_leaf_share * moments.n_rows))
-        positions = np.flatnonzero(moments.n_nonzero >= min_leaf_rows).tolist() or [0]
-        slicer = VectorSlicer(inputCol="features", outputCol="splittable", indices=positions)
+        slicer = VectorSlicer(inputCol="features", outputCol="splittable", indices=self._splittable(moments))
         estimator = RandomForestClassifier(
             featuresCol="splittable",
             numTrees=self.num_trees,
             maxDepth=self.max_depth,
-            minInstancesPerNode=min_leaf_rows,
+            minInstancesPerNode=self._min_leaf_rows(moments),
             cacheNodeIds=True,
             seed=self.seed,
         )
@@ -96,8 +108,10 @@ ENTAIL_FOREST = Forest(num_trees=100, max_depth=10, min_leaf_share=2**-10)
 
 
 def predicted_class(probability: Column) -> Column:
-    """Return the class of the first largest probability."""
-    return (F.array_position(probability, F.array_max(probability)) - 1).cast("double")
+    """Of two classes, predict 1 above the threshold. Of more, predict the first with the largest probability."""
+    is_positive = (probability[1] > DEFAULT_THRESHOLD).cast("double")
+    most_likely = F.array_position(probability, F.array_max(probability)) - 1.0
+    return F.when(F.size(probability) == 2, is_positive).otherwise(most_likely)
 
 
 def predict(model: Transformer, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

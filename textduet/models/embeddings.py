@@ -1,9 +1,8 @@
 """Skip-gram word vectors for a vocabulary of any size.
 
 MLlib's ``Word2Vec`` collects and broadcasts its whole vocabulary, which grows with the data. It is
-therefore given at most ``MAX_TRAINED_WORDS`` of the most frequent words. If more words are known,
-each of the rarer ones gets the mean vector of the texts it occurs in (Lazaridou, Marelli and Baroni,
-2017). Those vectors stay in a table and are applied by a join.
+therefore given at most ``MAX_TRAINED_WORDS`` of the most frequent words. Any further words get their
+vectors from :mod:`textduet.models.rare_words`.
 """
 
 from __future__ import annotations
@@ -12,17 +11,15 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.param.shared import HasInputCol, HasOutputCol
-from pyspark.ml.stat import Summarizer
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
+from pyspark.ml.feature import Word2Vec
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textduet.cluster import checkpoint
 from textduet.functions.arrays import look_up
-from textduet.functions.numeric import SEED, uniform_draw
+from textduet.functions.numeric import SEED
+from textduet.models.rare_words import fit_rare_words
 from textduet.operators.joins import join_lookup
 from textduet.operators.vocabulary import top_terms
 
@@ -35,51 +32,6 @@ _MIN_TOKENS_PER_TASK = 50_000
 _MAX_TOKENS_PER_TASK = 200_000_000
 
 
-class RareWordVectors(Transformer, HasInputCol, HasOutputCol, MLReadable, MLWritable):
-    """Adds the share of rare words, kept in the table ``vectors``, to a text's mean vector."""
-
-    def __init__(self, vectors: DataFrame | None = None, **columns: str) -> None:
-        super().__init__()
-        self.vectors = vectors
-        self._set(**columns)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        words, output = self.getInputCol(), self.getOutputCol()
-        rows = checkpoint(dataset.withColumn("_row", F.monotonically_increasing_id()))
-        sums = (
-            join_lookup(rows.select("_row", F.explode(words).alias("term")), self.vectors, ["term"])
-            .groupBy("_row")
-            .agg(vector_to_array(Summarizer.sum(F.col("vector"))).alias("_rare_sum"))
-        )
-        both = F.zip_with(vector_to_array(output), "_rare_sum", lambda mean, rare: mean + rare / F.size(words))
-        completed = F.when(F.col("_rare_sum").isNull(), F.col(output)).otherwise(array_to_vector(both))
-        attributes = dataset.schema[output].metadata
-        joined = rows.join(sums, "_row", "left")
-        return joined.withColumn(output, completed).withMetadata(output, attributes).drop("_row", "_rare_sum")
-
-    def write(self) -> DefaultParamsWriter:
-        """Return a writer that saves the table beside the stage's parameters."""
-        return _RareWordWriter(self)
-
-    @classmethod
-    def read(cls) -> DefaultParamsReader:
-        """Return a reader for what :meth:`write` saved."""
-        return _RareWordReader(cls)
-
-
-class _RareWordWriter(DefaultParamsWriter):
-    def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        self.instance.vectors.write.parquet(f"{path}/vectors")
-
-
-class _RareWordReader(DefaultParamsReader):
-    def load(self, path: str) -> RareWordVectors:
-        stage = super().load(path)
-        stage.vectors = self.sparkSession.read.parquet(f"{path}/vectors")
-        return stage
-
-
 @dataclass(frozen=True)
 class WordVectors:
     """The vectors of all words that occur at least twice in the list column ``column``.
@@ -147,8 +99,7 @@ def fit_word_vectors(
 
     frequent = checkpoint(top_terms(known, [], max_trained_words).select("term"))
     trained = estimator.fit(checkpoint(_only_words(texts, column, frequent)))
-    rare = _from_contexts(texts, trained, known.join(frequent, "term", "left_anti").select("term"), seed)
-    return WordVectors(column, output, size, known, [trained, RareWordVectors(rare, inputCol=column, outputCol=output)])
+    return WordVectors(column, output, size, known, [trained, fit_rare_words(texts, trained, frequent, known, seed)])
 
 
 def _training_tasks(n_tokens: int, cores: int) -> int:
@@ -159,20 +110,3 @@ def _only_words(texts: DataFrame, column: str, words: DataFrame) -> DataFrame:
     """Drop all tokens but ``words``, of which there is a bounded number."""
     wanted = {row.term: "" for row in words.collect()}
     return texts.select(F.filter(column, lambda token: look_up(wanted, token).isNotNull()).alias(column))
-
-
-def _from_contexts(texts: DataFrame, trained: Word2VecModel, rare_words: DataFrame, seed: int) -> DataFrame:
-    """Give each rare ``term`` the mean ``vector`` of its texts, on top of a small random start."""
-    contexts = trained.transform(texts).select(
-        F.explode(trained.getInputCol()).alias("term"), F.col(trained.getOutputCol()).alias("context")
-    )
-    size = trained.getVectorSize()
-    vector = F.transform(
-        "mean", lambda value, at: value + (uniform_draw(F.struct("term", at), "word vector", seed) - 0.5) / size
-    )
-    return checkpoint(
-        join_lookup(contexts, rare_words, ["term"])
-        .groupBy("term")
-        .agg(vector_to_array(Summarizer.mean(F.col("context"))).alias("mean"))
-        .select("term", array_to_vector(vector).alias("vector"))
-    )

@@ -174,7 +174,8 @@ class FittedFeatures:
 def fit_features(recipe: Recipe, pairs: DataFrame, keep: Sequence[str], fit_on: Column | None = None) -> FittedFeatures:
     """Fit ``recipe`` on the rows of ``pairs`` where ``fit_on`` holds, by default all.
 
-    ``keep`` names the columns to carry into ``vectors``; ``fit_on`` may refer only to those.
+    ``keep`` names the columns, such as key and label, to carry into ``vectors``; ``fit_on`` may refer
+    only to those. Unless ``keep`` is empty, the vectors are stored, since training reads them often.
     """
     fit_on = F.lit(True) if fit_on is None else fit_on
     preparer = PairPreparer(task=recipe.task)
@@ -192,7 +193,9 @@ def fit_features(recipe: Recipe, pairs: DataFrame, keep: Sequence[str], fit_on:
 
     # The assembler describes every position in the schema, which each later task would carry along.
     assembled = PipelineModel(stages).transform(prepared).select(*keep, "unweighted")
-    assembled = checkpoint(assembled.withMetadata("unweighted", {"ml_attr": {"num_attrs": len(names)}}))
+    assembled = assembled.withMetadata("unweighted", {"ml_attr": {"num_attrs": len(names)}})
+    if keep:
+        assembled = checkpoint(assembled)
     counted = vector_moments(assembled.where(fit_on), "unweighted", len(names))
     idf = _idf_weights(blocks, counted)
     moments = Moments(counted.n_rows, counted.n_nonzero, counted.mean * idf, counted.deviation * idf)

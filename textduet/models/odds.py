@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from textduet.cluster import checkpoint, concurrently
+from textduet.functions.numeric import ratio
 from textduet.models.classifiers import Logistic
-from textduet.operators.scaling import fit_scaling
 
 _TOLERANCE = 1e-14
 _MAX_ITERATIONS = 2000
@@ -33,17 +34,26 @@ def odds_factors(rows: DataFrame, features: Sequence[str], settings: Sequence[Lo
     row. The optimizer's many passes then read a table that hardly grows with the data.
     """
     spark = rows.sparkSession
-    rows = checkpoint(rows.select("label", *features))
+    merged = checkpoint(rows.groupBy("label", *features).count())
     records = []
-    if rows.select("label").distinct().count() == settings[0].n_classes:
-        merged = rows.groupBy("label", *features).count().withColumns(fit_scaling(rows, features, centre=True))
+    if merged.select("label").distinct().count() == settings[0].n_classes:
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        weighted = checkpoint(assembler.transform(merged).select("label", "count", "features"))
+        weighted = checkpoint(assembler.transform(_standardized(merged, features)).select("label", "count", "features"))
         for fitted in concurrently(spark, [partial(_fit, weighted, features, setting) for setting in settings]):
             records.extend(fitted)
     return spark.createDataFrame(pa.Table.from_pylist(records, _RESULT_SCHEMA))
 
 
+def _standardized(merged: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Standardize features as if each row stood there ``count`` times; a constant one becomes 0."""
+    count, n_rows = F.col("count"), F.sum("count")
+    means = merged.agg(*[F.sum(count * F.col(name)) / n_rows for name in features]).first()
+    centred = [F.col(name) - mean for name, mean in zip(features, means)]
+    variances = merged.agg(*[F.sum(count * value * value) / (n_rows - 1) for value in centred]).first()
+    scaled = [ratio(value, F.lit(variance**0.5)) for value, variance in zip(centred, variances)]
+    return merged.withColumns(dict(zip(features, scaled)))
+
+
 def _fit(weighted: DataFrame, features: Sequence[str], setting: Logistic) -> list[dict]:
     is_binary = setting.n_classes == 2
     model = LogisticRegression(

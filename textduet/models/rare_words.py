@@ -1,0 +1,100 @@
+"""Vectors for words that are too many, and too rare, to be part of a trained ``Word2Vec`` model.
+
+Such a word gets the mean vector of the texts it occurs in (Lazaridou, Marelli and Baroni, "Multimodal
+word meaning induction from minimal exposure to natural text", 2017). The vectors stay in a table and
+are applied by a join, from which the trained words, and so most tokens, are removed beforehand.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import Transformer
+from pyspark.ml.feature import Word2VecModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.stat import Summarizer
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from textduet.cluster import checkpoint
+from textduet.functions.numeric import uniform_draw
+from textduet.operators.joins import join_lookup
+
+_SAVED_TABLES = ("frequent", "vectors")
+
+
+def _other_tokens(texts: DataFrame, keep: str, column: str, frequent: DataFrame) -> DataFrame:
+    """Give a row per ``term`` that is not among the trained words, whose number has a fixed bound."""
+    return texts.select(keep, F.explode(column).alias("term")).join(F.broadcast(frequent), "term", "left_anti")
+
+
+class RareWordVectors(Transformer, HasInputCol, HasOutputCol, MLReadable, MLWritable):
+    """Completes the mean vector that the model of the ``frequent`` words has put in the output column."""
+
+    def __init__(self, frequent: DataFrame | None = None, vectors: DataFrame | None = None, **columns: str) -> None:
+        super().__init__()
+        self.frequent = frequent
+        self.vectors = vectors
+        self._set(**columns)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        words, output = self.getInputCol(), self.getOutputCol()
+        rows = checkpoint(dataset.withColumn("_row", F.monotonically_increasing_id()))
+        sums = (
+            join_lookup(_other_tokens(rows, "_row", words, self.frequent), self.vectors, ["term"])
+            .groupBy("_row")
+            .agg(vector_to_array(Summarizer.sum(F.col("vector"))).alias("_rare_sum"))
+        )
+        both = F.zip_with(vector_to_array(output), "_rare_sum", lambda mean, rare: mean + rare / F.size(words))
+        completed = F.when(F.col("_rare_sum").isNull(), F.col(output)).otherwise(array_to_vector(both))
+        return (
+            rows.join(sums, "_row", "left")
+            .withColumn(output, completed)
+            .withMetadata(output, dataset.schema[output].metadata)
+            .drop("_row", "_rare_sum")
+        )
+
+    def write(self) -> DefaultParamsWriter:
+        """Return a writer that saves the tables beside the stage's parameters."""
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        """Return a reader for what :meth:`write` saved."""
+        return _Reader(cls)
+
+
+class _Writer(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        for table in _SAVED_TABLES:
+            getattr(self.instance, table).write.parquet(f"{path}/{table}")
+
+
+class _Reader(DefaultParamsReader):
+    def load(self, path: str) -> RareWordVectors:
+        stage = super().load(path)
+        for table in _SAVED_TABLES:
+            setattr(stage, table, self.sparkSession.read.parquet(f"{path}/{table}"))
+        return stage
+
+
+def fit_rare_words(
+    texts: DataFrame, trained: Word2VecModel, frequent: DataFrame, known: DataFrame, seed: int
+) -> RareWordVectors:
+    """Give a vector to each ``known`` term that is not ``frequent``.
+
+    As in training, a vector starts from small random values, so a word without context still has one.
+    """
+    words, context, size = trained.getInputCol(), trained.getOutputCol(), trained.getVectorSize()
+    tokens = _other_tokens(trained.transform(texts), context, words, frequent)
+    vector = F.transform(
+        "mean", lambda value, at: value + (uniform_draw(F.struct("term", at), "word vector", seed) - 0.5) / size
+    )
+    vectors = (
+        tokens.groupBy("term")
+        .agg(vector_to_array(Summarizer.mean(F.col(context))).alias("mean"))
+        .join(known, "term", "left_semi")
+        .select("term", array_to_vector(vector).alias("vector"))
+    )
+    return RareWordVectors(frequent, checkpoint(vectors), inputCol=words, outputCol=context)

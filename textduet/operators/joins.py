@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +47,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     hot_keys = F.broadcast(sizes.where(F.col("_size") > piece_size))
     salts = F.coalesce(F.ceil(F.col("_size") / piece_size), F.lit(1))
 
-    # The partition id parts identical rows, and the hash parts rows that lie in one partition.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    # The partition id parts identical rows. A null key matches nothing, so its rows may go anywhere.
+    has_null_key = reduce(operator.or_, map(F.isnull, keys))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.when(has_null_key, n_pieces).otherwise(salts))
     dealt = rows.join(hot_keys, keys, "left").select(*rows.columns, salt.alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     copied = lookup.join(hot_keys, keys, "left").select(*lookup.columns, every_salt.alias("_salt"))

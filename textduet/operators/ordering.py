@@ -38,6 +38,9 @@ def running_totals(
         )
     )
 
+    # Hashing would put several blocks in some tasks and none in others.
+    n_blocks = max(1, blocks.rdd.getNumPartitions())
+    blocks, offsets = (side.repartitionById(n_blocks, "_block") for side in (blocks, offsets))
     so_far = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within_block = blocks.withColumns({name: F.sum(value).over(so_far) for name, value in summed.items()})
     return within_block.join(offsets, block).select(

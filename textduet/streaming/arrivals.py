@@ -27,6 +27,7 @@ def read_arrivals(spark: SparkSession, location: str, schema: str, files_per_bat
         pace = {"maxFilesPerTrigger": files_per_batch}
     else:
         pace = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+    # By default Spark ignores a file whose timestamp is a week older than the newest one's.
     return spark.readStream.schema(schema).options(maxFileAge="36500d", **pace).parquet(location)
 
 
