@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.helpers import write_tables
+from tests.learnable_rows import LEARNABLE_TABLES
 from tests.odd_rows import ODD_TABLES
 from textduet.session import get_session
 from textduet.sources import filesystem
@@ -85,6 +86,11 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), ODD_TABLES)
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("learnable"), LEARNABLE_TABLES)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

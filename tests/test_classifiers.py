@@ -11,9 +11,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, pairwise_auc, run_sql, tuples
+from tests.learnable_rows import FIRST_ID
 from textduet.models import tuning
 from textduet.models.classifiers import Forest, Logistic, feature_importances, predict
 from textduet.models.features import vector_moments
+from textduet.models.selection import FOREST_NAME, LOGISTIC_NAME, better_rival
 from textduet.models.subforests import subforest_scores
 from textduet.operators.pairs import INFERENCE_SCALARS, QUESTION_SCALARS
 from textduet.operators.sampling import fold_of
@@ -108,10 +110,10 @@ def test_a_grid_search_on_one_row_falls_back_to_the_first_setting(vectors):
 
 @pytest.mark.parametrize(
     ("logistic", "forest", "winner"),
-    [(0.8, 0.7, tuning.LOGISTIC_NAME), (0.7, 0.7, tuning.FOREST_NAME), (None, None, tuning.FOREST_NAME)],
+    [(0.8, 0.7, LOGISTIC_NAME), (0.7, 0.7, FOREST_NAME), (None, None, FOREST_NAME)],
 )
 def test_the_forest_wins_ties(logistic, forest, winner):
-    assert tuning.better_rival({tuning.LOGISTIC_NAME: logistic, tuning.FOREST_NAME: forest}) == winner
+    assert better_rival({LOGISTIC_NAME: logistic, FOREST_NAME: forest}) == winner
 
 
 def minimize(table, n_classes: int, penalty: float, l1_share: float) -> np.ndarray:
@@ -188,18 +190,22 @@ def test_roc_area_on_held_out_rows(spark, small_dir, query, key, least):
     assert pairwise_auc(held_out.label, held_out.probability.str[1]) >= least
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize(
     ("query", "key", "labels"),
     [
+        (training.inference_logistic, "pair_index", f"{sql.INFERENCE_LABEL} FROM inference_train"),
         (training.inference_forest, "pair_index", f"{sql.INFERENCE_LABEL} FROM inference_train"),
         (training.duplicate_logistic, "id", f"{sql.DUPLICATE_LABEL} AS y FROM question_train WHERE y IN (0, 1)"),
         (training.entail_forest, "pair_index", "label FROM entail_train WHERE label IN (0, 1)"),
     ],
-    ids=["inference", "duplicate", "entail"],
+    ids=["inference_logistic", "inference_forest", "duplicate_logistic", "entail_forest"],
 )
-def test_every_usable_odd_row_is_scored_once(spark, odd_dir, query, key, labels):
-    rows = checked_predictions(query(spark, odd_dir), key)
-    assert set(zip(rows[key], rows.label)) == set(tuples(run_sql(f"SELECT {key}, {labels}", odd_dir)))
+def test_every_usable_row_is_scored_once_and_a_plain_rule_is_learned(spark, learnable_dir, query, key, labels):
+    rows = checked_predictions(query(spark, learnable_dir), key)
+    assert set(zip(rows[key], rows.label)) == set(tuples(run_sql(f"SELECT {key}, {labels}", learnable_dir)))
+    unseen = rows[rows.held_out & (rows[key] >= FIRST_ID)]
+    assert (unseen.prediction == unseen.label).mean() >= 0.9
 
 
 @pytest.mark.slow
@@ -215,16 +221,24 @@ def test_grid_searches_mark_the_best_mean(spark, small_dir, query, n_folds, leas
 
 
 @pytest.mark.slow
-def test_model_choice_marks_a_winner_on_each_part(spark, tiny_dir):
-    rivals = training.inference_model_choice(spark, tiny_dir).toPandas().set_index("model_name")
-    assert (rivals.n_training == 4 * rivals.n_held_out).all() and (rivals.held_out_accuracy > 0.5).all()
+@pytest.mark.parametrize("query", [training.duplicate_grid_search, training.entail_grid_search])
+def test_grid_searches_find_a_plain_rule_among_odd_rows(spark, learnable_dir, query):
+    (best,) = query(spark, learnable_dir).where("is_best").collect()
+    assert min(best.fold_aucs) >= 0.9
+
+
+@pytest.mark.slow
+def test_model_choice_marks_a_winner_on_each_part(spark, learnable_dir):
+    rivals = training.inference_model_choice(spark, learnable_dir).toPandas().set_index("model_name")
+    assert (rivals.n_training == 4 * rivals.n_held_out).all() and (rivals.held_out_accuracy > 0.8).all()
     for part in ("training", "held_out"):
         (winner,) = rivals.index[rivals[f"best_on_{part}"]]
         assert rivals[f"{part}_accuracy"][winner] == rivals[f"{part}_accuracy"].max()
 
 
 @pytest.mark.slow
-def test_overlap_is_among_the_forests_most_important_features(spark, small_dir):
-    ranked = training.forest_feature_importance(spark, small_dir).toPandas()
+@pytest.mark.parametrize("folder", ["small_dir", "learnable_dir"])
+def test_overlap_is_among_the_forests_most_important_features(spark, request, folder):
+    ranked = training.forest_feature_importance(spark, request.getfixturevalue(folder)).toPandas()
     assert ranked.importance_rank.tolist() == list(range(1, 16)) and ranked.importance.is_monotonic_decreasing
     assert ranked.feature_name.is_unique and ranked.feature_name.str.startswith("token_overlap").any()

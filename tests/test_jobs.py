@@ -11,6 +11,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.helpers import assert_rows, run_sql, tuples, write_files
+from tests.learnable_rows import FIRST_ID, LEARNABLE_TABLES, rule
 from tests.odd_rows import ODD_TABLES
 from textduet import cli
 from textduet.models.stages import PairPreparer
@@ -24,8 +25,8 @@ pytestmark = pytest.mark.slow
 
 
 def as_tsv(folder: Path, table: str, header: str) -> str:
-    """Write the leading columns of an odd table as a delivered file."""
-    rows = [row[: len(header.split())] for row in ODD_TABLES[table]]
+    """Write the leading columns of a learnable table as a delivered file."""
+    rows = [row[: len(header.split())] for row in LEARNABLE_TABLES[table]]
     lines = ["\t".join("" if value is None else " ".join(str(value).split()) for value in row) for row in rows]
     return write_files(folder / table, {"1.tsv": ["\t".join(header.split()), *lines]})
 
@@ -34,6 +35,11 @@ def written(path: str, table: str) -> pd.DataFrame:
     return pd.concat(map(pd.read_csv, Path(path, table).glob("*.csv")))
 
 
+def accuracy_on_the_rule(predictions: pd.DataFrame, key: str, n_classes: int) -> float:
+    made_up = predictions[predictions[key] >= FIRST_ID]
+    return (made_up.prediction == rule(made_up[key], n_classes)).mean()
+
+
 def test_the_inference_job_predicts_every_odd_test_pair(spark, odd_dir):
     predictions = training.inference_train_and_predict(spark, odd_dir)
     assert_rows(predictions.select("pair_index", "sentence1", "sentence2"), ODD_TABLES["inference_test"])
@@ -47,13 +53,15 @@ def test_the_inference_job_from_delivered_files(spark, tmp_path):
     test = as_tsv(tmp_path, "inference_test", "index sentence1 sentence2")
     result = inference.train_and_predict(spark, train, test, str(tmp_path / "out"), "tsv")
     report = json.loads(Path(result.path, "report.json").read_text())
-    assert report["training_rows"] == len(ODD_TABLES["inference_train"]) and len(report["prepared_rows"]) == 3
+    assert report["training_rows"] == len(LEARNABLE_TABLES["inference_train"]) and len(report["prepared_rows"]) == 3
     accuracy = report["training_accuracy"][report["winner"]]
     assert accuracy == max(report["training_accuracy"].values())
     assert written(result.path, "training_metrics").accuracy.tolist() == pytest.approx([accuracy])
     assert written(result.path, "confusion_matrix").n_rows.sum() == report["sampled_rows"]
     assert len(written(result.path, "class_report")) == 6
-    assert sorted(written(result.path, "predictions").pair_index) == list(range(report["test_rows"]))
+    predictions = written(result.path, "predictions")
+    assert sorted(predictions.pair_index) == [row[0] for row in LEARNABLE_TABLES["inference_test"]]
+    assert accuracy_on_the_rule(predictions, "pair_index", 3) >= 0.9
 
 
 def test_duplicate_probabilities_follow_the_shared_tokens(spark, small_dir):
@@ -76,12 +84,14 @@ def test_the_duplicate_job_from_the_command_line(spark, tmp_path, capsys):
     (best,) = written(report["output"], "grid_search").query("is_best").itertuples()
     assert (report["penalty"], report["l1_share"], report["threshold"]) == (best.penalty, best.l1_share, 0.5)
     assert written(report["output"], "training_roc_points").tpr.max() == 1
-    assert sorted(written(report["output"], "predictions").id) == list(range(report["test_rows"]))
+    predictions = written(report["output"], "predictions")
+    assert sorted(predictions.id) == [row[0] for row in LEARNABLE_TABLES["question_test"]]
+    assert accuracy_on_the_rule(predictions, "id", 2) >= 0.9
 
 
-def test_the_entailment_job_measures_both_datasets(spark, odd_dir):
-    summary = training.entail_train_and_evaluate(spark, odd_dir).toPandas().set_index("metric")
-    assert summary.shape == (9, 2) and summary.notna().all(axis=None)
+def test_the_entailment_job_measures_both_datasets(spark, learnable_dir):
+    summary = training.entail_train_and_evaluate(spark, learnable_dir).toPandas().set_index("metric")
+    assert summary.shape == (9, 2) and summary.notna().all(axis=None) and summary.test.AUC >= 0.9
     for _, values in summary.items():
         assert [values.MAE, values.RMSE**2, 1 - values.Accuracy, 1 - values.Recall] == pytest.approx([values.MSE] * 4)
 
@@ -91,7 +101,8 @@ def test_the_entailment_job_without_test_labels(spark, tmp_path):
     test = as_tsv(tmp_path, "entail_test", "index sentence1 sentence2")
     result = entailment.train_and_evaluate(spark, train, test, str(tmp_path / "out"), "tsv")
     assert "label:int" in result.report["schemas"]["Training"]
-    assert result.report["skipped_rows"]["Training"] == sum(row[3] not in (0, 1) for row in ODD_TABLES["entail_train"])
+    n_unlabelled = sum(label not in (0, 1) for *_, label in LEARNABLE_TABLES["entail_train"])
+    assert result.report["skipped_rows"]["Training"] == n_unlabelled
     summary = written(result.path, "metrics_summary")
     assert summary.training.notna().all() and summary.test.isna().all()
     for table in ("confusion_matrix", "roc_points", "precision_recall_points"):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textduet.cluster import scratch_folder
-from textduet.models import classifiers, tuning
+from textduet.models import classifiers, selection, tuning
 from textduet.models.features import (
     DUPLICATE_RECIPE,
     ENTAIL_RECIPE,
@@ -90,7 +90,7 @@ def entail_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def inference_model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether the three-class classifier that wins on its training rows also wins on held-out rows."""
     features, train = _fit_without_held_out(INFERENCE_RECIPE, _inference_pairs(spark, data_dir), "pair_index")
-    return tuning.compare_rivals(tuning.fit_rivals(train, features.moments), features.vectors)
+    return selection.compare_rivals(selection.fit_rivals(train, features.moments), features.vectors)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
