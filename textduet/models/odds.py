@@ -16,6 +16,8 @@ from textduet.cluster import checkpoint, concurrently
 from textduet.functions.numeric import ratio
 from textduet.models.classifiers import Logistic
 
+# Six digits of the weights take nearly all digits of the loss. Once no step can lower the loss any
+# further, MLlib may log a failed line search; the result is then the minimum.
 _TOLERANCE = 1e-14
 _MAX_ITERATIONS = 2000
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from textduet.sources import filesystem
-from textduet.sources.versions import VersionedFolder
+from textduet.sources.versions import VersionedFolder, read_paths
 
 SMALL_TABLE_BYTES = 64 * 2**20
 
@@ -50,7 +50,7 @@ class MergedTable:
             self._combine(stored.unionByName(batch, allowMissingColumns=True)).write.parquet(path)
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return read_paths(self._spark, self._schema, paths)
 
     def _is_due_for_rewrite(self, paths: list[str]) -> bool:
         if not paths:

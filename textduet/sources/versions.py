@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textduet.sources import filesystem
@@ -24,6 +25,14 @@ _MARKER = "_COMPLETE"
 _VERSION_NAME = re.compile(r"v(\d{10})-(full|delta)-[0-9a-f]+")
 
 
+def read_paths(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
+    """Read Parquet folders as one table, which is empty if there are none."""
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(F.lit(None).cast(fields).alias("row")).select("row.*").where("false")
+
+
 class Version(NamedTuple):
     """One complete write. A delta adds to the versions before it; any other replaces them."""
 
@@ -70,7 +79,7 @@ class VersionedFolder:
 
     def read(self, schema: StructType | str, part: str = "") -> DataFrame:
         """Read the Parquet rows of all live versions, or of their subfolder ``part``."""
-        return self.spark.read.schema(schema).parquet(*[f"{path}/{part}" for path in self.live_paths()])
+        return read_paths(self.spark, schema, [f"{path}/{part}" for path in self.live_paths()])
 
     @contextmanager
     def new_version(self, number: int | None = None, is_delta: bool = False) -> Iterator[str]:
