@@ -21,7 +21,7 @@ from textduet.models.features import Moments
 from textduet.operators.curves import DEFAULT_THRESHOLD
 
 # Each optimizer step is a Spark job. A task with less work than this costs more to schedule than to run.
-_MIN_PRODUCTS_PER_TASK = 1_000_000
+_MIN_PRODUCTS_PER_TASK = 2_000_000
 
 
 def _training_rows(vectors: DataFrame, moments: Moments, n_classes: int) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textduet.cluster import checkpoint, concurrently, staged_table
+from textduet.functions.numeric import ratio
 from textduet.functions.vectors import stored_entries
 from textduet.models.embeddings import fit_word_vectors
 from textduet.models.stages import PairPreparer
@@ -170,6 +171,29 @@ class FittedFeatures:
         }
         return self.vectors.sparkSession.createDataFrame(pa.table(columns))
 
+    def standardize(self, pairs: DataFrame, key: str) -> DataFrame:
+        """Give the centred and ``scaled`` value of each pair's ``feature_index`` whose raw value is not 0."""
+        entries = F.inline(stored_entries(F.col("unweighted"))).alias("feature_index", "value")
+        raw = F.col("value") * F.col("idf")
+        # The statistics have one row per position, and every block has a fixed largest width.
+        return (
+            self.model.transform(pairs)
+            .select(key, entries)
+            .join(F.broadcast(self.statistics()), "feature_index")
+            .where(raw != 0)
+            .select(key, "feature_index", ratio(raw - F.col("mean"), F.col("deviation")).alias("scaled"))
+        )
+
+    def as_lists(self) -> DataFrame:
+        """Give ``vectors`` in plain types: a ``width`` and non-zero ``feature_indexes`` and ``feature_values``."""
+        nonzeros = F.filter(stored_entries(F.col("features")), lambda entry: entry["value"] != 0)
+        lists = {
+            "width": F.lit(len(self.names)),
+            "feature_indexes": F.col("features.position"),
+            "feature_values": F.col("features.value"),
+        }
+        return self.vectors.withColumn("features", nonzeros).withColumns(lists).drop("features")
+
 
 def fit_features(recipe: Recipe, pairs: DataFrame, keep: Sequence[str], fit_on: Column | None = None) -> FittedFeatures:
     """Fit ``recipe`` on the rows of ``pairs`` where ``fit_on`` holds, by default all.

@@ -9,6 +9,7 @@ needs only O(log n) steps (Bögeholz, Brand and Todor, "In-database connected co
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +43,10 @@ def connected_groups(nodes: DataFrame, links: DataFrame, links_per_chunk: int =
 def _roots(links: DataFrame, links_per_chunk: int) -> DataFrame:
     """Map every linked ``node`` to a ``root`` that stands for its component."""
     merges: list[DataFrame] = []
-    links = _tidy(links)
-    while not merges or not links.isEmpty():
-        step = len(merges)
+    for step in count():
         links = checkpoint(_shorten_chains(links, step, links_per_chunk))
+        if merges and links.isEmpty():
+            break
         merged, links = _contract(links, step)
         merges.append(merged)
 
@@ -57,11 +58,6 @@ def _roots(links: DataFrame, links_per_chunk: int) -> DataFrame:
     return checkpoint(roots)
 
 
-def _tidy(links: DataFrame) -> DataFrame:
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
-
-
 def _rank(node: str, step: int) -> Column:
     """Order nodes afresh in each step. The hash is one-to-one on 64-bit numbers, so nothing ties."""
     return F.xxhash64(F.lit(step), node)
@@ -87,14 +83,14 @@ def _contract(links: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
         .groupBy(F.least("node", "other"), F.greatest("node", "other"))
         .agg(F.min("root").alias("a"), F.max("root").alias("b"))
     )
-    return choices.select("node", "root").distinct(), checkpoint(_tidy(between_roots))
+    return choices.select("node", "root").distinct(), between_roots.where(a != b).distinct()
 
 
 def _shorten_chains(links: DataFrame, step: int, links_per_chunk: int) -> DataFrame:
     """Within each chunk of a partition, link nodes straight to the lowest-ranked one they reach.
 
-    Like a map-side combine, this changes no result but saves shuffles. The helpers are nested so
-    that they travel with the task and executors need not have this package installed.
+    Like a map-side combine, this keeps the components as they are but drops repeats and saves steps.
+    The helpers are nested so that they travel with the task, and executors need not have this package.
     """
 
     def to_stars(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:

@@ -16,7 +16,7 @@ class MergedTable:
     """Parquet rows, one per key, as reduced by ``combine``.
 
     ``combine`` maps rows of ``schema`` to rows of ``schema`` and must not depend on how they are
-    batched, as with sums or "the latest wins".
+    batched, as with sums or "the latest wins". A batch may lack the columns that ``combine`` derives.
 
     A small table is rewritten on each merge. For a large one that would cost a full shuffle per
     batch, so batches are stored beside it and combined on reading until they reach half its size.
