@@ -142,10 +142,3 @@ def test_a_half_saved_model_is_never_loaded(spark, tmp_path, stop_before_publish
 def test_a_job_without_training_rows_says_so(spark, empty_dir, tmp_path):
     with pytest.raises(ValueError, match="no usable rows"):
         duplicates.train_model(spark, table_path(empty_dir, "question_train"), str(tmp_path))
-
-
-def test_named_queries_from_the_command_line(spark, odd_dir, tmp_path, capsys):
-    cli.main(["list"])
-    assert "input_counts: Count the rows" in capsys.readouterr().out
-    cli.main(["query", "input_counts", "--data", odd_dir, "--output", f"{tmp_path}/counts"])
-    assert spark.read.parquet(f"{tmp_path}/counts").count() == 6

@@ -1,4 +1,4 @@
-"""The command line: whole jobs, saved models and named queries."""
+"""The command line: whole jobs, saved models, loads, streams and named queries."""
 
 from __future__ import annotations
 
@@ -10,7 +10,12 @@ from collections.abc import Callable, Sequence
 from textduet.plans import duplicates, entailment, inference
 from textduet.queries.catalog import named_queries
 from textduet.session import get_session
+from textduet.sources.delimited import read_lines
 from textduet.sources.inputs import FORMATS
+from textduet.sources.loader import InferenceFileLoader
+from textduet.sources.tables import SCHEMAS
+from textduet.streaming import pairs, scores
+from textduet.streaming.arrivals import read_arrivals
 
 _JOBS = {
     "duplicates": duplicates.train_and_predict,
@@ -18,6 +23,13 @@ _JOBS = {
     "entailment": entailment.train_and_evaluate,
 }
 _TRAINERS = {"duplicates": duplicates.train_model, "inference": inference.train_model}
+# Each streaming job, and the standard table whose columns its arriving files have.
+_STREAMS = {
+    "pair-features": (pairs.append_pair_features, "question_train"),
+    "document-frequencies": (pairs.update_document_frequencies, "inference_train"),
+    "running-metrics": (scores.update_running_metrics, "binary_scores"),
+    "daily-predictions": (scores.update_daily_predictions, "class_scores"),
+}
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -36,6 +48,26 @@ def _score(options: argparse.Namespace) -> None:
     inference.score_pairs(get_session(), options.model, options.pairs, options.output, options.format)
 
 
+def _load(options: argparse.Namespace) -> None:
+    """Load the tab-separated three-class training files that are new in the inbox."""
+    spark = get_session()
+    loader = InferenceFileLoader(spark, options.root)
+    new_files = loader.load(read_lines(spark, options.inbox))
+    print(json.dumps({"new_files": new_files, "lines_in_quarantine": loader.quarantine().count()}))
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Bring a stored table up to date with the Parquet files that are new in the inbox."""
+    job, table = _STREAMS[options.job]
+    job(read_arrivals(get_session(), options.inbox, SCHEMAS[table]), options.root).show()
+
+
+def _score_stream(options: argparse.Namespace) -> None:
+    """Score the question pairs that are new in the inbox with a saved duplicate model."""
+    arrivals = read_arrivals(get_session(), options.inbox, SCHEMAS["question_test"])
+    pairs.append_duplicate_predictions(arrivals, options.model, options.root).show()
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a named query over a folder of the standard tables."""
     rows = named_queries()[options.name](get_session(), options.data)
@@ -69,6 +101,9 @@ def _parser() -> argparse.ArgumentParser:
     score = command("score", _score, "model", "pairs", "output")
     for reads_pairs in (run, train, score):
         reads_pairs.add_argument("--format", choices=FORMATS, default="parquet", help="format of the input pairs")
+    command("load", _load, "inbox", "root")
+    command("stream", _stream, "inbox", "root").add_argument("job", choices=_STREAMS)
+    command("score-stream", _score_stream, "model", "inbox", "root")
     query = command("query", _query, "data")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--output", metavar="PATH", help="write Parquet to this new folder instead of showing rows")

@@ -29,8 +29,8 @@ class JobResult:
 
 
 def pair_key(id_column: str, text1: str, text2: str) -> Column:
-    """Identify a training pair for sampling and folds: by its id or, lacking one, by its texts."""
-    return F.coalesce(F.col(id_column).cast("string"), F.md5(F.concat_ws("\t", text1, text2)))
+    """Identify a pair for sampling and folds. The texts count too, as delivered ids may be absent or reused."""
+    return F.xxhash64(F.col(id_column).cast("string"), text1, text2)
 
 
 def first_rows(rows: DataFrame, columns: Sequence[str], count: int) -> list[dict]:
