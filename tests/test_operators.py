@@ -6,12 +6,13 @@ import math
 import random
 from collections import Counter
 from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_rows, frame, physical_plan, run_sql, tuples
-from textduet.operators import sampling, vocabulary
+from textduet.operators import components, sampling, vocabulary
 from textduet.operators.components import connected_groups
 from textduet.operators.joins import join_lookup
 from textduet.operators.lemmas import lemmatize
@@ -138,6 +139,17 @@ def test_connected_groups_of_a_chain_a_hub_and_a_tangle(spark, links_per_chunk):
     assert_rows(groups, groups_by_search(nodes, links))
 
 
+def test_size_estimates_do_not_compound_over_the_steps(spark):
+    def noting_the_estimate(links, step):
+        estimates.append(links._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        return merge_step(links, step)
+
+    estimates, merge_step = [], components._merge_neighbours
+    with patch.object(components, "_merge_neighbours", noting_the_estimate):
+        connected_groups(spark.range(21).toDF("node"), spark.range(20).selectExpr("id AS a", "id + 1 AS b"), 1)
+    assert len(estimates) > 2 and max(estimates) < 2**20
+
+
 def test_samples_and_folds_do_not_depend_on_the_layout(spark):
     def drawn(rows):
         sample = sampling.sample_by_key(rows, F.col("id"), 0.3, "test")

@@ -75,11 +75,9 @@ class Forest:
     min_leaf_share: float = 0.0
     seed: int = SEED
 
-    def _min_leaf_rows(self, moments: Moments) -> int:
-        return max(1, math.ceil(self.min_leaf_share * moments.n_rows))
-
     def _splittable(self, moments: Moments) -> list[int]:
-        return np.flatnonzero(moments.n_nonzero >= self._min_leaf_rows(moments)).tolist() or [0]
+        """List the positions that could fill a leaf; MLlib needs at least one."""
+        return np.flatnonzero(moments.n_nonzero >= max(1, self.min_leaf_share * moments.n_rows)).tolist() or [0]
 
     def cached_bytes(self, moments: Moments) -> int:
         """Estimate what MLlib caches during a fit: a bin number for every position of every row."""
@@ -92,7 +90,7 @@ class Forest:
             featuresCol="splittable",
             numTrees=self.num_trees,
             maxDepth=self.max_depth,
-            minInstancesPerNode=self._min_leaf_rows(moments),
+            minWeightFractionPerNode=self.min_leaf_share,
             cacheNodeIds=True,
             seed=self.seed,
         )

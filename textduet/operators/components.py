@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textduet.cluster import checkpoint
+from textduet.cluster import checkpoint, staged_table
 from textduet.operators.joins import join_lookup
 from textduet.operators.reshape import stack
 
@@ -44,10 +44,11 @@ def _roots(links: DataFrame, links_per_chunk: int) -> DataFrame:
     """Map every linked ``node`` to a ``root`` that stands for its component."""
     merges: list[DataFrame] = []
     for step in count():
-        links = checkpoint(_shorten_chains(links, step, links_per_chunk))
+        # A checkpoint would keep Spark's size estimate, which each step's join squares until planning stalls.
+        links = staged_table(_shorten_chains(links, step, links_per_chunk), "links")
         if merges and links.isEmpty():
             break
-        merged, links = _contract(links, step)
+        merged, links = _merge_neighbours(links, step)
         merges.append(merged)
 
     # Steps shrink geometrically, so following them backwards costs about as much as the first.
@@ -63,7 +64,7 @@ def _rank(node: str, step: int) -> Column:
     return F.xxhash64(F.lit(step), node)
 
 
-def _contract(links: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
+def _merge_neighbours(links: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
     """Return each ``node``'s chosen ``root``, and the links that remain between the roots."""
     n_salts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     a, b = F.col("a"), F.col("b")
