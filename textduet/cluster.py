@@ -4,14 +4,27 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from functools import cache
+from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from textduet.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Small row groups, measured often, keep writers and readers lean even when single values are megabytes.
+STAGING_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+}
 
 T = TypeVar("T")
 
@@ -19,19 +32,24 @@ T = TypeVar("T")
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may leave the setting out; it gets a folder that goes when Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="textduet-")
+        folder = _single_machine_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="textduet-", ignore_cleanup_errors=True)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh folder on shared storage."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
@@ -45,11 +63,67 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def staged_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: slower to write, far smaller, and read column by column."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.options(**STAGING_OPTIONS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class Scratch:
+    """The intermediate tables of one computation. They are removed when its ``with`` block ends.
+
+    Whatever is read after the block must be stored with :func:`staged_table` or :func:`checkpoint`.
+    Within the block, Spark drops the shuffle files of each action as soon as it has ended.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._tables: list[tuple[DataFrame, str]] = []
+        self._cleanup = session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")
+
+    def __enter__(self) -> Self:
+        self._cleanup.__enter__()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._cleanup.__exit__(None, None, None)
+        self.release(*(table for table, _ in self._tables))
+
+    def table(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Store ``rows`` as Parquet in a new folder on shared storage."""
+        folder = scratch_folder(self._spark, purpose)
+        table = _write_and_read(rows, folder)
+        self._tables.append((table, folder))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables made by :meth:`table` early, because nothing reads them any more."""
+        for table, folder in self._tables:
+            if any(table is released for released in tables):
+                filesystem.remove(self._spark, folder)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a file scan that has too few splits.
 

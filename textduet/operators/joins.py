@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from textduet.cluster import checkpoint
 
 BROADCAST_SETTING = "spark.textduet.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 2**20
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 _ROW_OVERHEAD_BYTES = 32
 # Pieces land in partitions at random, so it takes several per partition to even out.

@@ -49,3 +49,19 @@ def create_text(spark: SparkSession, location: str, text: str = "") -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """Read a small text file."""
+    system, path = _open(spark, location)
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder, if it is still there. Only for folders that the caller has named and made itself."""
+    system, path = _open(spark, folder)
+    system.delete(path, True)
