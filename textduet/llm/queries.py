@@ -3,17 +3,31 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textduet.cluster import scratch_folder
-from textduet.llm import language, packing, sharding, simhash
+from textduet.llm import katz, language, mixing, neighbours, packing, repeats, sharding, simhash, toxicity
 from textduet.llm.documents import id_remainder, text_bytes
 from textduet.llm.tables import read_corpus_table
+from textduet.operators.joins import join_lookup
 
 N_SHARDS = 40
 TOKENIZER_FILE = "word_bpe_49k.json"
+MIXED_SHARE = 0.5
+MAX_GROUP_SHARE = 0.9
+BALANCED_SOURCES = 1000
+LOW_QUALITY = "low quality"
+LOW_QUALITY_FACTOR = 0.25
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a Katz trigram model of six sevenths of them, and by add-one unigrams."""
+    held_out = id_remainder(7) == 2
+    scores = katz.fit_and_score(read_corpus_table(spark, data_dir, "documents"), ~held_out, scratch_folder(spark, "katz"))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +48,44 @@ def piece_checksums(packed: packing.Packing) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 400-byte string that occurs twice, and say per document what went and what is left."""
+    return repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc.doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its domain posteriors, its sampling rate in the balanced mix, and its copies."""
+    return balanced_mix(read_corpus_table(spark, data_dir, "documents"), data_dir)
+
+
+def balanced_mix(docs: DataFrame, data_dir: str) -> DataFrame:
+    """Draw half of the tokens of ``docs``, none twice, with sources and domains weighted by their square roots.
+
+    The domains are learned from the labelled documents: each language's good texts, and low quality,
+    which gets a quarter of its weight. No group is asked for over 90% of its tokens. Sources beyond the
+    1,000 largest together keep their share.
+    """
+    domain = F.when(F.col("quality") == 1, F.col("lang")).when(F.col("quality") == 0, LOW_QUALITY)
+    labelled = labelled_documents(docs.sparkSession, data_dir).withColumn("domain", domain)
+    members = mixing.predict_memberships(docs, mixing.fit_domain_classifier(labelled))
+    found = members.expected(members.largest_sources(BALANCED_SOURCES))
+    target = mixing.Mix(_balanced(found.domains, {LOW_QUALITY: LOW_QUALITY_FACTOR}), _balanced(found.sources, {}))
+    rates = mixing.fit_rates(members, target, max_rate=1.0)
+    return rates.withColumn("domains", F.lit(members.domains))
+
+
+def _balanced(tokens: Mapping[str, float], factors: Mapping[str, float]) -> dict[str, float]:
+    weights = {name: factors.get(name, 1.0) * count**0.5 for name, count in tokens.items()}
+    limits = {name: MAX_GROUP_SHARE * count for name, count in tokens.items()}
+    return mixing.share_out(MIXED_SHARE * sum(tokens.values()), weights, limits)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all documents into 40 shards of nearly equal bytes; ``slot`` is the position in the shard."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -68,3 +120,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "margin",
         (F.col("lang") == language.UNDETERMINED).alias("rejected"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 largest inner products, among all embeddings, of each one whose id is divisible by 20."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0)).neighbours
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of four fifths of them."""
+    held_out = id_remainder(5) == 0
+    model = toxicity.fit_toxicity(labelled_documents(spark, data_dir).where(~held_out))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the documents that have labels, with ``quality`` and ``toxic``."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return join_lookup(docs, labels, ["doc_id"])
