@@ -6,8 +6,10 @@ import csv
 import gzip
 import io
 import random
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame, tuples, write_files
@@ -18,6 +20,8 @@ from textduet.sources.inputs import read_input
 from textduet.sources.loader import InferenceFileLoader
 from textduet.sources.tables import read_table
 
+INFERENCE_HEADER = "index\tsentence1\tsentence2\tgold_label"
+
 
 def test_a_folder_gives_the_same_rows_as_the_table_of_its_lines(spark, tiny_dir, tmp_path):
     files = {}
@@ -42,14 +46,31 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, set_conf, t
     assert_rows(delimited.read_lines(spark, write_files(tmp_path / "in put", files)), expected)
 
 
+@pytest.mark.parametrize(("n_files", "n_lines"), [(1, 4000), (40, 100)])
+@pytest.mark.parametrize("cores_later", ["3", "6"])
+def test_no_line_is_lost_when_executors_come_or_go(spark, set_conf, tmp_path, n_files, n_lines, cores_later):
+    set_conf("spark.sql.files.openCostInBytes", "1")
+    set_conf("spark.sql.leafNodeDefaultParallelism", "4")
+    rows = [f"{number}\ta\tb\tneutral" for number in range(2, n_lines + 2)]
+    files = {f"{number}.tsv": [INFERENCE_HEADER, *rows] for number in range(n_files)}
+    lines = delimited.read_lines(spark, write_files(tmp_path / "inbox", files))
+    set_conf("spark.sql.leafNodeDefaultParallelism", cores_later)
+    expected = [(name, number, line) for name, texts in files.items() for number, line in enumerate(texts, 1)]
+    assert_rows(lines, expected)
+    loader = InferenceFileLoader(spark, str(tmp_path / "table"))
+    loader.load(lines)
+    loaded = loader.loaded().select("file_name", "line_no", "pair_index")
+    assert_rows(loaded, [(name, number, number) for name, number, _ in expected if number > 1])
+
+
 def test_a_single_compressed_file_with_windows_line_ends(spark, tmp_path):
     (tmp_path / "one.tsv.gz").write_bytes(gzip.compress(b"\xef\xbb\xbfid\r\n7\r\n"))
     assert_rows(delimited.read_lines(spark, tmp_path / "one.tsv.gz"), [("one.tsv.gz", 1, "id"), ("one.tsv.gz", 2, "7")])
 
 
-def split_quoted(spark, lines):
+def split_quoted(spark, lines, backslashes=False):
     rows = frame(spark, zip(lines), "line string")
-    return [fields for (fields,) in tuples(rows.select(delimited.split_quoted(rows.line)))]
+    return [fields for (fields,) in tuples(rows.select(delimited.split_quoted(rows.line, F.lit(backslashes))))]
 
 
 def test_quoted_lines_are_read_as_a_csv_writer_meant_them(spark):
@@ -61,6 +82,23 @@ def test_quoted_lines_are_read_as_a_csv_writer_meant_them(spark):
     assert split_quoted(spark, written.getvalue().splitlines()) == records
 
 
+def test_quotes_and_backslashes_may_be_escaped_by_a_backslash(spark):
+    draw = random.Random(4)
+    records = [["".join(draw.choices('a \t"\\', k=draw.randrange(6))) for _ in range(3)] for _ in range(300)]
+    written = io.StringIO()
+    csv.writer(written, delimiter="\t", quoting=csv.QUOTE_ALL, doublequote=False, escapechar="\\").writerows(records)
+    assert split_quoted(spark, written.getvalue().splitlines(), backslashes=True) == records
+
+
+def test_each_file_is_read_by_its_own_way_of_escaping(spark, tmp_path):
+    files = {
+        "backslashes.tsv": ['"sentence1"', r'"a \"b\" c"', r'"c:\\notes"'],
+        "doubling.tsv": ["sentence1", '"a ""b"" c"', r'"\\shelf"', r'"end\"'],
+    }
+    rows = read_input(spark, write_files(tmp_path, files), "quoted-tsv", ["sentence1"])
+    assert_rows(rows, zip(['a "b" c', r"c:\notes", 'a "b" c', r"\\shelf", "end\\"]))
+
+
 def test_stray_quotes_are_ordinary_characters(spark):
     lines = ['1\t"never closed\tnext', '"How", he asked\t5"', '"\t', ""]
     assert split_quoted(spark, lines) == [line.split("\t") for line in lines]
@@ -125,3 +163,24 @@ def test_a_load_that_stops_is_repeated_without_doubling(spark, odd_dir, deliveri
     assert_rows(loader.outcomes(), before)
     assert loader.load(both) == 1
     assert_rows(loader.outcomes(), tuples(ingestion.load_inference_files(spark, odd_dir)))
+
+
+def test_loading_a_folder_opens_only_new_files_and_those_once(spark, tmp_path):
+    inbox, loader = tmp_path / "inbox", InferenceFileLoader(spark, str(tmp_path / "table"))
+    inbox.mkdir()
+    assert loader.load_folder(str(inbox)) == 0
+    (inbox / "old.tsv.gz").write_bytes(gzip.compress(f"{INFERENCE_HEADER}\n1\ta\tb\tneutral\n".encode()))
+    assert loader.load_folder(str(inbox)) == 1
+    # Deliberately corrupted for this test: opening the old file again would now fail.
+    (inbox / "old.tsv.gz").write_bytes(b"not gzip")
+    write_files(inbox, {"late/new [1].tsv": [INFERENCE_HEADER, "2\tc\td\tneutral"]})
+    with patch.object(DataFrameReader, "text", autospec=True, side_effect=DataFrameReader.text) as scans:
+        assert [loader.load_folder(str(inbox)) for _ in range(2)] == [1, 0]
+    assert scans.call_count == 1
+    assert_rows(loader.loaded().select("file_name", "pair_index"), [("old.tsv.gz", 1), ("late/new [1].tsv", 2)])
+
+
+def test_lines_that_were_read_no_longer_depend_on_their_files(spark, tmp_path):
+    lines = delimited.read_lines(spark, write_files(tmp_path, {"1.tsv": ["first"]}))
+    write_files(tmp_path, {"1.tsv": ["other"]})
+    assert_rows(lines, [("1.tsv", 1, "first")])

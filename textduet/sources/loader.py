@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from textduet.cluster import checkpoint
 from textduet.functions.numeric import parse_integer
 from textduet.operators.joins import join_lookup
-from textduet.sources.delimited import data_lines, field
+from textduet.sources.delimited import data_lines, field, list_files, read_lines
 from textduet.sources.versions import VersionedFolder
 
 _TEXT_COLUMNS = ("sentence1", "sentence2", "gold_label")
@@ -48,22 +48,37 @@ class InferenceFileLoader:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._folder = VersionedFolder(spark, root)
 
+    def load_folder(self, inbox: str) -> int:
+        """Load the files under ``inbox`` that no earlier run has loaded, and return their number.
+
+        New files are read once. The others are listed but not opened.
+        """
+        spark = self._folder.spark
+        new_files = self._new_among(list_files(spark, inbox))
+        # Spark itself plans a scan from a list of files, so this holds no more than reading them does.
+        names = new_files.toArrow()["file_name"].to_pylist()
+        if names:
+            self._publish(read_lines(spark, inbox, only=names), new_files)
+        return len(names)
+
     def load(self, lines: DataFrame) -> int:
-        """Load the files among ``lines`` that no earlier run has loaded, and return their number."""
-        earlier_files = self._folder.read("file_name string", "files")
-        new_files = checkpoint(lines.select("file_name").distinct().join(earlier_files, "file_name", "left_anti"))
+        """Like :meth:`load_folder`, for files that are given as a table of their lines."""
+        new_files = self._new_among(lines.select("file_name").distinct())
         n_new = new_files.count()
-        if not n_new:
-            return 0
-        if self._folder.has_version():
-            lines = join_lookup(lines, new_files, ["file_name"])
+        if n_new:
+            self._publish(join_lookup(lines, new_files, ["file_name"]) if self._folder.has_version() else lines, new_files)
+        return n_new
+
+    def _new_among(self, files: DataFrame) -> DataFrame:
+        return checkpoint(files.join(self._folder.read("file_name string", "files"), "file_name", "left_anti"))
+
+    def _publish(self, lines: DataFrame, files: DataFrame) -> None:
         checked = check_lines(lines)
         is_sound = F.col("reason").isNull()
         with self._folder.new_version(is_delta=True) as path:
             checked.where(is_sound).drop("reason", "line_text").write.parquet(f"{path}/loaded")
             checked.where(~is_sound).drop("pair_index", *_TEXT_COLUMNS).write.parquet(f"{path}/quarantine")
-            new_files.write.parquet(f"{path}/files")
-        return n_new
+            files.write.parquet(f"{path}/files")
 
     def loaded(self) -> DataFrame:
         """Return the sound lines of all runs as typed rows."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from textduet.cluster import spread
 
 _SENTENCES = "pair_index bigint, sentence1 string, sentence2 string"
+_LINES = "line_id bigint, file_name string, line_no bigint, line_text string"
 _SCORE_LOG = (
     "score_id bigint, model_name string, dataset string, pair_ref bigint, label double, "
     "prediction double, probability array<double>, scored_at timestamp"
@@ -21,7 +22,8 @@ SCHEMAS = {
     "inference_test": _SENTENCES,
     "entail_train": f"{_SENTENCES}, label int",
     "entail_test": f"{_SENTENCES}, label int",
-    "tsv_lines": "line_id bigint, file_name string, line_no bigint, line_text string",
+    "tsv_lines": _LINES,
+    "quoted_lines": _LINES,
     "binary_scores": _SCORE_LOG,
     "class_scores": _SCORE_LOG,
     "lemma_lexicon": "token string, lemma string",
