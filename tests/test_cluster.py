@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 from textduet import cluster
+from textduet.sources import filesystem
 
 
 def session_without_setting(master: str) -> Mock:
@@ -51,3 +52,17 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert cluster.concurrently(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         cluster.concurrently(spark, [lambda: 1 / 0])
+
+
+def test_scratch_tables_go_when_released_or_when_their_block_fails(spark):
+    def is_stored(table) -> bool:
+        return filesystem.exists(spark, table.inputFiles()[0])
+
+    settings = spark.conf.getAll
+    with pytest.raises(ZeroDivisionError), cluster.Scratch(spark) as scratch:
+        early, late = (scratch.table(spark.range(3), "numbers") for _ in range(2))
+        result = cluster.staged_table(late, "result")
+        scratch.release(early)
+        assert not is_stored(early) and late.count() == 3
+        raise ZeroDivisionError
+    assert not is_stored(late) and result.count() == 3 and spark.conf.getAll == settings

@@ -85,3 +85,24 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
         table.merge(spark.range(size).withColumn("n", F.lit(1)), batch_id)
     assert len(list(tmp_path.glob("*-full-*"))) == 1
     assert_rows(table.read().where("id < 3"), [(0, 3), (1, 2), (2, 1)])
+
+
+@pytest.mark.parametrize("small_bytes", [0, 2**20])
+def test_many_batches_leave_few_folders(spark, tmp_path, small_bytes):
+    table = MergedTable(spark, str(tmp_path), "id bigint", lambda rows: rows, small_bytes, max_deltas=3)
+    table.merge(spark.range(-50_000, 0), 0)
+    for batch_id in (*range(1, 13), 12):
+        table.merge(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        assert len(VersionedFolder(spark, str(tmp_path)).live_paths()) <= 4 and len(list(tmp_path.iterdir())) <= 8
+    assert_rows(table.read().where("id >= -1"), zip([-1, *range(1, 13)]))
+
+
+def test_versions_of_earlier_runs_are_listed_but_never_removed(spark, tmp_path):
+    paths = []
+    for size in (1, 2, 3):
+        export_csv(spark.range(size), str(tmp_path))
+        paths.append(VersionedFolder(spark, str(tmp_path)).current())
+    folder = VersionedFolder(spark, str(tmp_path))
+    folder.remove_own_superseded()
+    assert folder.superseded() == paths[:2] and all(Path(path).exists() for path in paths)
+    assert VersionedFolder(spark, str(tmp_path), may_replay=True).superseded() == paths[:1]

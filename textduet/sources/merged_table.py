@@ -10,16 +10,18 @@ from textduet.sources import filesystem
 from textduet.sources.versions import VersionedFolder, read_paths
 
 SMALL_TABLE_BYTES = 64 * 2**20
+MAX_DELTAS = 64
 
 
 class MergedTable:
-    """Parquet rows, one per key, as reduced by ``combine``.
+    """Parquet rows as reduced by ``combine``, for instance to one per key.
 
     ``combine`` maps rows of ``schema`` to rows of ``schema`` and must not depend on how they are
     batched, as with sums or "the latest wins". A batch may lack the columns that ``combine`` derives.
 
     A small table is rewritten on each merge. For a large one that would cost a full shuffle per
-    batch, so batches are stored beside it and combined on reading until they reach half its size.
+    batch, so batches are stored beside it and combined on reading until they reach half its size
+    or number ``max_deltas``. Versions that this object wrote are removed once they are superseded.
     """
 
     def __init__(
@@ -29,12 +31,14 @@ class MergedTable:
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
         small_table_bytes: int = SMALL_TABLE_BYTES,
+        max_deltas: int = MAX_DELTAS,
     ) -> None:
         self._spark = spark
-        self._folder = VersionedFolder(spark, root)
+        self._folder = VersionedFolder(spark, root, may_replay=True)
         self._schema = schema
         self._combine = combine
         self._small_table_bytes = small_table_bytes
+        self._max_deltas = max_deltas
 
     def read(self) -> DataFrame:
         """Return the table as of the last complete merge."""
@@ -48,12 +52,14 @@ class MergedTable:
         stored = self._scan(paths if rewrite else [])
         with self._folder.new_version(batch_id, is_delta=not rewrite) as path:
             self._combine(stored.unionByName(batch, allowMissingColumns=True)).write.parquet(path)
+        if rewrite:
+            self._folder.remove_own_superseded()
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return read_paths(self._spark, self._schema, paths)
 
     def _is_due_for_rewrite(self, paths: list[str]) -> bool:
-        if not paths:
+        if not paths or len(paths) > self._max_deltas:
             return True
         base, *deltas = (filesystem.size_in_bytes(self._spark, path) for path in paths)
         return base <= self._small_table_bytes or 2 * sum(deltas) >= base

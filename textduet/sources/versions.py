@@ -1,9 +1,10 @@
 """Outputs that appear all at once or not at all.
 
 Every write goes to a new numbered subfolder, which gets a marker file once it is complete.
-Readers ignore subfolders without the marker. Nothing is renamed, overwritten or deleted, so this
-also holds on object stores, and a stopped job leaves the previous output readable. A folder has
-one writer at a time.
+Readers ignore subfolders without the marker. Nothing is renamed or overwritten, so this also holds
+on object stores, and a stopped job leaves the previous output readable. A folder has one writer at
+a time. A writer removes only versions that it wrote itself; those of earlier runs are listed by
+:meth:`VersionedFolder.superseded`, for whoever is in charge of retention.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +44,12 @@ class Version(NamedTuple):
 
 @dataclass(frozen=True)
 class VersionedFolder:
-    """A folder of numbered versions."""
+    """A folder of numbered versions. With ``may_replay``, the newest one may be written again."""
 
     spark: SparkSession
     root: str
+    may_replay: bool = False
+    _written: list[Version] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def _newest_first(self) -> Iterator[Version]:
         last_number = None
@@ -67,6 +70,25 @@ class VersionedFolder:
                     break
         return paths[::-1]
 
+    def superseded(self) -> list[str]:
+        """List the subfolders, complete or not, that neither a reader nor a replayed batch needs any more."""
+        needed = self._needed()
+        names = sorted(filter(_VERSION_NAME.fullmatch, filesystem.children(self.spark, self.root)))
+        return [path for name in names if needed and (path := f"{self.root}/{name}") < needed[-1] and path not in needed]
+
+    def remove_own_superseded(self) -> None:
+        """Remove the superseded versions among those that this very object has written."""
+        needed = self._needed()
+        for version in [version for version in self._written if version.path not in needed]:
+            filesystem.remove(self.spark, version.path)
+            self._written.remove(version)
+
+    def _needed(self) -> list[str]:
+        """A stream may replay its last batch, which then builds on the versions before that batch again."""
+        newest = next(self._newest_first(), None)
+        replayed_on = self.live_paths(before=newest.number) if newest and self.may_replay else []
+        return sorted({*replayed_on, *self.live_paths()})
+
     def has_version(self) -> bool:
         """Tell whether any write has completed."""
         return next(self._newest_first(), None) is not None
@@ -94,3 +116,4 @@ class VersionedFolder:
         path = f"{self.root}/v{number:010d}-{'delta' if is_delta else 'full'}-{uuid.uuid4().hex[:12]}"
         yield path
         filesystem.create_text(self.spark, f"{path}/{_MARKER}")
+        self._written.append(Version(number, is_delta, path))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from textduet.cluster import session_setting
 from textduet.sources import filesystem
 
 # A micro-batch gives every core a few input splits, however large the backlog is.
@@ -52,14 +53,8 @@ def catch_up(writer: DataStreamWriter, spark: SparkSession, progress_dir: str) -
 
     State is kept on the executors' disks rather than their heaps, unless the session says otherwise.
     """
-    is_chosen = spark.conf.get(_STATE_STORE_SETTING, None) is not None
-    if not is_chosen:
-        spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
-    try:
+    with session_setting(spark, _STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)):
         query = writer.option("checkpointLocation", progress_dir).trigger(availableNow=True).start()
-    finally:
-        if not is_chosen:
-            spark.conf.unset(_STATE_STORE_SETTING)
     query.awaitTermination()
 
 

@@ -15,23 +15,18 @@ from textduet.models.store import load_model
 from textduet.operators.pairs import QUESTION_SCALARS, by_side, prepare_inference, prepare_questions
 from textduet.operators.vocabulary import MIN_ROWS, term_statistics, with_idf
 from textduet.sources.merged_table import MergedTable
-from textduet.sources.versions import VersionedFolder
 from textduet.streaming.arrivals import catch_up, feed, first_arrivals
 
+_FEATURES_SCHEMA = "id bigint, q1_length int, q2_length int, length_diff int, token_overlap int"
 _TERM_COUNTS_SCHEMA = "side int, term string, n_occurrences bigint, n_rows bigint"
 
 
 def append_pair_features(arrivals: DataFrame, root: str) -> DataFrame:
     """Append the length and overlap features of question pairs. A pair delivered again is skipped."""
-    table = VersionedFolder(arrivals.sparkSession, f"{root}/table")
     features = first_arrivals(prepare_questions(arrivals).select("id", *QUESTION_SCALARS))
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        with table.new_version(batch_id, is_delta=True) as path:
-            batch.write.parquet(path)
-
-    feed(features, append, f"{root}/progress")
-    return table.read(features.schema)
+    table = MergedTable(arrivals.sparkSession, f"{root}/table", _FEATURES_SCHEMA, combine=lambda rows: rows)
+    feed(features, table.merge, f"{root}/progress")
+    return table.read()
 
 
 def append_duplicate_predictions(arrivals: DataFrame, model_dir: str, root: str) -> DataFrame:
