@@ -11,12 +11,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, pairwise_auc, run_sql, tuples
-from tests.learnable_rows import FIRST_ID
+from tests.learnable_rows import FIRST_ID, LEARNABLE_TABLES
 from textduet.models import tuning
-from textduet.models.classifiers import Forest, Logistic, feature_importances, predict
-from textduet.models.features import vector_moments
+from textduet.models.classifiers import ENTAIL_FOREST, Forest, Logistic, feature_importances, predict
+from textduet.models.features import ENTAIL_RECIPE, fit_features, vector_moments
 from textduet.models.selection import FOREST_NAME, LOGISTIC_NAME, better_rival
-from textduet.models.subforests import subforest_scores
 from textduet.operators.pairs import INFERENCE_SCALARS, QUESTION_SCALARS
 from textduet.operators.sampling import fold_of
 from textduet.queries import sql, training
@@ -63,31 +62,39 @@ def test_training_without_rows_is_refused(vectors):
         Forest(3, 2).fit(nothing, vector_moments(nothing, "features", 6))
 
 
-def test_a_forest_leaves_out_only_positions_too_rare_to_fill_a_leaf(spark, vectors, moments):
-    forest = Forest(10, 4, min_leaf_share=0.01).fit(vectors, moments)
-    assert forest.stages[0].getIndices() == [0, 1, 2, 3, 4]
-    ranked = tuples(feature_importances(spark, forest, "abcdef"))
-    assert {row[2] for row in ranked[:2]} == {"a", "b"} and ranked[-1] == (6, 5, "f", 0.0)
+def test_a_forest_ranks_the_features_that_decide_first(spark, vectors, moments):
+    ranked = tuples(feature_importances(spark, Forest(10, 4).fit(vectors, moments), "abcdef"))
+    assert {row[2] for row in ranked[:2]} == {"a", "b"} and ranked[-1][:3] == (6, 5, "f")
     assert sum(row[3] for row in ranked) == pytest.approx(1)
 
 
-def test_a_forest_cut_short_scores_like_one_trained_to_that_depth(vectors, moments):
-    deep = Forest(num_trees=1, max_depth=7)
-    settings = [deep, replace(deep, max_depth=3), replace(deep, max_depth=0)]
-    cut = [scores for _, scores in tuples(subforest_scores(deep.fit(vectors, moments), vectors, settings))]
-    for setting, scores in zip(settings, zip(*cut)):
-        assert scores == pytest.approx(positive_scores(setting.fit(vectors, moments), vectors))
+def test_a_word_in_two_of_thousands_of_rows_reaches_the_forest(spark):
+    rows = [(at, "zebra" if at < 2 else "horse", "runs", float(at < 2)) for at in range(2100)]
+    rows += [(2100 + at, f"{at:05}", "runs", 0.0) for at in range(100)]
+    pairs = frame(spark, rows, "pair_index bigint, sentence1 string, sentence2 string, label double")
+    recipe = replace(ENTAIL_RECIPE, blocks=ENTAIL_RECIPE.blocks[:3])
+    features = fit_features(recipe, pairs, ["pair_index", "label"])
+    forest = ENTAIL_FOREST.fit(features.vectors, features.moments)
+    assert forest.numFeatures == len(features.names)
+    assert "[zebra]" in feature_importances(spark, forest, features.names).first().feature_name
 
 
-def test_a_smaller_forest_is_the_mean_of_the_first_trees(vectors, moments):
-    large = Forest(num_trees=6, max_depth=5)
-    forest = large.fit(vectors, moments)
-    cut = np.array([row.scores for row in subforest_scores(forest, vectors, [large, Forest(2, 5)]).collect()])
-    trees = forest.stages[1].trees[:2]
-    rows = vectors.take(20)
-    expected = [np.mean([tree.predictProbability(row.features)[1] for tree in trees]) for row in rows]
-    assert cut[:, 0] == pytest.approx(positive_scores(forest, vectors))
-    assert cut[:20, 1] == pytest.approx(expected)
+@pytest.mark.parametrize("max_fit_rows", [200, 1000])
+def test_a_forest_does_not_depend_on_the_layout_of_its_rows(vectors, moments, max_fit_rows):
+    forest = Forest(8, 4, max_fit_rows=max_fit_rows)
+    assert forest.training_rows(vectors, moments).count() == pytest.approx(min(max_fit_rows, 600), abs=30)
+    reshuffled = vectors.repartition(5).sortWithinPartitions(F.desc("id"))
+    first, second = (positive_scores(forest.fit(rows, moments), vectors) for rows in (vectors, reshuffled))
+    assert first == second
+
+
+def test_every_forest_of_a_grid_is_really_trained(vectors, moments):
+    grid = [Forest(num_trees, max_depth) for num_trees in (3, 6) for max_depth in (2, 4)]
+    for trial in tuning.tune_forest(vectors, moments, "id", grid, n_folds=2).trials:
+        for number, area in enumerate(trial.fold_aucs):
+            in_fold = fold_of(F.col("id"), 2) == number
+            scored = predict(trial.setting.fit(vectors.where(~in_fold), moments), vectors.where(in_fold), ["label"])
+            assert area == pytest.approx(pairwise_auc(*zip(*tuples(scored.select("label", scored.probability[1])))))
 
 
 def test_each_fold_is_scored_by_a_model_that_never_saw_it(vectors, moments):
@@ -207,6 +214,18 @@ def test_every_usable_row_is_scored_once_and_a_plain_rule_is_learned(spark, lear
     unseen = rows[rows.held_out & (rows[key] >= FIRST_ID)]
     assert (unseen.prediction == unseen.label).mean() >= 0.9
 
+    table = next(name for name in LEARNABLE_TABLES if name in labels)
+    texts = rows[key].map({row[0]: repr(row[-3:-1]) for row in LEARNABLE_TABLES[table]})
+    assert texts.duplicated().any() and rows.probability.map(tuple).groupby(texts).nunique().max() == 1
+
+
+@pytest.mark.slow
+def test_two_runs_of_the_two_class_forest_agree(spark, set_conf, learnable_dir):
+    first = sorted(tuples(training.entail_forest(spark, learnable_dir)))
+    set_conf("spark.sql.shuffle.partitions", "3")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert sorted(tuples(training.entail_forest(spark, learnable_dir))) == first
+
 
 @pytest.mark.slow
 @pytest.mark.parametrize(
@@ -236,6 +255,11 @@ def test_model_choice_marks_a_winner_on_each_part(spark, learnable_dir):
         assert rivals[f"{part}_accuracy"][winner] == rivals[f"{part}_accuracy"].max()
 
 
+@pytest.mark.slow
+def test_both_rivals_learn_the_sample_tables_without_being_perfect(spark, small_dir):
+    assert training.inference_model_choice(spark, small_dir).toPandas().held_out_accuracy.between(0.65, 0.95).all()
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("folder", ["small_dir", "learnable_dir"])
 def test_overlap_is_among_the_forests_most_important_features(spark, request, folder):

@@ -155,20 +155,32 @@ def test_sentence_embeddings_are_means_of_word_vectors(spark, odd_dir):
         assert by_bag.setdefault(tuple(sorted(words)), row.embedding) == row.embedding
 
 
-@pytest.mark.parametrize("max_trained_words", [3, 1000])
-def test_a_text_is_the_mean_of_its_word_vectors_also_beyond_the_trained_words(
-    spark, odd_dir, tmp_path, max_trained_words
-):
+def test_a_text_is_the_mean_of_its_word_vectors_whether_they_are_broadcast_or_joined(spark, set_conf, odd_dir, tmp_path):
     train, test = (prepare_entail(read_table(spark, odd_dir, f"entail_{part}")) for part in ("train", "test"))
-    vectors = fit_word_vectors(train, "words1", 8, max_trained_words=max_trained_words)
-    table = dict(tuples(vectors.table().select("word", "embedding")))
+    vectors = fit_word_vectors(train, "words1", 8)
+    table = dict(tuples(vectors.table.select("word", "embedding")))
     counts = Counter(word for (words,) in tuples(train.select("words1")) for word in words)
     assert set(table) == {word for word, count in counts.items() if count > 1} and all(map(any, table.values()))
-    assert vectors.stages[0].getVectors().count() == min(max_trained_words, len(table))
-
-    PipelineModel(vectors.stages).save(str(tmp_path / "model"))
-    embedded = PipelineModel.load(str(tmp_path / "model")).transform(test.select("words1")).collect()
-    assert len(embedded) == test.count()
-    for words, embedding in embedded:
-        total = sum((np.array(table[word]) for word in words if word in table), np.zeros(8))
-        np.testing.assert_allclose(embedding.toArray(), total / max(1, len(words)), atol=1e-12)
+
+    PipelineModel([vectors]).save(str(tmp_path / "model"))
+    for broadcast_bytes in ("1000000", "-1"):
+        set_conf("spark.textduet.maxBroadcastBytes", broadcast_bytes)
+        embedded = PipelineModel.load(str(tmp_path / "model")).transform(test.select("words1")).collect()
+        assert len(embedded) == test.count()
+        for words, embedding in embedded:
+            total = sum((np.array(table[word]) for word in words if word in table), np.zeros(8))
+            np.testing.assert_array_equal(embedding.toArray(), total / max(1, len(words)))
+
+
+@pytest.mark.parametrize("pairs_per_block", [15_000, 1_000_000])
+def test_word_vectors_repeat_exactly_and_find_topics_in_any_number_of_blocks(spark, pairs_per_block):
+    # Made-up texts of 64,000 tokens, each from one of four topics with words of their own.
+    draw = np.random.default_rng(5)
+    texts = [([f"{'abcd'[at % 4]}{word}" for word in draw.integers(120, size=8)],) for at in range(8000)]
+    rows = frame(spark, texts, "words array<string>")
+    first, second = (
+        dict(tuples(fit_word_vectors(laid_out, "words", 16, pairs_per_block=pairs_per_block).table.drop("n_occurrences")))
+        for laid_out in (rows.coalesce(1), rows.repartition(7))
+    )
+    assert len(first) == 480 and first == second
+    assert mean_cosine([first[f"a{word}"] for word in range(120)]) > mean_cosine(list(first.values())) + 0.2

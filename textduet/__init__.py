@@ -1,3 +1,10 @@
 """Sentence-pair analytics on Spark: ingestion, features, classifiers and evaluation."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with its tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

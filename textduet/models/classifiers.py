@@ -9,19 +9,27 @@ from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml import Transformer
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textduet.functions.numeric import SEED
+from textduet.cluster import checkpoint
+from textduet.functions.numeric import SEED, uniform_draw
 from textduet.models.features import Moments
 from textduet.operators.curves import DEFAULT_THRESHOLD
 
+MAX_FOREST_ROWS = 250_000
+
 # Each optimizer step is a Spark job. A task with less work than this costs more to schedule than to run.
 _MIN_PRODUCTS_PER_TASK = 2_000_000
+_FOREST_BYTES_PER_TASK = 128 * 2**20
 
 
 def _training_rows(vectors: DataFrame, moments: Moments, n_classes: int) -> DataFrame:
@@ -61,48 +69,43 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest in which every leaf holds at least ``min_leaf_share`` of the rows.
+    """A random forest over all features, fitted on about ``max_fit_rows`` rows at most.
 
-    MLlib stores a number for every position of every row, which rules out vocabulary-wide vectors.
-    But a position that is non-zero in fewer rows than a leaf needs cannot split a node, so it is left
-    out beforehand. The width that remains is at most the mean number of non-zeros per row over
-    ``min_leaf_share``, however large the data.
+    MLlib stores a number for every position of every row, megabytes a row at full vocabularies. So
+    beyond that many rows, a sample is drawn by a hash of each row's key and label. The same hash lays
+    the rows out, in partitions counted from their size, which makes the forest the same on any cluster.
     """
 
     num_trees: int
     max_depth: int
     n_classes: int = 2
-    min_leaf_share: float = 0.0
+    max_fit_rows: int = MAX_FOREST_ROWS
     seed: int = SEED
 
-    def _splittable(self, moments: Moments) -> list[int]:
-        """List the positions that could fill a leaf; MLlib needs at least one."""
-        return np.flatnonzero(moments.n_nonzero >= max(1, self.min_leaf_share * moments.n_rows)).tolist() or [0]
-
     def cached_bytes(self, moments: Moments) -> int:
         """Estimate what MLlib caches during a fit: a bin number for every position of every row."""
-        return 4 * moments.n_rows * len(self._splittable(moments))
-
-    def fit(self, vectors: DataFrame, moments: Moments) -> PipelineModel:
-        """Train on rows with ``label`` and ``features``. The stages are the slicer and the forest."""
-        slicer = VectorSlicer(inputCol="features", outputCol="splittable", indices=self._splittable(moments))
-        estimator = RandomForestClassifier(
-            featuresCol="splittable",
-            numTrees=self.num_trees,
-            maxDepth=self.max_depth,
-            minWeightFractionPerNode=self.min_leaf_share,
-            cacheNodeIds=True,
-            seed=self.seed,
-        )
-        rows = slicer.transform(_training_rows(vectors, moments, self.n_classes))
-        return PipelineModel([slicer, estimator.fit(rows)])
+        return 4 * min(moments.n_rows, self.max_fit_rows) * len(moments.n_nonzero)
+
+    def training_rows(self, vectors: DataFrame, moments: Moments) -> DataFrame:
+        """Draw and lay out the rows. All columns other than ``features`` together are a row's key."""
+        draw = uniform_draw(F.struct(*sorted(set(vectors.columns) - {"features"})), "forest", self.seed)
+        drawn = vectors.where(draw * moments.n_rows < self.max_fit_rows)
+        n_partitions = max(1, math.ceil(self.cached_bytes(moments) / _FOREST_BYTES_PER_TASK))
+        return checkpoint(_training_rows(drawn.repartition(n_partitions, draw).sortWithinPartitions(draw), moments, self.n_classes))
+
+    def fit_rows(self, rows: DataFrame) -> RandomForestClassificationModel:
+        """Train on the result of :meth:`training_rows`, which forests of other sizes may share."""
+        return RandomForestClassifier(numTrees=self.num_trees, maxDepth=self.max_depth, cacheNodeIds=True, seed=self.seed).fit(rows)
+
+    def fit(self, vectors: DataFrame, moments: Moments) -> RandomForestClassificationModel:
+        """Train on rows with a key, ``label`` and ``features``."""
+        return self.fit_rows(self.training_rows(vectors, moments))
 
 
 DUPLICATE_LOGISTIC = Logistic(penalty=0.01, l1_share=1.0, max_iterations=100)
 INFERENCE_LOGISTIC = Logistic(penalty=0.01, l1_share=0.1, max_iterations=150, n_classes=3)
 INFERENCE_FOREST = Forest(num_trees=50, max_depth=10, n_classes=3)
-# The smallest leaf is the size of a leaf in a full, balanced tree of depth 10.
-ENTAIL_FOREST = Forest(num_trees=100, max_depth=10, min_leaf_share=2**-10)
+ENTAIL_FOREST = Forest(num_trees=100, max_depth=10)
 
 
 def predicted_class(probability: Column) -> Column:
@@ -118,11 +121,11 @@ def predict(model: Transformer, rows: DataFrame, keep: Sequence[str]) -> DataFra
     return scored.select(*keep, predicted_class(F.col("probability")).alias("prediction"), "probability")
 
 
-def feature_importances(spark: SparkSession, forest: PipelineModel, names: Sequence[str], top: int = 15) -> DataFrame:
+def feature_importances(
+    spark: SparkSession, forest: RandomForestClassificationModel, names: Sequence[str], top: int = 15
+) -> DataFrame:
     """Rank a fitted :class:`Forest`'s features by their share of the Gini decrease, ties by position."""
-    slicer, trees = forest.stages
-    importances = np.zeros(len(names))
-    importances[slicer.getIndices()] = trees.featureImportances.toArray()
+    importances = forest.featureImportances.toArray()
     best = np.argsort(-importances, kind="stable")[:top].astype(np.int32)
     columns = {
         "importance_rank": np.arange(1, len(best) + 1, dtype=np.int32),

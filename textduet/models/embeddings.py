@@ -1,112 +1,129 @@
-"""Skip-gram word vectors for a vocabulary of any size.
-
-MLlib's ``Word2Vec`` collects and broadcasts its whole vocabulary, which grows with the data. It is
-therefore given at most ``MAX_TRAINED_WORDS`` of the most frequent words. Any further words get their
-vectors from :mod:`textduet.models.rare_words`.
-"""
+"""Word vectors as a table, and the pipeline stage that gives each text the mean of its words' vectors."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml import Transformer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textduet.cluster import checkpoint
-from textduet.functions.arrays import look_up
 from textduet.functions.numeric import SEED
-from textduet.models.rare_words import fit_rare_words
-from textduet.operators.joins import join_lookup
-from textduet.operators.vocabulary import top_terms
+from textduet.models.skipgram import PAIRS_PER_BLOCK, count_pairs, initial_vectors, to_lists, to_matrix, train_vectors
+from textduet.operators.joins import broadcast_limit, join_lookup
+from textduet.operators.vocabulary import term_statistics
 
 MIN_OCCURRENCES = 2
-WINDOW = 5
-MAX_TRAINED_WORDS = 2**18
 
-# Every training task returns a copy of the model, so a task should be neither tiny nor endless.
-_MIN_TOKENS_PER_TASK = 50_000
-_MAX_TOKENS_PER_TASK = 200_000_000
+# Values are multiples of this, so sums of them are exact and do not depend on the order of the words.
+_RESOLUTION = 2.0**-20
 
 
-@dataclass(frozen=True)
-class WordVectors:
-    """The vectors of all words that occur at least twice in the list column ``column``.
+class WordVectors(Transformer, HasInputCol, HasOutputCol, MLReadable, MLWritable):
+    """Adds the sum of a token list's known vectors, divided by the number of all its tokens.
 
-    ``known`` lists those words as ``term`` and ``n_occurrences``. ``stages`` add each text's mean
-    vector as ``output``; there are none if no word is known.
+    ``table`` has each known ``word`` with its ``n_occurrences`` and ``embedding``. It is broadcast if
+    it is measured to be small and joined otherwise, with the same result.
     """
 
-    column: str
-    output: str
-    size: int
-    known: DataFrame
-    stages: list[Transformer]
-
-    def table(self) -> DataFrame:
-        """Give each known ``word`` with its ``n_occurrences`` and ``embedding``."""
-        words = self.known.withColumn("embedding", F.lit(None).cast("array<double>"))
-        if self.stages:
-            trained, *rare = self.stages
-            vectors = trained.getVectors().withColumnRenamed("word", "term")
-            vectors = vectors.unionByName(rare[0].vectors) if rare else vectors
-            words = self.known.join(vectors, "term").withColumn("embedding", vector_to_array("vector"))
-        return words.select(F.col("term").alias("word"), "n_occurrences", "embedding")
-
-    def count_known(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``n_known``, the number of known words with repeats, to rows with a unique ``key``."""
-        words = rows.select(key, F.explode_outer(self.column).alias("term"))
-        n_known = F.count("n_occurrences").cast("int").alias("n_known")
-        return rows.join(join_lookup(words, self.known, ["term"], "left").groupBy(key).agg(n_known), key)
+    size = Param(Params._dummy(), "size", "the length of a vector", TypeConverters.toInt)
+
+    def __init__(self, table: DataFrame | None = None, **parameters: str | int) -> None:
+        super().__init__()
+        self.table = table
+        self._set(**parameters)
 
     def embed(self, rows: DataFrame) -> DataFrame:
-        """Add, as a list in ``output``, the sum of the known words' vectors over the number of words."""
-        if not self.stages:
-            return rows.withColumn(self.output, F.array_repeat(F.lit(0.0), self.size))
-        return PipelineModel(self.stages).transform(rows).withColumn(self.output, vector_to_array(self.output))
+        """Add the output column as a struct of ``n_known``, with repeats, and the list ``embedding``."""
+        size = self.getOrDefault(self.size)
+        n_bytes = self.table.agg(F.sum(F.octet_length("word") + 4 * (size + 1))).first()[0] or 0
+        return self._by_broadcast(rows, size) if n_bytes <= broadcast_limit(rows.sparkSession) else self._by_join(rows, size)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        output, described = self.getOutputCol(), {"ml_attr": {"num_attrs": self.getOrDefault(self.size)}}
+        return self.embed(dataset).withColumn(output, array_to_vector(f"{output}.embedding")).withMetadata(output, described)
+
+    def _by_broadcast(self, rows: DataFrame, size: int) -> DataFrame:
+        table = self.table.select("word", "embedding").toArrow()
+        shared = rows.sparkSession.sparkContext.broadcast((table["word"].combine_chunks(), to_matrix(table["embedding"], size)))
+
+        @F.arrow_udf("n_known int, embedding array<double>")
+        def mean_vector(texts: pa.Array) -> pa.Array:
+            words, vectors = shared.value
+            found = pc.index_in(texts.flatten(), words)
+            text_of, found = pc.list_parent_indices(texts).filter(found.is_valid()).to_numpy(), found.drop_null().to_numpy()
+            sums = np.column_stack([np.bincount(text_of, values[found], len(texts)) for values in vectors.T])
+            means = sums / np.maximum(texts.value_lengths().to_numpy(), 1)[:, None]
+            n_known = np.bincount(text_of, minlength=len(texts)).astype(np.int32)
+            return pa.StructArray.from_arrays([n_known, to_lists(means)], ["n_known", "embedding"])
+
+        return rows.withColumn(self.getOutputCol(), mean_vector(self.getInputCol()))
+
+    def _by_join(self, rows: DataFrame, size: int) -> DataFrame:
+        rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+        words = self.getInputCol()
+        tokens = rows.select("_row", F.greatest(F.size(words), F.lit(1)).alias("n_tokens"), F.explode_outer(words).alias("word"))
+        sums = (F.ifnull(F.sum(F.col("embedding")[at]), F.lit(0.0)) for at in range(size))
+        mean = F.struct(
+            F.count("embedding").cast("int").alias("n_known"),
+            F.array(*[total / F.col("n_tokens") for total in sums]).alias("embedding"),
+        )
+        means = join_lookup(tokens, self.table, ["word"], "left").groupBy("_row", "n_tokens").agg(mean.alias("_mean"))
+        joined = rows.join(means.select("_row", "_mean"), "_row")
+        return joined.withColumn(self.getOutputCol(), F.col("_mean")).drop("_row", "_mean")
+
+    def write(self) -> DefaultParamsWriter:
+        """Return a writer that saves the table beside the stage's parameters."""
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        """Return a reader for what :meth:`write` saved."""
+        return _Reader(cls)
+
+
+class _Writer(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.table.write.parquet(f"{path}/table")
+
+
+class _Reader(DefaultParamsReader):
+    def load(self, path: str) -> WordVectors:
+        stage = super().load(path)
+        stage.table = self.sparkSession.read.parquet(f"{path}/table")
+        return stage
 
 
 def fit_word_vectors(
-    texts: DataFrame, column: str, size: int, seed: int = SEED, max_trained_words: int = MAX_TRAINED_WORDS
+    texts: DataFrame,
+    column: str,
+    size: int,
+    statistics: DataFrame | None = None,
+    seed: int = SEED,
+    pairs_per_block: int = PAIRS_PER_BLOCK,
 ) -> WordVectors:
-    """Learn ``size``-dimensional vectors from the token lists in ``column``.
+    """Learn a skip-gram vector for every word that occurs twice in the token lists of ``column``.
 
-    Beyond 50,000 tokens several tasks train side by side, and the vectors then differ a little from
-    run to run even under one seed.
+    ``statistics`` may give their :func:`term_statistics`, if those are at hand. A word that occurs once
+    serves as context only. One that never has a neighbour keeps the small random vector it starts with.
     """
-    output = f"{column}_embedding"
-    texts = texts.select(column)
-    counts = texts.select(F.explode(column).alias("term")).groupBy("term").agg(F.count("*").alias("n_occurrences"))
-    known = checkpoint(counts.where(F.col("n_occurrences") >= MIN_OCCURRENCES))
-    n_words, n_tokens = known.agg(F.count("*"), F.sum("n_occurrences")).first()
-    if not n_words:
-        return WordVectors(column, output, size, known, [])
-
-    estimator = Word2Vec(
-        inputCol=column,
-        outputCol=output,
-        vectorSize=size,
-        minCount=MIN_OCCURRENCES,
-        windowSize=WINDOW,
-        seed=seed,
-        numPartitions=_training_tasks(n_tokens, texts.sparkSession.sparkContext.defaultParallelism),
-    )
-    if n_words <= max_trained_words:
-        return WordVectors(column, output, size, known, [estimator.fit(texts)])
-
-    frequent = checkpoint(top_terms(known, [], max_trained_words).select("term"))
-    trained = estimator.fit(checkpoint(_only_words(texts, column, frequent)))
-    return WordVectors(column, output, size, known, [trained, fit_rare_words(texts, trained, frequent, known, seed)])
-
-
-def _training_tasks(n_tokens: int, cores: int) -> int:
-    return max(min(cores, math.ceil(n_tokens / _MIN_TOKENS_PER_TASK)), math.ceil(n_tokens / _MAX_TOKENS_PER_TASK))
-
-
-def _only_words(texts: DataFrame, column: str, words: DataFrame) -> DataFrame:
-    """Drop all tokens but ``words``, of which there is a bounded number."""
-    wanted = {row.term: "" for row in words.collect()}
-    return texts.select(F.filter(column, lambda token: look_up(wanted, token).isNotNull()).alias(column))
+    if statistics is None:
+        statistics = term_statistics(texts.select(F.col(column).alias("terms")))
+    known = statistics.where(F.col("n_occurrences") >= MIN_OCCURRENCES).withColumn("id", F.xxhash64("term"))
+
+    @F.arrow_udf("array<float>")
+    def finished(ids: pa.Array, trained: pa.Array) -> pa.Array:
+        vectors = initial_vectors(ids.to_numpy(), size, seed)
+        vectors[trained.is_valid().to_numpy(zero_copy_only=False)] = to_matrix(trained, size)
+        return to_lists(np.rint(vectors / _RESOLUTION) * _RESOLUTION)
+
+    vectors = known.join(train_vectors(count_pairs(texts, column), size, seed, pairs_per_block), "id", "left")
+    table = vectors.select(F.col("term").alias("word"), "n_occurrences", finished("id", "vector").alias("embedding"))
+    return WordVectors(checkpoint(table), inputCol=column, outputCol=f"{column}_embedding", size=size)

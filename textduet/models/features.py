@@ -1,8 +1,9 @@
 """The feature vector of each task, fitted on training pairs only.
 
 A recipe lists blocks of learned features followed by the hand-made scalars. The blocks are fitted
-side by side. One further pass over the assembled counts yields every position's document frequency,
-mean and deviation, so IDF weighting and scaling become a single multiplication.
+side by side, from one count of all their terms. For a scaled recipe, one further pass over the assembled
+counts yields every position's document frequency, mean and deviation. IDF weighting and scaling then
+become a single multiplication.
 
 Vectors stay sparse throughout. Centring would make them dense and is left out of training, because
 it only shifts a linear model's intercept and a tree's split points; the means are still delivered.
@@ -10,7 +11,7 @@ it only shifts a linear model's intercept and a tree's split points; the means a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,13 +23,14 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textduet.cluster import checkpoint, concurrently, staged_table
+from textduet.cluster import checkpoint, concurrently
 from textduet.functions.numeric import ratio
 from textduet.functions.vectors import stored_entries
 from textduet.models.embeddings import fit_word_vectors
 from textduet.models.stages import PairPreparer
 from textduet.operators.pairs import ENTAIL_SCALARS, ENTAIL_VIEWS, INFERENCE_SCALARS, QUESTION_SCALARS
-from textduet.operators.vocabulary import FULL_VOCABULARY, MIN_ROWS, learn_vocabulary
+from textduet.operators.reshape import stack
+from textduet.operators.vocabulary import FULL_VOCABULARY, MIN_ROWS, term_statistics, top_terms
 
 QUESTION_SLOTS = 1000
 INFERENCE_SLOTS = 200
@@ -43,12 +45,14 @@ class FittedBlock:
     """Stages that add the vector column ``output``, with a name for each of its positions.
 
     With ``idf_from``, positions are IDF-weighted, and weigh 0 if fewer rows than that use them.
+    ``n_holding`` is how many training rows use each position, if fitting has counted that.
     """
 
     stages: list[Transformer]
     output: str
     names: list[str]
     idf_from: int | None = None
+    n_holding: list[int] | None = None
 
 
 @dataclass(frozen=True)
@@ -59,7 +63,7 @@ class HashedTfIdf:
     n_slots: int
     min_rows: int = 0
 
-    def fit(self, train: DataFrame) -> FittedBlock:
+    def fit(self, train: DataFrame, statistics: Mapping[str, DataFrame]) -> FittedBlock:
         """Describe the block. Hashing itself needs no look at the data."""
         output = f"{self.column}_hashed"
         stage = HashingTF(inputCol=self.column, outputCol=output, numFeatures=self.n_slots)
@@ -74,13 +78,14 @@ class TermCounts:
     max_terms: int
     idf: bool = False
 
-    def fit(self, train: DataFrame) -> FittedBlock:
-        """Learn the vocabulary. At most ``max_terms`` terms are collected."""
+    def fit(self, train: DataFrame, statistics: Mapping[str, DataFrame]) -> FittedBlock:
+        """Choose the vocabulary. At most ``max_terms`` terms are collected."""
         output = f"{self.column}_{'tfidf' if self.idf else 'count'}"
-        vocabulary = learn_vocabulary(train.select(F.col(self.column).alias("terms")), [], self.max_terms)
-        terms = [term for _, term in sorted(vocabulary.select(-F.col("n_occurrences"), "term").collect())]
+        chosen = top_terms(statistics[self.column].where(F.col("n_rows") >= MIN_ROWS), [], self.max_terms)
+        vocabulary = sorted(chosen.select(-F.col("n_occurrences"), "term", "n_rows").collect())
+        terms, n_holding = [row.term for row in vocabulary], [row.n_rows for row in vocabulary]
         stages = [CountVectorizerModel.from_vocabulary(terms, self.column, output)] if terms else []
-        return FittedBlock(stages, output, [f"{output}[{term}]" for term in terms], 0 if self.idf else None)
+        return FittedBlock(stages, output, [f"{output}[{term}]" for term in terms], 0 if self.idf else None, n_holding)
 
 
 @dataclass(frozen=True)
@@ -90,11 +95,13 @@ class MeanEmbedding:
     column: str
     size: int
 
-    def fit(self, train: DataFrame) -> FittedBlock:
+    def fit(self, train: DataFrame, statistics: Mapping[str, DataFrame]) -> FittedBlock:
         """Learn the word vectors. Without a known word the block is empty."""
-        vectors = fit_word_vectors(train, self.column, self.size)
-        names = [f"{vectors.output}[{at}]" for at in range(self.size)] if vectors.stages else []
-        return FittedBlock(vectors.stages, vectors.output, names)
+        vectors = fit_word_vectors(train, self.column, self.size, statistics[self.column])
+        output = vectors.getOutputCol()
+        if vectors.table.isEmpty():
+            return FittedBlock([], output, [])
+        return FittedBlock([vectors], output, [f"{output}[{at}]" for at in range(self.size)])
 
 
 @dataclass(frozen=True)
@@ -137,12 +144,12 @@ ENTAIL_RECIPE = Recipe(
 
 @dataclass(frozen=True)
 class Moments:
-    """Per vector position over ``n_rows`` rows: non-zero count, mean and sample deviation."""
+    """Per vector position over ``n_rows`` rows: non-zero count and, if measured, mean and sample deviation."""
 
     n_rows: int
     n_nonzero: np.ndarray
-    mean: np.ndarray
-    deviation: np.ndarray
+    mean: np.ndarray | None = None
+    deviation: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
@@ -160,7 +167,7 @@ class FittedFeatures:
     moments: Moments
 
     def statistics(self) -> DataFrame:
-        """Describe every position. A raw value ``x`` standardizes to ``(x - mean) / deviation``."""
+        """Describe every position of a scaled recipe. A raw value ``x`` standardizes to ``(x - mean) / deviation``."""
         columns = {
             "feature_index": np.arange(len(self.names), dtype=np.int32),
             "feature_name": self.names,
@@ -205,11 +212,13 @@ def fit_features(recipe: Recipe, pairs: DataFrame, keep: Sequence[str], fit_on:
     preparer = PairPreparer(task=recipe.task)
     term_columns = dict.fromkeys(block.column for block in recipe.blocks)
     prepared = preparer.transform(pairs).select(*keep, *term_columns, *recipe.scalars)
-    if not all(isinstance(block, HashedTfIdf) for block in recipe.blocks):
-        prepared = staged_table(prepared, "tokens")
+    learned = dict.fromkeys(block.column for block in recipe.blocks if not isinstance(block, HashedTfIdf))
+    if learned:
+        prepared = checkpoint(prepared)
 
     train = prepared.where(fit_on)
-    blocks = concurrently(pairs.sparkSession, [partial(block.fit, train) for block in recipe.blocks])
+    statistics = _term_statistics(train, list(learned)) if learned else {}
+    blocks = concurrently(pairs.sparkSession, [partial(block.fit, train, statistics) for block in recipe.blocks])
     names = [*(name for block in blocks for name in block.names), *recipe.scalars]
     inputs = [*(block.output for block in blocks if block.names), *recipe.scalars]
     assembler = VectorAssembler(inputCols=inputs, outputCol="unweighted")
@@ -220,9 +229,13 @@ def fit_features(recipe: Recipe, pairs: DataFrame, keep: Sequence[str], fit_on:
     assembled = assembled.withMetadata("unweighted", {"ml_attr": {"num_attrs": len(names)}})
     if keep:
         assembled = checkpoint(assembled)
-    counted = vector_moments(assembled.where(fit_on), "unweighted", len(names))
-    idf = _idf_weights(blocks, counted)
-    moments = Moments(counted.n_rows, counted.n_nonzero, counted.mean * idf, counted.deviation * idf)
+    if recipe.scaled or any(isinstance(block, HashedTfIdf) for block in recipe.blocks):
+        counted = vector_moments(assembled.where(fit_on), "unweighted", len(names))
+        idf = _idf_weights(blocks, counted)
+        moments = Moments(counted.n_rows, counted.n_nonzero, counted.mean * idf, counted.deviation * idf)
+    else:
+        moments = _counted_while_fitting(blocks, len(recipe.scalars), train.count())
+        idf = _idf_weights(blocks, moments)
     factors = idf
     if recipe.scaled:
         factors = np.divide(idf, moments.deviation, out=np.zeros_like(idf), where=moments.deviation > 0)
@@ -232,6 +245,19 @@ def fit_features(recipe: Recipe, pairs: DataFrame, keep: Sequence[str], fit_on:
     return FittedFeatures(PipelineModel([preparer, *stages, weigher]), vectors, names, idf, moments)
 
 
+def _term_statistics(train: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
+    """Count the terms of several list columns in one aggregation."""
+    documents = stack(train, [], [{"column": name, "terms": F.col(name)} for name in columns])
+    counted = checkpoint(term_statistics(documents, ["column"]).where(F.col("n_occurrences") > 1))
+    return {name: counted.where(F.col("column") == name).drop("column") for name in columns}
+
+
+def _counted_while_fitting(blocks: Sequence[FittedBlock], n_scalars: int, n_rows: int) -> Moments:
+    """Take the non-zero counts from the vocabularies. Dense positions count as used by every row."""
+    of_blocks = [count for block in blocks for count in block.n_holding or [n_rows] * len(block.names)]
+    return Moments(n_rows, np.array(of_blocks + [n_rows] * n_scalars))
+
+
 def vector_moments(rows: DataFrame, column: str, width: int) -> Moments:
     """Measure each position of a vector column, at a cost set by the non-zero values alone.
 

@@ -32,8 +32,8 @@ def odds_factors(rows: DataFrame, features: Sequence[str], settings: Sequence[Lo
     There is a row per setting (``penalty``, ``l1_share``), ``label`` and ``term``: a feature or
     'intercept'. Two-class settings list only label 1. There are no rows unless every class occurs.
 
-    Lengths and overlaps take few distinct values, so equal rows are first merged into one weighted
-    row. The optimizer's many passes then read a table that hardly grows with the data.
+    Equal rows are first merged into one weighted row, which shortens the optimizer's many passes
+    wherever the features take few distinct values.
     """
     spark = rows.sparkSession
     merged = checkpoint(rows.groupBy("label", *features).count())

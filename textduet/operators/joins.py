@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textduet.cluster import checkpoint
+from textduet.cluster import checkpoint, shuffle_partitions
 
 BROADCAST_SETTING = "spark.textduet.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -19,6 +19,11 @@ _ROW_OVERHEAD_BYTES = 32
 _PIECES_PER_PARTITION = 16
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return how many bytes a table may measure to be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """Measure a table by reading it. Its JSON text stands in for its size in memory."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
@@ -32,15 +37,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     broadcast and ``rows`` do not move. Beyond that both sides are shuffled, with hot keys salted.
     """
     lookup = checkpoint(lookup)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if measured_bytes(lookup) <= limit:
+    if measured_bytes(lookup) <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, list(keys), how)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Cut the rows of each hot key into small pieces, and copy its lookup row once per piece."""
-    n_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sizes = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_size")))
     piece_size = (sizes.agg(F.sum("_size")).first()[0] or 0) // n_pieces + 1
     # Fewer than n_pieces keys can be larger than a piece, which bounds the broadcast.
