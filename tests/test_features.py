@@ -155,7 +155,9 @@ def test_sentence_embeddings_are_means_of_word_vectors(spark, odd_dir):
         assert by_bag.setdefault(tuple(sorted(words)), row.embedding) == row.embedding
 
 
-def test_a_text_is_the_mean_of_its_word_vectors_whether_they_are_broadcast_or_joined(spark, set_conf, odd_dir, tmp_path):
+def test_a_text_is_the_mean_of_its_word_vectors_whether_they_are_broadcast_or_joined(
+    spark, set_conf, odd_dir, tmp_path
+):
     train, test = (prepare_entail(read_table(spark, odd_dir, f"entail_{part}")) for part in ("train", "test"))
     vectors = fit_word_vectors(train, "words1", 8)
     table = dict(tuples(vectors.table.select("word", "embedding")))
@@ -179,7 +181,9 @@ def test_word_vectors_repeat_exactly_and_find_topics_in_any_number_of_blocks(spa
     texts = [([f"{'abcd'[at % 4]}{word}" for word in draw.integers(120, size=8)],) for at in range(8000)]
     rows = frame(spark, texts, "words array<string>")
     first, second = (
-        dict(tuples(fit_word_vectors(laid_out, "words", 16, pairs_per_block=pairs_per_block).table.drop("n_occurrences")))
+        dict(
+            tuples(fit_word_vectors(laid_out, "words", 16, pairs_per_block=pairs_per_block).table.drop("n_occurrences"))
+        )
         for laid_out in (rows.coalesce(1), rows.repartition(7))
     )
     assert len(first) == 480 and first == second

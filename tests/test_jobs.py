@@ -64,6 +64,35 @@ def test_the_inference_job_from_delivered_files(spark, tmp_path):
     assert accuracy_on_the_rule(predictions, "pair_index", 3) >= 0.9
 
 
+def test_the_inference_job_learns_negation_from_the_sample_tables(spark, small_dir):
+    rows = training.inference_train_and_predict(spark, small_dir).toPandas()
+    assert (rows[rows.sentence2.str.contains(r"\bnever\b", na=False)].predicted_label == "contradiction").mean() > 0.5
+
+
+def test_quoted_tabs_keep_their_labels_and_a_fraction_of_one_trains_on_all_rows(spark, tmp_path, capsys):
+    made_up = [row for row in LEARNABLE_TABLES["inference_train"] if row[0] >= FIRST_ID][:150]
+    lines = [f'{index}\t"{first}\t"\t{second}\t{label}' for index, first, second, label in made_up]
+    train = write_files(tmp_path / "train", {"1.tsv": ['"index"\tsentence1\tsentence2\t"gold_label"', *lines]})
+    locations = ["--train", train, "--test", train, "--output", f"{tmp_path}/out"]
+    cli.main(["run", "inference", *locations, "--format", "quoted-tsv", "--sample-fraction", "1"])
+    report = json.loads(capsys.readouterr().out)
+    assert (report["training_rows"], report["sampled_rows"], report["defaulted_labels"]) == (150, 150, 0)
+    assert accuracy_on_the_rule(written(report["output"], "predictions"), "pair_index", 3) >= 0.9
+    with pytest.raises(SystemExit, match="sample-fraction"):
+        cli.main(["run", "entailment", *locations, "--sample-fraction", "0.5"])
+
+
+def test_the_inference_job_scores_every_line_of_quoted_deliveries(spark, small_dir):
+    rows = training.inference_job_from_files(spark, small_dir).toPandas()
+    is_data = "starts_with(file_name, 'inference_') AND line_no > 1 AND trim(line_text, ' ' || chr(9)) <> ''"
+    lines = run_sql(f"SELECT file_name, line_no FROM quoted_lines WHERE {is_data}", small_dir)
+    assert sorted(zip(rows.file_name, rows.line_no)) == sorted(tuples(lines))
+    train, test = rows[rows.dataset == "train"], rows[rows.dataset == "test"]
+    assert (rows.n_fitted == len(train)).all() and test[["label", "label_defaulted"]].isna().all(axis=None)
+    assert 0 < train.label_defaulted.mean() < 0.1 and (train.label == train.prediction).mean() >= 0.65
+    assert (test[test.sentence2.str.contains(r"\bnever\b", na=False)].prediction == 1).mean() > 0.5
+
+
 def test_duplicate_probabilities_follow_the_shared_tokens(spark, small_dir):
     predictions = training.duplicate_train_and_predict(spark, small_dir)
     assert_rows(predictions.drop("prediction", "probability"), tuples(read_table(spark, small_dir, "question_test")))
@@ -96,6 +125,11 @@ def test_the_entailment_job_measures_both_datasets(spark, learnable_dir):
         assert [values.MAE, values.RMSE**2, 1 - values.Accuracy, 1 - values.Recall] == pytest.approx([values.MSE] * 4)
 
 
+def test_the_entailment_job_ranks_the_sample_tables_well(spark, small_dir):
+    areas = training.entail_train_and_evaluate(spark, small_dir).where("metric = 'AUC'").first()
+    assert min(areas.training, areas.test) >= 0.65
+
+
 def test_the_entailment_job_without_test_labels(spark, tmp_path):
     train = as_tsv(tmp_path, "entail_train", "index sentence1 sentence2 label")
     test = as_tsv(tmp_path, "entail_test", "index sentence1 sentence2")

@@ -7,13 +7,13 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 
-from textduet.plans import duplicates, entailment, inference
+from textduet.plans import calibration, duplicates, entailment, inference
 from textduet.queries.catalog import named_queries
 from textduet.session import get_session
-from textduet.sources.delimited import read_lines
 from textduet.sources.inputs import FORMATS
 from textduet.sources.loader import InferenceFileLoader
 from textduet.sources.tables import SCHEMAS
+from textduet.sources.versions import VersionedFolder
 from textduet.streaming import pairs, scores
 from textduet.streaming.arrivals import read_arrivals
 
@@ -34,7 +34,10 @@ _STREAMS = {
 
 def _run(options: argparse.Namespace) -> None:
     """Train, evaluate and predict in one go, and print the report."""
-    result = _JOBS[options.task](get_session(), options.train, options.test, options.output, options.format)
+    sampling = {} if options.sample_fraction is None else {"sample_fraction": options.sample_fraction}
+    if sampling and options.task == "entailment":
+        raise SystemExit("The entailment job always trains on all rows, so it takes no --sample-fraction.")
+    result = _JOBS[options.task](get_session(), options.train, options.test, options.output, options.format, **sampling)
     print(json.dumps({"output": result.path, **result.report}, indent=2, ensure_ascii=False))
 
 
@@ -50,9 +53,8 @@ def _score(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     """Load the tab-separated three-class training files that are new in the inbox."""
-    spark = get_session()
-    loader = InferenceFileLoader(spark, options.root)
-    new_files = loader.load(read_lines(spark, options.inbox))
+    loader = InferenceFileLoader(get_session(), options.root)
+    new_files = loader.load_folder(options.inbox)
     print(json.dumps({"new_files": new_files, "lines_in_quarantine": loader.quarantine().count()}))
 
 
@@ -68,6 +70,18 @@ def _score_stream(options: argparse.Namespace) -> None:
     pairs.append_duplicate_predictions(arrivals, options.model, options.root).show()
 
 
+def _calibrate(options: argparse.Namespace) -> None:
+    """Calibrate a Parquet log of two-class scores, and show the error before and after."""
+    log = get_session().read.schema(SCHEMAS["binary_scores"]).parquet(options.scores)
+    calibration.calibrate_log(log, options.output).errors.show(100)
+
+
+def _superseded(options: argparse.Namespace) -> None:
+    """List the old versions in an output folder that are safe to expire."""
+    for path in VersionedFolder(get_session(), options.root, may_replay=not options.no_stream).superseded():
+        print(path)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a named query over a folder of the standard tables."""
     rows = named_queries()[options.name](get_session(), options.data)
@@ -96,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "train", "test", "output")
     run.add_argument("task", choices=_JOBS)
+    run.add_argument("--sample-fraction", type=float, help="share of the training pairs to fit on; 1 takes all")
     train = command("train", _train, "train", "model")
     train.add_argument("task", choices=_TRAINERS)
     score = command("score", _score, "model", "pairs", "output")
@@ -104,6 +119,11 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, "inbox", "root")
     command("stream", _stream, "inbox", "root").add_argument("job", choices=_STREAMS)
     command("score-stream", _score_stream, "model", "inbox", "root")
+    command("calibrate", _calibrate, "scores", "output")
+    superseded = command("superseded", _superseded, "root")
+    superseded.add_argument(
+        "--no-stream", action="store_true", help="also list what only a restarted stream would need"
+    )
     query = command("query", _query, "data")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--output", metavar="PATH", help="write Parquet to this new folder instead of showing rows")

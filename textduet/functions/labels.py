@@ -17,6 +17,11 @@ def inference_label(gold_label: Column) -> Column:
     return F.when(gold_label == CLASS_NAMES[0], 0.0).when(gold_label == CLASS_NAMES[1], 1.0).otherwise(2.0)
 
 
+def is_defaulted(gold_label: Column) -> Column:
+    """Tell whether :func:`inference_label` falls back to neutral for want of a known class name."""
+    return gold_label.isNull() | ~gold_label.isin(*CLASS_NAMES)
+
+
 def class_name(label: Column) -> Column:
     """Name an inference class; null for any other number."""
     return F.when(is_class(label, len(CLASS_NAMES)), F.lit(list(CLASS_NAMES))[label.cast("int")])

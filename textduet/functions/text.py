@@ -12,7 +12,7 @@ def _listed(characters: str) -> str:
     """Spell out the members of a regex character class one by one.
 
     The JVM then tests a character with one table lookup. Ranges such as ``a-z`` become chained
-    predicates, which measured ten times slower with all cores busy.
+    predicates, which are slower.
     """
     return "".join(c if c.isalpha() else f"\\x{ord(c):02x}" for c in characters)
 

@@ -91,11 +91,15 @@ class Forest:
         draw = uniform_draw(F.struct(*sorted(set(vectors.columns) - {"features"})), "forest", self.seed)
         drawn = vectors.where(draw * moments.n_rows < self.max_fit_rows)
         n_partitions = max(1, math.ceil(self.cached_bytes(moments) / _FOREST_BYTES_PER_TASK))
-        return checkpoint(_training_rows(drawn.repartition(n_partitions, draw).sortWithinPartitions(draw), moments, self.n_classes))
+        return checkpoint(
+            _training_rows(drawn.repartition(n_partitions, draw).sortWithinPartitions(draw), moments, self.n_classes)
+        )
 
     def fit_rows(self, rows: DataFrame) -> RandomForestClassificationModel:
         """Train on the result of :meth:`training_rows`, which forests of other sizes may share."""
-        return RandomForestClassifier(numTrees=self.num_trees, maxDepth=self.max_depth, cacheNodeIds=True, seed=self.seed).fit(rows)
+        return RandomForestClassifier(
+            numTrees=self.num_trees, maxDepth=self.max_depth, cacheNodeIds=True, seed=self.seed
+        ).fit(rows)
 
     def fit(self, vectors: DataFrame, moments: Moments) -> RandomForestClassificationModel:
         """Train on rows with a key, ``label`` and ``features``."""

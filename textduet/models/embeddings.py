@@ -43,21 +43,31 @@ class WordVectors(Transformer, HasInputCol, HasOutputCol, MLReadable, MLWritable
         """Add the output column as a struct of ``n_known``, with repeats, and the list ``embedding``."""
         size = self.getOrDefault(self.size)
         n_bytes = self.table.agg(F.sum(F.octet_length("word") + 4 * (size + 1))).first()[0] or 0
-        return self._by_broadcast(rows, size) if n_bytes <= broadcast_limit(rows.sparkSession) else self._by_join(rows, size)
+        return self._by_broadcast(rows, size) if n_bytes <= broadcast_limit(
+            rows.sparkSession
+        ) else self._by_join(rows, size)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         output, described = self.getOutputCol(), {"ml_attr": {"num_attrs": self.getOrDefault(self.size)}}
-        return self.embed(dataset).withColumn(output, array_to_vector(f"{output}.embedding")).withMetadata(output, described)
+        return (
+            self.embed(dataset)
+            .withColumn(output, array_to_vector(f"{output}.embedding"))
+            .withMetadata(output, described)
+        )
 
     def _by_broadcast(self, rows: DataFrame, size: int) -> DataFrame:
         table = self.table.select("word", "embedding").toArrow()
-        shared = rows.sparkSession.sparkContext.broadcast((table["word"].combine_chunks(), to_matrix(table["embedding"], size)))
+        shared = rows.sparkSession.sparkContext.broadcast(
+            (table["word"].combine_chunks(), to_matrix(table["embedding"], size))
+        )
 
         @F.arrow_udf("n_known int, embedding array<double>")
         def mean_vector(texts: pa.Array) -> pa.Array:
             words, vectors = shared.value
             found = pc.index_in(texts.flatten(), words)
-            text_of, found = pc.list_parent_indices(texts).filter(found.is_valid()).to_numpy(), found.drop_null().to_numpy()
+            text_of, found = pc.list_parent_indices(texts).filter(
+                found.is_valid()
+            ).to_numpy(), found.drop_null().to_numpy()
             sums = np.column_stack([np.bincount(text_of, values[found], len(texts)) for values in vectors.T])
             means = sums / np.maximum(texts.value_lengths().to_numpy(), 1)[:, None]
             n_known = np.bincount(text_of, minlength=len(texts)).astype(np.int32)
@@ -68,7 +78,9 @@ class WordVectors(Transformer, HasInputCol, HasOutputCol, MLReadable, MLWritable
     def _by_join(self, rows: DataFrame, size: int) -> DataFrame:
         rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
         words = self.getInputCol()
-        tokens = rows.select("_row", F.greatest(F.size(words), F.lit(1)).alias("n_tokens"), F.explode_outer(words).alias("word"))
+        tokens = rows.select(
+            "_row", F.greatest(F.size(words), F.lit(1)).alias("n_tokens"), F.explode_outer(words).alias("word")
+        )
         sums = (F.ifnull(F.sum(F.col("embedding")[at]), F.lit(0.0)) for at in range(size))
         mean = F.struct(
             F.count("embedding").cast("int").alias("n_known"),

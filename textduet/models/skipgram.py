@@ -41,7 +41,9 @@ def count_pairs(texts: DataFrame, column: str, window: int = WINDOW) -> DataFram
     """
     ids = F.col("ids")
     positions = texts.select(F.transform(column, lambda token: F.xxhash64(token)).alias("ids"))
-    later = positions.select(ids, F.posexplode(ids).alias("at", "word"), F.explode(F.sequence(F.lit(1), F.lit(window))).alias("gap"))
+    later = positions.select(
+        ids, F.posexplode(ids).alias("at", "word"), F.explode(F.sequence(F.lit(1), F.lit(window))).alias("gap")
+    )
     word, context = F.col("word"), F.col("context")
     unordered = (
         later.select(word, F.get(ids, F.col("at") + F.col("gap")).alias("context"), "gap")
@@ -64,9 +66,15 @@ def train_vectors(pairs: DataFrame, size: int, seed: int, pairs_per_block: int =
     schedule = [range(N_PASSES)] if side == 1 else [[number] for number in range(N_PASSES)]
     sent = pairs.sparkSession.createDataFrame([], f"route long, {_VECTORS}").where("false")
     for passes in schedule:
-        vectors = pairs.groupBy("block").cogroup(sent.groupBy("route")).applyInArrow(_trainer(size, seed, passes), _VECTORS)
+        vectors = (
+            pairs.groupBy("block")
+            .cogroup(sent.groupBy("route"))
+            .applyInArrow(_trainer(size, seed, passes), _VECTORS)
+        )
         if side > 1:
-            vectors = checkpoint(vectors.groupBy("role", F.pmod("id", F.lit(side * side))).applyInArrow(_average, _VECTORS))
+            vectors = checkpoint(
+                vectors.groupBy("role", F.pmod("id", F.lit(side * side))).applyInArrow(_average, _VECTORS)
+            )
             sent = routes.join(vectors.hint("merge"), ["role", "id"])
     return vectors.where(F.col("role") == _WORD).select("id", "vector")
 
@@ -91,12 +99,16 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 class _Vectors:
     """The vectors of a block's words or contexts, trained by AdaGrad with one step size per vector."""
 
-    def __init__(self, role: int, pair_ids: np.ndarray, weights: np.ndarray, sent: pa.Table, size: int, seed: int) -> None:
+    def __init__(
+        self, role: int, pair_ids: np.ndarray, weights: np.ndarray, sent: pa.Table, size: int, seed: int
+    ) -> None:
         self.role = role
         self.ids, self.of_pair = np.unique(pair_ids, return_inverse=True)
         self.weights = np.bincount(self.of_pair, weights)
         sent = sent.filter(pa.array(sent["role"].to_numpy() == role)).sort_by("id")
-        self.values = to_matrix(sent["vector"], size).copy() if len(sent) else initial_vectors(self.ids, size, seed + role)
+        self.values = to_matrix(sent["vector"], size).copy() if len(sent) else initial_vectors(
+            self.ids, size, seed + role
+        )
         self.squares = np.zeros(len(self.ids), np.float32)
 
     def descend(self, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
@@ -125,7 +137,9 @@ def _trainer(size: int, seed: int, passes: Sequence[int]) -> Callable[[pa.Table,
     return train
 
 
-def _train_pass(words: _Vectors, contexts: _Vectors, weights: np.ndarray, rate: float, random: np.random.Generator) -> None:
+def _train_pass(
+    words: _Vectors, contexts: _Vectors, weights: np.ndarray, rate: float, random: np.random.Generator
+) -> None:
     """Visit every pair; a frequent one several times, each with a share of its weight."""
     n_visits = np.ceil(np.sqrt(weights)).astype(np.int64)
     visits = random.permutation(np.repeat(np.arange(len(weights)), n_visits))

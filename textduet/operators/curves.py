@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textduet.cluster import checkpoint
 from textduet.functions.labels import class_probability, is_class
 from textduet.functions.numeric import ratio
 from textduet.operators.joins import join_lookup
-from textduet.operators.ordering import running_totals
+from textduet.operators.ordering import running_totals, with_last_edge
 
 DATASETS = ("Training", "Test")
 DEFAULT_THRESHOLD = 0.5
@@ -71,18 +72,38 @@ def _curve(running: DataFrame, by: Sequence[str], values: dict[str, Column], sta
     return running.select(*by, F.inline(F.when(F.col("place") == 1, F.array(origin, point)).otherwise(F.array(point))))
 
 
+class RankedScores:
+    """Labelled scores, sorted once, from which the area and both curves follow without another sort."""
+
+    def __init__(self, scored: DataFrame, by: Sequence[str], store: bool = True) -> None:
+        running = _from_the_top(_counts_per_score(scored, by), by)
+        self._running = checkpoint(running) if store else running
+        self._by = by
+
+    def roc_points(self) -> DataFrame:
+        """See :func:`roc_points`."""
+        rates = {"fpr": _rate("negatives"), "tpr": _rate("positives")}
+        return _curve(self._running.where(_has_both_labels()), self._by, rates, start=(0.0, 0.0))
+
+    def precision_recall_points(self) -> DataFrame:
+        """See :func:`precision_recall_points`."""
+        hits = F.col("running_positives")
+        values = {"precision": hits / (hits + F.col("running_negatives")), "recall": _rate("positives")}
+        return _curve(self._running.where(F.col("total_positives") > 0), self._by, values, start=(1.0, 0.0))
+
+    def roc_area(self) -> DataFrame:
+        """See :func:`roc_area`."""
+        return _area(self._running, self._by)
+
+
 def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give the full ROC curve of each group that has both labels: a point per distinct score."""
-    running = _from_the_top(_counts_per_score(scored, by), by).where(_has_both_labels())
-    return _curve(running, by, {"fpr": _rate("negatives"), "tpr": _rate("positives")}, start=(0.0, 0.0))
+    return RankedScores(scored, by, store=False).roc_points()
 
 
 def precision_recall_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give the full precision-recall curve of each group that has a row labelled 1."""
-    running = _from_the_top(_counts_per_score(scored, by), by).where(F.col("total_positives") > 0)
-    hits = F.col("running_positives")
-    values = {"precision": hits / (hits + F.col("running_negatives")), "recall": _rate("positives")}
-    return _curve(running, by, values, start=(1.0, 0.0))
+    return RankedScores(scored, by, store=False).precision_recall_points()
 
 
 def _area(running: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -98,7 +119,7 @@ def _area(running: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def roc_area(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give the exact chance, ``auc``, that a label-1 row outscores a label-0 row, ties counting half."""
-    return _area(_from_the_top(_counts_per_score(scored, by), by), by)
+    return RankedScores(scored, by, store=False).roc_area()
 
 
 def _binned_from_the_top(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -119,12 +140,8 @@ def _binned_from_the_top(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("edges")))).alias("edges"))
     )
 
-    # A binary search for the last edge at or below the score, unrolled so that it compiles.
     score, at = F.col("score"), F.col("at")
-    placed = join_lookup(scored, edges, by).withColumn("at", F.lit(0))
-    for bit in reversed(range((2 * _QUANTILES_PER_LABEL).bit_length())):
-        further = at + 2**bit
-        placed = placed.withColumn("at", F.when(F.get("edges", further) <= score, further).otherwise(at))
+    placed = with_last_edge(join_lookup(scored, edges, by), "edges", score, 2 * _QUANTILES_PER_LABEL)
     bins = placed.groupBy(*by, "at", score == F.get("edges", at)).agg(F.min(score).alias("score"), *_label_counts())
 
     group = Window.partitionBy(*by)

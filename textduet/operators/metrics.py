@@ -156,11 +156,11 @@ def regression_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return _cells(scores, by, 2).select(*by, "n_rows", *[value.alias(name) for name, value in _errors().items()])
 
 
-def two_class_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def two_class_metrics(scores: DataFrame, by: Sequence[str], areas: DataFrame | None = None) -> DataFrame:
     """Give every group all the columns of :data:`SUMMARY_METRICS`; null where undefined.
 
     Only rows with a usable label, prediction and ``probability`` count, so that all metrics
-    describe the same rows.
+    describe the same rows. ``areas`` may give the ROC areas of those rows, if they are at hand.
     """
     complete = usable(curves.with_score(scores))
     measures = _class_measures(complete, by, 2).withColumns(_errors())
@@ -168,7 +168,7 @@ def two_class_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         scores.select(*by)
         .distinct()
         .join(measures, list(by), "left")
-        .join(curves.roc_area(complete, by), list(by), "left")
+        .join(curves.roc_area(complete, by) if areas is None else areas, list(by), "left")
         .select(*by, *SUMMARY_METRICS.values())
     )
 

@@ -48,3 +48,15 @@ def running_totals(
         *[(F.col(name) + F.col(f"_before_{name}")).alias(name) for name in summed],
         *[f"total_{name}" for name in amounts],
     )
+
+
+def with_last_edge(rows: DataFrame, edges: str, value: Column, max_edges: int) -> DataFrame:
+    """Add ``at``: the position of the last of the ascending ``edges`` at or below ``value``, else 0.
+
+    This is a binary search, unrolled for lists of up to ``max_edges`` so that it compiles.
+    """
+    at, rows = F.col("at"), rows.withColumn("at", F.lit(0))
+    for bit in reversed(range(max_edges.bit_length())):
+        further = at + 2**bit
+        rows = rows.withColumn("at", F.when(F.get(edges, further) <= value, further).otherwise(at))
+    return rows

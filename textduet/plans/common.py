@@ -8,12 +8,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textduet.cluster import concurrently
 from textduet.sources import filesystem
-from textduet.sources.csv_files import write_csv
+from textduet.sources.csv_files import read_csv, write_csv
 from textduet.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -21,11 +22,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class JobResult:
-    """A finished run. ``path`` holds ``report.json`` and a folder of CSV files for each table."""
+    """A finished run. ``path`` holds ``report.json`` and a folder of CSV files for each table.
+
+    ``tables`` read those files. ``model`` scores raw pairs as the run did.
+    """
 
     path: str
     report: dict
     tables: Mapping[str, DataFrame]
+    model: PipelineModel
 
 
 def pair_key(id_column: str, text1: str, text2: str) -> Column:
@@ -38,11 +43,14 @@ def first_rows(rows: DataFrame, columns: Sequence[str], count: int) -> list[dict
     return [row.asDict() for row in rows.select(*columns).take(count)]
 
 
-def publish(spark: SparkSession, output: str, report: dict, tables: Mapping[str, DataFrame]) -> JobResult:
+def publish(
+    spark: SparkSession, output: str, report: dict, tables: Mapping[str, DataFrame], model: PipelineModel
+) -> JobResult:
     """Write all of a run's results, then make them the current version of ``output`` together."""
     text = json.dumps(report, indent=2, ensure_ascii=False)
     with VersionedFolder(spark, output).new_version() as path:
         concurrently(spark, [partial(write_csv, rows, f"{path}/{name}") for name, rows in tables.items()])
         filesystem.create_text(spark, f"{path}/report.json", text)
     log.info("Wrote %s\n%s", path, text)
-    return JobResult(path, report, tables)
+    written = {name: read_csv(spark, f"{path}/{name}", rows.schema) for name, rows in tables.items()}
+    return JobResult(path, report, written, model)

@@ -15,7 +15,7 @@ from textduet.operators import curves, metrics
 from textduet.operators.labelling import labelled_questions
 from textduet.operators.pairs import prepare_questions
 from textduet.operators.sampling import sample_by_key
-from textduet.plans.common import JobResult, first_rows, pair_key, publish
+from textduet.plans.common import JobResult, counted, first_rows, pair_key, publish
 from textduet.sources.inputs import read_input
 
 SAMPLE_FRACTION = 0.3
@@ -47,15 +47,17 @@ def train_and_predict(
     ``grid_search``.
     """
     all_pairs = _read_training(spark, train, file_format)
-    sample = training_sample(all_pairs, sample_fraction)
-    usable = labelled_questions(sample).withColumn("key", pair_key("id", *_TEXTS))
     test_pairs = read_input(spark, test, file_format, ["id", *_TEXTS])
+    sample = checkpoint(training_sample(all_pairs, sample_fraction))
+    usable = labelled_questions(sample).withColumn("key", pair_key("id", *_TEXTS))
 
     features = fit_features(DUPLICATE_RECIPE, usable, ["key", "label"])
     search = tune_logistic(features.vectors, features.moments, "key")
+    model = PipelineModel([*features.model.stages, search.model])
     by = ["dataset"]
     on_training = predict(search.model, features.vectors, ["label"]).withColumn("dataset", F.lit("Training"))
     scored = curves.with_score(checkpoint(on_training))
+    ranked = curves.RankedScores(scored, by)
 
     n_sampled = sample.count()
     report = {
@@ -68,14 +70,13 @@ def train_and_predict(
         "l1_share": search.best.l1_share,
         "threshold": search.best.threshold,
     }
-    area = curves.roc_area(scored, by).select(*by, "auc")
     tables = {
-        "predictions": checkpoint(predict(search.model, features.model.transform(test_pairs), test_pairs.columns)),
-        "training_metrics": metrics.binary_metrics(scored, by).join(area, by),
-        "training_roc_points": curves.roc_points(scored, by),
+        "predictions": predict(model, test_pairs, test_pairs.columns),
+        "training_metrics": metrics.binary_metrics(scored, by).join(ranked.roc_area().select(*by, "auc"), by),
+        "training_roc_points": ranked.roc_points(),
         "grid_search": search.report(spark, ["penalty", "l1_share"]),
     }
-    return publish(spark, output, report, tables)
+    return publish(spark, output, report, tables, model)
 
 
 def train_model(spark: SparkSession, train: str, model_dir: str, file_format: str = "parquet") -> PipelineModel:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,8 @@ def train_and_evaluate(
     by = ["dataset"]
     predictions = checkpoint(predict(search.model, features.vectors, [*by, "label"]))
     scored = curves.with_score(predictions)
-    measured = checkpoint(metrics.two_class_metrics(predictions, by))
+    ranked = curves.RankedScores(scored, by)
+    measured = checkpoint(metrics.two_class_metrics(predictions, by, ranked.roc_area()))
 
     counted = predictions.groupBy(*by).agg(F.count("*"), F.count_if(is_labelled)).collect()
     report = {
@@ -61,11 +63,11 @@ def train_and_evaluate(
         "metrics_summary": metrics.metrics_summary(measured, []),
         "key_metrics": metrics.key_metrics(measured, by),
         "confusion_matrix": metrics.confusion_matrix(predictions, by, 2),
-        "roc_points": curves.roc_points(scored, by),
-        "precision_recall_points": curves.precision_recall_points(scored, by),
+        "roc_points": ranked.roc_points(),
+        "precision_recall_points": ranked.precision_recall_points(),
         "prediction_histogram": metrics.prediction_histogram(predictions, by),
         "probability_histogram": curves.score_histogram(scored, by),
         "feature_importance": feature_importances(spark, search.model, features.names),
         "grid_search": search.report(spark, ["num_trees", "max_depth"]),
     }
-    return publish(spark, output, report, tables)
+    return publish(spark, output, report, tables, PipelineModel([*features.model.stages, search.model]))

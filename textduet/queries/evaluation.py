@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from textduet.cluster import checkpoint, scratch_folder
 from textduet.functions.labels import CLASS_TITLES
 from textduet.operators import curves, metrics
 from textduet.operators.sampling import sample_per_group
+from textduet.plans.calibration import calibrate_log
 from textduet.queries import sql
 from textduet.sources.csv_files import export_csv
 from textduet.sources.tables import read_table
@@ -254,3 +257,11 @@ def capped_score_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw about 10,000 scored rows per model and dataset, few enough for drawing curves."""
     scored = curves.labelled(_scored(spark, data_dir)).select("score_id", *_BY, "label", "score")
     return sample_per_group(scored, "score_id", _BY, CURVE_SAMPLE_ROWS).select(*scored.columns, "group_rows")
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each two-class model's scores to observed positive rates, saving the maps, scores and errors."""
+    output = scratch_folder(spark, "calibration")
+    calibration = calibrate_log(read_table(spark, data_dir, "binary_scores"), output)
+    logging.getLogger(__name__).info("Wrote the maps, the scores and their errors before and after to %s", output)
+    return calibration.scores.drop("label")

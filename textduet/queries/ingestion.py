@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textduet.cluster import scratch_folder
-from textduet.functions.labels import CLASS_NAMES, duplicate_label, inference_label, is_class
+from textduet.functions.labels import CLASS_NAMES, duplicate_label, inference_label, is_class, is_defaulted
 from textduet.operators.labelling import count_pairs, label_shares
 from textduet.plans import duplicates, inference
 from textduet.queries import sql
@@ -158,16 +158,16 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     flag, gold_label = F.col("is_duplicate"), F.col("gold_label")
     encodings = [
         ("question_train", duplicate_label(flag), 2, flag.isNull()),
-        ("inference_train", inference_label(gold_label), 3, gold_label.isNull() | ~gold_label.isin(*CLASS_NAMES)),
+        ("inference_train", inference_label(gold_label), 3, is_defaulted(gold_label)),
         ("entail_train", F.col("label"), 2, F.lit(False)),
     ]
     labels = [
         read_table(spark, data_dir, name).select(
             F.lit(name).alias("table_name"),
             F.when(is_class(label, n_classes), label).otherwise(-1).cast("int").alias("label"),
-            is_defaulted.alias("is_defaulted"),
+            fell_back.alias("is_defaulted"),
         )
-        for name, label, n_classes, is_defaulted in encodings
+        for name, label, n_classes, fell_back in encodings
     ]
     return label_shares(reduce(DataFrame.unionByName, labels), "table_name")
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textduet.functions.labels import CLASS_NAMES
 from textduet.models.features import INFERENCE_BIGRAMS, INFERENCE_SLOTS, INFERENCE_WORDS, QUESTION_SLOTS
-from textduet.operators import hashing, vocabulary
+from textduet.operators import diagnostics, hashing, vocabulary
+from textduet.operators.labelling import labelled_inference
 from textduet.operators.pairs import (
     ENTAIL_VIEWS,
     SIDES,
@@ -196,3 +198,31 @@ def vocabulary_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = stack(pairs, [], [{**kind, "terms": F.col("{term_kind}s{side}".format(**kind))} for kind in kinds])
     estimates = vocabulary.estimate_size(texts, ["side", "term_kind"])
     return with_all_keys(estimates, kinds, ["n_occurrences", "distinct_estimate"])
+
+
+def label_cue_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the words that give away the three-class label without the other sentence being read."""
+    n_rows = dict(labelled_inference(read_table(spark, data_dir, "inference_train")).groupBy("label").count().collect())
+    pairs = prepare_inference(labelled_inference(read_pairs(spark, data_dir, "inference_train")))
+    documents = by_side(pairs, ["label"], terms="tokens").withColumn("terms", F.array_remove("terms", ""))
+    words = diagnostics.cue_words(documents, ["side"], [n_rows.get(label, 0) for label in range(len(CLASS_NAMES))])
+    counts = [F.col("counts")[label].alias(f"n_{name}") for label, name in enumerate(CLASS_NAMES)]
+    return words.select("side", "word", *counts, "chi_square", "cue_label")
+
+
+LABEL_CUE_WORDS_SQL = f"""
+WITH totals AS (
+    SELECT {
+        sql.INFERENCE_LABEL
+    } AS label, count(*) AS total, sum(count(*)) OVER () AS n FROM inference_train GROUP BY 1),
+held AS (
+    SELECT side, {sql.INFERENCE_LABEL} AS held_by, unnest(list_distinct(tokens)) AS word
+    FROM {sql.by_side(sql.inference(), "tokens")}),
+cells AS (
+    SELECT side, word, label, total, count(*) FILTER (held_by = label) AS present, count(*) * total / n AS expected
+    FROM held, totals WHERE word <> '' GROUP BY side, word, label, total, n HAVING count(*) > 1)
+SELECT side, word,
+    {", ".join(f"sum(if(label = {label}, present, 0))::BIGINT AS n_{name}" for label, name in enumerate(CLASS_NAMES))},
+    sum((present - expected) ** 2 * (1 / expected + {sql.ratio("1", "total - expected")})) AS chi_square,
+    first(label ORDER BY present / total DESC, label) AS cue_label
+FROM cells GROUP BY side, word"""

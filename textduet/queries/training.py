@@ -95,7 +95,7 @@ def inference_model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, by name, the 15 features that matter most to the two-class random forest."""
-    features = fit_features(ENTAIL_RECIPE, _entail_pairs(spark, data_dir), ["label"])
+    features = fit_features(ENTAIL_RECIPE, _entail_pairs(spark, data_dir), ["pair_index", "label"])
     forest = classifiers.ENTAIL_FOREST.fit(features.vectors, features.moments)
     return classifiers.feature_importances(spark, forest, features.names)
 
@@ -122,6 +122,15 @@ def inference_train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame
     return inference.train_and_predict(spark, *_locations(spark, data_dir, "inference")).tables["predictions"]
 
 
+def inference_job_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole three-class job on all rows of the delivered quoted files, and score every row."""
+    lines = read_table(spark, data_dir, "quoted_lines")
+    train, test = (lines.where(F.col("file_name").startswith(f"inference_{part}/")) for part in ("train", "test"))
+    return inference.train_and_score_lines(
+        train, test, scratch_folder(spark, "inference"), quoted=True, sample_fraction=1
+    )
+
+
 def duplicate_train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole duplicate-question job and return its test predictions."""
     return duplicates.train_and_predict(spark, *_locations(spark, data_dir, "question")).tables["predictions"]

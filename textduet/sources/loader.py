@@ -66,7 +66,9 @@ class InferenceFileLoader:
         new_files = self._new_among(lines.select("file_name").distinct())
         n_new = new_files.count()
         if n_new:
-            self._publish(join_lookup(lines, new_files, ["file_name"]) if self._folder.has_version() else lines, new_files)
+            self._publish(
+                join_lookup(lines, new_files, ["file_name"]) if self._folder.has_version() else lines, new_files
+            )
         return n_new
 
     def _new_among(self, files: DataFrame) -> DataFrame:

@@ -74,7 +74,9 @@ class VersionedFolder:
         """List the subfolders, complete or not, that neither a reader nor a replayed batch needs any more."""
         needed = self._needed()
         names = sorted(filter(_VERSION_NAME.fullmatch, filesystem.children(self.spark, self.root)))
-        return [path for name in names if needed and (path := f"{self.root}/{name}") < needed[-1] and path not in needed]
+        return [
+            path for name in names if needed and (path := f"{self.root}/{name}") < needed[-1] and path not in needed
+        ]
 
     def remove_own_superseded(self) -> None:
         """Remove the superseded versions among those that this very object has written."""
