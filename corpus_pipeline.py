@@ -7,12 +7,15 @@ Null and empty texts pass through like any other, and an empty table stays empty
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textduet.cluster import Scratch, spread, staged_table
 from textduet.llm import mixing, queries, repeats, simhash, toxicity
 from textduet.llm.tables import read_corpus_table
+from textduet.session import get_session
 
 # Some 35 words, so that a repeated passage of 50 words is caught even if they are all short.
 MIN_REPEAT_BYTES = 200
@@ -30,7 +33,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that occurs twice, drop documents that held nothing else, and recount ``n_chars``."""
-    return repeats.drop_repeated_passages(spread(docs), MIN_REPEAT_BYTES).withColumn("n_chars", F.length("text").cast("long"))
+    return repeats.drop_repeated_passages(spread(docs), MIN_REPEAT_BYTES).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier, docs = docs, scratch.table(stage(spark, docs, sf_dir), name)
             scratch.release(earlier)
         return staged_table(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--data", required=True, metavar="PATH", help="folder of the documents and labels tables")
+    parser.add_argument("--output", required=True, metavar="PATH", help="new folder for the placed pieces")
+    options = parser.parse_args()
+    run(get_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
