@@ -23,6 +23,7 @@ class PlainKatz:
         self.n_seen = defaultdict(Counter)
         for context, counts in self.followers.items():
             self.n_seen[len(context)].update(counts.values())
+        self._totals = {context: counts.total() for context, counts in self.followers.items()}
         self._weights: dict[tuple, float] = {}
 
     def _events(self, text: str | None) -> list[tuple[tuple, object]]:
@@ -45,9 +46,9 @@ class PlainKatz:
         if not seen:
             return self.probability(context[1:], token) if context else 1.0
         if token in seen:
-            return self._discounted(context, seen[token]) / seen.total()
+            return self._discounted(context, seen[token]) / self._totals[context]
         if context not in self._weights:
-            freed = 1 - sum(self._discounted(context, count) for count in seen.values()) / seen.total()
+            freed = 1 - sum(self._discounted(context, count) for count in seen.values()) / self._totals[context]
             taken = sum(self.probability(context[1:], other) for other in seen) if context else 0
             self._weights[context] = freed / (1 - taken)
         return self._weights[context] * (self.probability(context[1:], token) if context else 1)

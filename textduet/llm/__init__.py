@@ -4,10 +4,3 @@ Operators take tables with ``doc_id`` and ``text``. They read only the columns t
 other column is harmless whatever it is called. A null text counts as an empty one, and an empty
 table gives an empty result. Nothing outside this package depends on it.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
