@@ -150,7 +150,7 @@ def _blocks(rows: DataFrame, curves: _Curves, n_rows: int, block_size: int, scra
 
     on_curves = F.posexplode_outer(keys("embedding", "is_query")).alias("curve", "key")
     keyed = rows.select("row", "vec_id", (~F.col("is_query")).alias("is_indexed"), on_curves)
-    counted = with_running_count(keyed, ["curve", "key", "vec_id", "is_indexed"], "is_indexed", scratch)
+    counted = with_running_count(keyed, ["curve", "key", "vec_id", "is_indexed"], "is_indexed", ["row", "curve"], scratch)
     place = F.col("running") - F.col("is_indexed").cast("long") - F.col("curve").cast("long") * n_rows
     block = F.least(F.floor(place / block_size), F.lit(max(0, n_rows // block_size - 1)))
     return counted.withColumn("block", block).groupBy("row").agg(in_order("block", "curve").alias("blocks"))

@@ -83,7 +83,7 @@ def word_blocks(docs: DataFrame, is_training: Column, block_bytes: int) -> DataF
 def learn_words(blocks: DataFrame, scratch: Scratch) -> DataFrame:
     """Give every training ``word`` its ``count`` and ``word_id``."""
     words = blocks.select(F.inline(F.arrays_zip("words", "counts")).alias("word", "count")).where("count > 0")
-    ranked = with_places(words.groupBy("word").agg(F.sum("count").alias("count")), [F.desc("count"), "word"], scratch)
+    ranked = with_places(words.groupBy("word").agg(F.sum("count").alias("count")), [F.desc("count"), "word"], ["word", "count"], scratch)
     return ranked.select("word", "count", (F.col("place") + FIRST_WORD).alias("word_id"))
 
 

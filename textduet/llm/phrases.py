@@ -1,7 +1,7 @@
 """Cutting byte strings into overlapping phrases at places that their content decides.
 
-A position is an anchor if, of the 8-byte strings starting in the next ``gap`` bytes, the one of least
-hash stands first or last (Kempa and Kociumaka, "String synchronizing sets", 2019). Anchors are at most
+A position is an anchor if, of the grams (strings of a fixed length) that start in the next ``gap`` bytes,
+the one of least hash stands first or last (Kempa and Kociumaka, "String synchronizing sets", 2019). Anchors are at most
 ``gap`` apart, and equal text has equal anchors wherever it stands. A phrase runs from one anchor to
 the end of the bytes that decide the next. No phrase is a prefix of another, so sequences of phrases
 sort exactly as their bytes do (Boucher et al., "Prefix-free parsing for building big BWTs", 2019).
@@ -15,9 +15,8 @@ import numpy as np
 
 MIN_WINDOW_BYTES = 32
 
-_GRAM_BYTES = 8
-# The golden ratio in 64 bits, as in Fibonacci hashing.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# The golden ratio in 64 and in 32 bits, as in Fibonacci hashing.
+_MULTIPLIER, _ROLL = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -30,15 +29,20 @@ class Phrasing:
         if self.window < MIN_WINDOW_BYTES:
             raise ValueError(f"A repeat must be at least {MIN_WINDOW_BYTES} bytes long.")
 
+    @property
+    def gram(self) -> int:
+        """The length of a gram. It spans several words, as equal grams tie and all become anchors."""
+        return max(8, 2 ** (self.window // 24).bit_length())
+
     @property
     def gap(self) -> int:
         """The greatest distance between neighbouring anchors; they average half of it."""
-        return self.window // 4
+        return (self.window - self.gram) // 3
 
     @property
     def overlap(self) -> int:
         """How many bytes decide an anchor. Neighbouring phrases share them."""
-        return self.gap + _GRAM_BYTES
+        return self.gap + self.gram
 
     @property
     def core(self) -> int:
@@ -49,9 +53,11 @@ class Phrasing:
         """List the anchors of a text in ascending order."""
         if len(text) < self.overlap:
             return np.zeros(0, np.int64)
-        grams = np.ndarray(len(text) - _GRAM_BYTES + 1, "<u8", text, strides=(1,))
-        least = hashes = (grams * _MULTIPLIER >> np.uint64(32)).astype(np.uint32)
-        covered = 1
+        eight_bytes = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+        hashes, covered = (eight_bytes * _MULTIPLIER >> np.uint64(32)).astype(np.uint32), 8
+        while covered < self.gram:
+            hashes, covered = hashes[:-covered] * _ROLL ^ hashes[covered:], 2 * covered
+        least, covered = hashes, 1
         while covered <= self.gap:
             step = min(covered, self.gap + 1 - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step

@@ -10,28 +10,65 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from textduet.cluster import Scratch
 
 
-def with_places(rows: DataFrame, order: Sequence[str | Column], scratch: Scratch) -> DataFrame:
-    """Add ``place``, which counts from 0 in the given order."""
-    stored = scratch.table(_in_ranges(rows, order), "places")
-    return stored.select(*rows.columns, _place(_describe_ranges(stored)))
+def with_places(rows: DataFrame, order: Sequence[str | Column], keep: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Give the columns ``keep`` and ``place``, which counts from 0 in the given order."""
+    stored = scratch.table(_in_ranges(rows, order).select(*keep, "_range", "_row"), "places")
+    return stored.select(*keep, _place(_describe_ranges(stored)))
 
 
-def with_names(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], scratch: Scratch) -> DataFrame:
-    """Add ``place`` and ``name``: the rank, from 1, of a row's non-null ``keys`` among all distinct ones.
+def with_names(rows: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Replace the non-null ``keys`` by their ``name``: their rank, from 1, among all distinct ones.
 
-    ``ties`` tell equal rows apart, which spreads even the most frequent key over many tasks.
+    The other columns tell equal keys apart, which spreads even the most frequent one over many tasks.
     """
-    return _count_in_order(rows, keys, ties, None, scratch).withColumnRenamed("_count", "name")
+    others = [name for name in rows.columns if name not in keys]
 
+    def name_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_names, last_key = 0, None
+        for batch in batches:
+            key = batch.select(keys).to_struct_array()
+            changes = reduce(pc.or_, (pc.not_equal(column[1:], column[:-1]) for column in key.flatten()))
+            names = n_names + np.cumsum(np.append(key[0].as_py() != last_key, changes.to_numpy(zero_copy_only=False)))
+            n_names, last_key = names[-1], key[-1].as_py()
+            at = np.arange(len(batch))
+            edges = key.take(pa.array(at, mask=(0 < at) & (at < len(batch) - 1)))
+            yield batch.drop_columns(keys).append_column("name", pa.array(names)).append_column("_edge", edges)
+
+    ordered = _in_ranges(rows, [*keys, *others])
+    edge = StructType([StructField(name, rows.schema[name].dataType) for name in keys])
+    schema = StructType(list(ordered.drop(*keys).schema)).add("name", LongType()).add("_edge", edge)
+    stored = scratch.table(ordered.mapInArrow(name_range, schema), "names")
+
+    # Keys are stored only at the edges of batches, to tell whether a range goes on with the last key before it.
+    ranges = _describe_ranges(stored.where(F.col("_edge").isNotNull()), F.min("_edge"), F.max("_edge"), F.max("name"))
+    offsets, total, previous_key = {}, 0, None
+    for part, _, _, first_key, last_key, n_names in ranges:
+        offsets[part] = total - (first_key == previous_key)
+        total, previous_key = offsets[part] + n_names, last_key
+    return stored.select(*others, (F.col("name") + _offset(offsets)).alias("name"))
+
+
+def with_running_count(rows: DataFrame, order: Sequence[str], flag: str, keep: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Give ``keep``, ``flag``, ``place`` and ``running``: how many rows up to and including this one are flagged."""
+
+    def count_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = [0]
+        for batch in batches:
+            counts = counts[-1] + np.cumsum(batch[flag].to_numpy(zero_copy_only=False))
+            yield batch.append_column("running", pa.array(counts))
 
-def with_running_count(rows: DataFrame, order: Sequence[str], flag: str, scratch: Scratch) -> DataFrame:
-    """Add ``place`` and ``running``: how many rows up to and including this one have ``flag`` set."""
-    return _count_in_order(rows, order, [], flag, scratch).withColumnRenamed("_count", "running")
+    ordered = _in_ranges(rows, order).select(*keep, flag, "_range", "_row")
+    schema = StructType(list(ordered.schema)).add("running", LongType())
+    stored = scratch.table(ordered.mapInArrow(count_range, schema), "running-counts")
+    ranges, offsets, total = _describe_ranges(stored, F.max("running")), {}, 0
+    for part, _, _, count in ranges:
+        offsets[part], total = total, total + count
+    return stored.select(*keep, flag, _place(ranges), (F.col("running") + _offset(offsets)).alias("running"))
 
 
 def in_order(value: str, position: str) -> Column:
@@ -61,36 +98,3 @@ def _place(ranges: list[Row]) -> Column:
 def _offset(offsets: dict[int, int]) -> Column:
     by_range = [offsets.get(part, 0) for part in range(max(offsets, default=0) + 1)]
     return F.from_json(F.lit(str(by_range)), "array<long>")[F.col("_range")]
-
-
-def _count_in_order(
-    rows: DataFrame, keys: Sequence[str], ties: Sequence[str], flag: str | None, scratch: Scratch
-) -> DataFrame:
-    """Count flagged rows, or else changes of key, in each range; then shift by the ranges before it."""
-
-    def count_in_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, last_key = 0, None
-        for batch in batches:
-            if flag:
-                counted = batch[flag].to_numpy(zero_copy_only=False)
-            else:
-                key = batch.select(keys)
-                changes = reduce(pc.or_, (pc.not_equal(column[1:], column[:-1]) for column in key.columns))
-                counted = np.append(key[:1].to_pylist() != last_key, changes.to_numpy(zero_copy_only=False))
-                last_key = key[-1:].to_pylist()
-            counts = total + np.cumsum(counted, dtype=np.int64)
-            total = counts[-1]
-            is_edge = np.isin(np.arange(len(counts)), [0, len(counts) - 1])
-            yield batch.append_column("_count", pa.array(counts)).append_column("_is_edge", pa.array(is_edge))
-
-    ordered = _in_ranges(rows, [*keys, *ties])
-    schema = StructType(list(ordered.schema)).add("_count", LongType()).add("_is_edge", BooleanType())
-    stored = scratch.table(ordered.mapInArrow(count_in_range, schema), "ranks")
-
-    key = F.struct(*keys)
-    ranges = _describe_ranges(stored.where("_is_edge"), F.min(key), F.max(key), F.max("_count"))
-    offsets, total, previous_key = {}, 0, None
-    for part, _, _, first_key, last_key, count in ranges:
-        offsets[part] = total - (not flag and first_key == previous_key)
-        total, previous_key = offsets[part] + count, last_key
-    return stored.select(*rows.columns, _place(ranges), (F.col("_count") + _offset(offsets)).alias("_count"))

@@ -17,6 +17,7 @@ The result is exact: short hashes only decide what is discarded, where a collisi
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from textduet.cluster import Scratch, staged_table
+from textduet.cluster import Scratch, shuffle_partitions, staged_table
 from textduet.llm.documents import bounded_slices, text_bytes
 from textduet.llm.phrases import Phrasing
 from textduet.llm.ranking import in_order, with_names
@@ -41,6 +42,7 @@ SUFFIXES_PER_BLOCK = 8192
 # Rows are told apart by id and text, so that ids may be missing or reused.
 _ROW_KEY = ["id_hash", "text_hash"]
 _SPANS_DDL = "array<struct<start int, stop int>>"
+_PHRASES = pa.schema({"string_id": pa.int64(), "depth": pa.int32(), "phrase": pa.binary(), "at": pa.list_(pa.int32())})
 _SUFFIXES = pa.schema(
     {
         "rank": pa.int64(),
@@ -175,10 +177,12 @@ def _sorted_suffixes(strings: DataFrame, phrasing: Phrasing, scratch: Scratch) -
             for string_id, text in zip(*part.to_pydict().values()):
                 starts = phrasing.anchors(text)
                 stops = np.append(starts[1:] + phrasing.overlap, len(text))
-                depths = np.searchsorted(stops[:-1], starts + phrasing.window) - np.arange(len(starts)) + 1
-                for at, (start, stop, depth) in enumerate(zip(starts.tolist(), stops.tolist(), depths.tolist())):
-                    rows.append((string_id, at, depth, text[start:stop]))
-            yield pa.record_batch(list(map(pa.array, zip(*rows))), names=["string_id", "at", "depth", "phrase"])
+                depth = int((np.searchsorted(stops[:-1], starts + phrasing.window) - np.arange(len(starts))).max()) + 1
+                places = defaultdict(list)
+                for at, (start, stop) in enumerate(zip(starts.tolist(), stops.tolist())):
+                    places[text[start:stop]].append(at)
+                rows += [(string_id, depth, phrase, of_phrase) for phrase, of_phrase in places.items()]
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=_PHRASES)
 
     def describe_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in bounded_slices(batch, 2**20, "stretch")):
@@ -194,8 +198,8 @@ def _sorted_suffixes(strings: DataFrame, phrasing: Phrasing, scratch: Scratch) -
             yield pa.record_batch(list(map(list, zip(*rows))), schema=_SUFFIXES)
 
     with Scratch(strings.sparkSession) as naming:
-        phrases = strings.mapInArrow(cut_phrases, "string_id long, at long, depth long, phrase binary")
-        named = with_names(phrases, ["phrase"], ["string_id", "at"], naming).groupBy("string_id")
+        phrases = strings.mapInArrow(cut_phrases, from_arrow_schema(_PHRASES))
+        named = with_names(phrases, ["phrase"], naming).withColumn("at", F.explode("at")).groupBy("string_id")
         parsed = scratch.table(named.agg(in_order("name", "at").alias("symbols"), F.max("depth").alias("depth")), "parse")
     ranks = rank_suffixes(parsed.drop("depth"), parsed.agg(F.max("depth")).first()[0] or 1, scratch)
     return (
@@ -215,7 +219,8 @@ def _repeated_windows(suffixes: DataFrame, window: int, suffixes_per_block: int,
     def compare_block(block: pa.Table) -> pa.Table:
         return _compare_adjacent(block.sort_by("rank").combine_chunks().to_batches()[0], window)
 
-    blocks = suffixes.withColumn("block", F.floor(F.col("rank") / suffixes_per_block)).groupBy("block")
+    numbered = suffixes.withColumn("block", F.floor(F.col("rank") / suffixes_per_block).cast("int"))
+    blocks = numbered.repartitionById(shuffle_partitions(suffixes.sparkSession), "block").groupBy("block")
     found = blocks.applyInArrow(compare_block, "string_id long, start int, stop int, open_window binary")
     found = scratch.table(found, "windows")
     span = F.struct("string_id", "start", "stop")

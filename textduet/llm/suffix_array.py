@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from textduet.cluster import Scratch
 from textduet.llm.ranking import in_order, with_names, with_places, with_running_count
 
-DIRECT_DEPTH = 18
+DIRECT_DEPTH = 30
 
 _TRIPLE = ["first", "second", "third"]
 
@@ -53,7 +53,7 @@ def _rank_sample(strings: DataFrame, depth: int, scratch: Scratch, direct_depth:
         .where(remainder > 0)
         .select("string_id", "at", *[_read("symbols", name).alias(name) for name in _TRIPLE])
     )
-    named = with_names(triples, _TRIPLE, ["string_id", "at"], scratch)
+    named = with_names(triples, _TRIPLE, scratch)
     halves = named.groupBy((2 * F.col("string_id") + remainder - 1).alias("string_id"))
     shorter = halves.agg(in_order("name", "at").alias("symbols"))
     if depth <= direct_depth:
@@ -68,7 +68,8 @@ def _rank_sample(strings: DataFrame, depth: int, scratch: Scratch, direct_depth:
 def _rank_directly(strings: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
     prefixes = F.transform("symbols", lambda _, at: F.slice("symbols", at + 1, depth))
     suffixes = strings.select("string_id", F.posexplode(prefixes).alias("at", "prefix"))
-    ranks = with_places(suffixes, ["prefix", "string_id", "at"], scratch).withColumn("rank", F.col("place") + 1)
+    placed = with_places(suffixes, ["prefix", "string_id", "at"], ["string_id", "at"], scratch)
+    ranks = placed.withColumn("rank", F.col("place") + 1)
     return ranks.groupBy("string_id").agg(in_order("rank", "at").alias("ranks"))
 
 
@@ -92,7 +93,8 @@ def _merge(strings: DataFrame, sample: DataFrame, scratch: Scratch) -> DataFrame
         .withColumn("side", F.explode(F.when(remainder == 0, F.lit([1, 2])).otherwise(F.array(remainder))))
         .select(
             side,
-            _read("symbols", "first").alias("first"),
+            # Spark sorts fastest when the leading column decides, so that holds both side and symbol.
+            (F.when(side == 1, -(2**63)).otherwise(0) + _read("symbols", "first")).alias("first"),
             F.when(side == 1, _read("ranks", "second")).otherwise(_read("symbols", "second")).alias("second"),
             F.when(side == 1, 0).otherwise(_read("ranks", "third")).alias("third"),
             "string_id",
@@ -101,7 +103,8 @@ def _merge(strings: DataFrame, sample: DataFrame, scratch: Scratch) -> DataFrame
             (remainder == 0).alias("is_rest"),
         )
     )
-    counted = with_running_count(sides, ["side", *_TRIPLE, "string_id", "at"], "is_rest", scratch)
+    kept = ["side", "string_id", "at", "sample_rank"]
+    counted = with_running_count(sides, [*_TRIPLE, "string_id", "at"], "is_rest", kept, scratch)
     n_rest, n_first_side = counted.where(side == 1).agg(F.count_if("is_rest"), F.count("*")).first()
     rest_so_far = F.col("running") - F.when(side == 1, 0).otherwise(n_rest)
     sample_so_far = F.col("place") + 1 - F.when(side == 1, 0).otherwise(n_first_side) - rest_so_far
