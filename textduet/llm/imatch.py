@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from textduet.cluster import Scratch, shuffle_partitions, staged_table
 from textduet.functions.numeric import SEED
 from textduet.llm.documents import runs, text_bytes, words_of
-from textduet.llm.ngrams import add_up, scatter
+from textduet.llm.ngrams import add_up, hash_words, scatter
 from textduet.llm.parcels import Parcel, deliver, map_rows
 from textduet.operators.joins import join_lookup
 
@@ -133,8 +133,7 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def _sorted_terms(text: bytes) -> np.ndarray:
-    digests = b"".join(map(xxhash.xxh3_64_digest, set(words_of(text))))
-    return np.sort(np.frombuffer(digests, "<i8") & (2**63 - 1))
+    return np.sort(hash_words(set(words_of(text))))
 
 
 def _fingerprint_by_join(

@@ -47,7 +47,7 @@ from textduet.llm.ngrams import (
     word_blocks,
     word_counts,
 )
-from textduet.llm.parcels import PARCEL_SCHEMA, Parcel, deliver, flat_map, pack, unpack, unpack_all
+from textduet.llm.parcels import PARCEL_SCHEMA, Parcel, addressed, deliver, flat_map, pack, unpack, unpack_all
 from textduet.sources import filesystem
 
 ORDER = 3
@@ -55,12 +55,13 @@ MAX_DISCOUNTED = 5
 FALLBACK_DISCOUNT = 0.5
 LEAST_DISCOUNT = 0.01
 TOKENS_PER_SHARD = 1_500_000
-SCORING_PASSES = 2
+SCORING_PASSES = 3
 
 # The kind of a stored parcel or a reply is its number of words. A block sorts before those, a request after.
 _BLOCK, _REQUEST = 0, 1000
 # The stored rows are megabytes each, far more than Parquet readers expect.
 _READ_FEW_ROWS = "spark.sql.parquet.columnarReaderBatchSize", "8"
+_BYTES_PER_WORD = 6
 _SCORES = "n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>"
 
 
@@ -89,7 +90,7 @@ class KatzModel:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         settings = json.loads(filesystem.read_text(spark, f"{folder}/model.json"))
-        self._vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+        self._vocabulary, self._n_word_shards = spark.read.parquet(f"{folder}/vocabulary"), settings["n_word_shards"]
         self._shards = spark.read.schema(PARCEL_SCHEMA).parquet(f"{folder}/counts", f"{folder}/contexts")
         discounts = {size: np.array(factors) for size, factors in enumerate(settings["discounts"], start=1)}
         words = word_counts(self._vocabulary, settings["n_texts"])
@@ -104,7 +105,7 @@ class KatzModel:
         """
         with session_setting(docs.sparkSession, *_READ_FEW_ROWS), Scratch(docs.sparkSession) as scratch:
             blocks = scratch.table(word_blocks(docs, F.lit(False), block_bytes), "words")
-            encoded = scratch.table(encode_blocks(blocks, self._vocabulary), "word-ids")
+            encoded = scratch.table(encode_blocks(blocks, self._vocabulary, self._n_word_shards), "word-ids")
             scratch.release(blocks)
             return self._score_blocks(encoded, n_passes)
 
@@ -114,7 +115,7 @@ class KatzModel:
             blocks = encoded.where(F.pmod(F.xxhash64("block"), F.lit(n_passes)) == number)
             requests = flat_map(blocks.select("block", "payload"), lambda block, payload: _ask(model, block, payload))
             replies = deliver(self._shards.unionByName(requests), lambda shard, parcels: _answer(model, shard, parcels))
-            own = blocks.select(F.col("block").alias("recipient"), F.lit(_BLOCK).alias("kind"), F.lit(0).alias("sender"), "payload")
+            own = addressed(blocks, "block", _BLOCK, F.col("payload"))
             scores = deliver(own.unionByName(replies), lambda block, parcels: _evaluate(model, block, parcels), f"block long, {_SCORES}")
             columns = F.arrays_zip(F.col("doc_ids").alias("doc_id"), *scores.columns[1:])
             passes.append(staged_table(scores.join(blocks.select("block", "doc_ids"), "block").select(F.inline(columns)), "scores"))
@@ -169,9 +170,10 @@ def _fit(
 
     with Scratch(spark) as splitting:
         blocks = splitting.table(word_blocks(docs, is_training, block_bytes), "words")
-        n_texts = blocks.agg(F.sum("n_training")).first()[0] or 0
-        vocabulary = store(learn_words(blocks, splitting), "vocabulary")
-        encoded = scratch.table(encode_blocks(blocks, vocabulary), "word-ids")
+        n_texts, n_bytes = (total or 0 for total in blocks.agg(F.sum("n_training"), F.sum(F.length("words"))).first())
+        n_word_shards = 1 + n_bytes // (_BYTES_PER_WORD * tokens_per_shard)
+        vocabulary = store(learn_words(blocks, n_word_shards, splitting), "vocabulary")
+        encoded = scratch.table(encode_blocks(blocks, vocabulary, n_word_shards), "word-ids")
     words = word_counts(vocabulary, n_texts)
     n_shards = max(1, math.ceil(words.n_tokens / tokens_per_shard))
 
@@ -196,7 +198,8 @@ def _fit(
     model = _Statistics(order, n_shards, words, discounts)
     partial_sums = flat_map(counts.select("sender", "payload"), lambda shard, payload: _sum_contexts(model, shard, payload))
     store(deliver(partial_sums, lambda shard, parcels: _weigh_contexts(model, shard, parcels)), "contexts")
-    settings = {"n_texts": n_texts, "n_shards": n_shards, "discounts": [factors.tolist() for factors in discounts.values()]}
+    settings = {"n_texts": n_texts, "n_word_shards": n_word_shards, "n_shards": n_shards}
+    settings["discounts"] = [of_size.tolist() for of_size in discounts.values()]
     filesystem.create_text(spark, f"{folder}/model.json", json.dumps(settings))
     return encoded
 
@@ -234,19 +237,23 @@ def _weigh_contexts(model: _Statistics, shard: int, parcels: Iterator[Parcel]) -
         yield Parcel(shard, size, shard, pack_sorted([*contexts, weights]))
 
 
-def _block_grams(model: _Statistics, payload: bytes) -> tuple[np.ndarray, Grams, np.ndarray]:
-    """Give a block's text lengths, its distinct n-grams, and each token's place among them.
+def _block_grams(model: _Statistics, payload: bytes) -> tuple[np.ndarray, np.ndarray, Grams, np.ndarray]:
+    """Give a block's training flags, its text lengths, its distinct n-grams, and each token's place among them.
 
     An extra empty text comes first. Its one n-gram is all boundaries: the context of every first word.
     """
-    _, lengths, ids = unpack(payload)
-    return lengths, *distinct_grams(token_grams(np.append(0, lengths), ids, model.order))
+    trains, lengths, ids = unpack(payload)
+    return trains, lengths, *distinct_grams(token_grams(np.append(0, lengths), ids, model.order))
 
 
 def _ask(model: _Statistics, block: int, payload: bytes) -> Iterator[Parcel]:
-    _, grams, _ = _block_grams(model, payload)
-    for asked in (suffixes_of(grams, 1)[0], grams):
-        yield from scatter(asked, [], model.n_shards, _REQUEST + len(asked), block)
+    """Ask about a block's words and n-grams. Training texts never back off, so they want no weights."""
+    trains, lengths, grams, places = _block_grams(model, payload)
+    wants_weight = np.zeros(len(grams[0]), bool)
+    wants_weight[places[np.append(True, np.repeat(trains == 0, lengths + 1))]] = True
+    words, word_of = suffixes_of(grams, 1)
+    yield from scatter(words, [sum_by(word_of, wants_weight)], model.n_shards, _REQUEST + 1, block)
+    yield from scatter(grams, [wants_weight], model.n_shards, _REQUEST + model.order, block)
 
 
 def _answer(model: _Statistics, shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
@@ -267,19 +274,21 @@ def _answer(model: _Statistics, shard: int, parcels: Iterator[Parcel]) -> Iterat
             else:
                 counts = {k: np.append(sum_by(suffixes_of(grams, k)[1], values), 0) for k in range(2, size + 1)}
 
-        asked, reply = unpack_sorted(parcel.payload), []
+        (*asked, wants_weight), reply = unpack_sorted(parcel.payload), []
         for size in range(min(2, len(asked)), len(asked) + 1):
-            suffixes = suffixes_of(asked, size)[0] if size < len(asked) else asked
+            suffixes, suffix_of = suffixes_of(asked, size)
             if size > 1:
                 reply.append(counts[size][indexes[model.order].find(suffixes)])
             if size < model.order:
-                reply.append(weights[size][indexes[size].find(suffixes)])
+                wanted = suffix_of[wants_weight > 0]
+                reply.append(np.ones(len(suffixes[0])))
+                reply[-1][wanted] = weights[size][indexes[size].find([column[wanted] for column in suffixes])]
         yield Parcel(parcel.sender, len(asked), shard, pack(reply))
 
 
 def _evaluate(model: _Statistics, block: int, parcels: Iterator[Parcel]) -> Iterator[tuple]:
     """Run the backoff recursion for all tokens of a block at once, from the unigram upwards."""
-    lengths, grams, places = _block_grams(model, next(parcels).payload)
+    _, lengths, grams, places = _block_grams(model, next(parcels).payload)
     replies = [column for _, of_size in groupby(parcels, attrgetter("kind")) for column in unpack_all(of_size)]
     starts = np.cumsum(lengths + 1) - lengths
 

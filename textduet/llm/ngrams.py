@@ -1,30 +1,32 @@
 """Corpora as blocks of word ids, and n-grams as sorted columns of those ids.
 
-A block is a few megabytes of whole texts in one row. Only its distinct words are joined with the
-vocabulary, so a frequent word costs one row per block. Ids are ranks by frequency: they are small
-where it matters, and a word's count follows from its id.
+A block is a few megabytes of whole texts in one row. Only its distinct words are looked up in the
+vocabulary, by their 63-bit hashes, so a frequent word costs one entry per block. Ids are ranks by
+frequency: they are small where it matters, and a word's count follows from its id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textduet.cluster import Scratch
 from textduet.llm.documents import bounded_slices, runs, whole_text
-from textduet.llm.parcels import Parcel, flat_map, pack, unpack
+from textduet.llm.parcels import PARCEL_SCHEMA, Parcel, addressed, deliver, flat_map, pack, unpack
 from textduet.llm.ranking import with_places
 
 # The boundary ends every text, and stands in for the context before its first word.
 BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
 BLOCK_BYTES = 6 * 2**20
 
+_STORED, _SENT = 0, 1
 # The golden ratio in 64 bits, as in Fibonacci hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -60,8 +62,13 @@ class WordCounts:
         return int(self.n_ids.sum()).bit_length()
 
 
+def hash_words(words: Iterable[bytes | str]) -> np.ndarray:
+    """Give words their non-negative 63-bit hashes."""
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), "<i8") & (2**63 - 1)
+
+
 def word_blocks(docs: DataFrame, is_training: Column, block_bytes: int) -> DataFrame:
-    """Split texts into blocks, each with its distinct ``words`` and their training ``counts``."""
+    """Split texts into blocks. Each has its distinct ``words`` with their training counts, and refers to them by place."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in bounded_slices(batch, block_bytes)):
@@ -69,22 +76,39 @@ def word_blocks(docs: DataFrame, is_training: Column, block_bytes: int) -> DataF
             is_word = pc.not_equal(pieces.values, "")
             coded = pieces.values.filter(is_word).dictionary_encode()
             lengths = np.bincount(pc.list_parent_indices(pieces).filter(is_word).to_numpy(), minlength=len(part))
-            trains, tokens = part["trains"].to_numpy(zero_copy_only=False), coded.indices.to_numpy()
-            counts = np.bincount(tokens[np.repeat(trains, lengths)], minlength=len(coded.dictionary))
-            lists = {"words": coded.dictionary, "counts": pa.array(counts), "doc_ids": part["doc_id"]}
-            columns = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-            yield pa.record_batch({**columns, "n_training": [int(trains.sum())], "payload": [pack([trains, lengths, tokens])]})
+            (words,), places = distinct_grams([hash_words(coded.dictionary.to_numpy(zero_copy_only=False))])
+            trains, tokens = part["trains"].to_numpy(zero_copy_only=False), places[coded.indices.to_numpy()]
+            counts = np.bincount(tokens[np.repeat(trains, lengths)], minlength=len(words))
+            yield pa.record_batch(
+                {
+                    "doc_ids": pa.ListArray.from_arrays([0, len(part)], part["doc_id"]),
+                    "n_training": [int(trains.sum())],
+                    "words": [pack_sorted([words, counts])],
+                    "payload": [pack([trains, lengths, tokens])],
+                }
+            )
+
+    trains = F.ifnull(is_training, F.lit(False)).alias("trains")
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), trains)
+    blocks = texts.mapInArrow(split, "doc_ids array<long>, n_training long, words binary, payload binary")
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), F.ifnull(is_training, F.lit(False)).alias("trains"))
-    schema = "words array<string>, counts array<long>, doc_ids array<long>, n_training long, payload binary"
-    return texts.mapInArrow(split, schema).withColumn("block", F.monotonically_increasing_id())
 
+def learn_words(blocks: DataFrame, n_shards: int, scratch: Scratch) -> DataFrame:
+    """Give every training ``word`` its ``count``, its ``shard`` and its ``word_id``."""
 
-def learn_words(blocks: DataFrame, scratch: Scratch) -> DataFrame:
-    """Give every training ``word`` its ``count`` and ``word_id``."""
-    words = blocks.select(F.inline(F.arrays_zip("words", "counts")).alias("word", "count")).where("count > 0")
-    ranked = with_places(words.groupBy("word").agg(F.sum("count").alias("count")), [F.desc("count"), "word"], ["word", "count"], scratch)
-    return ranked.select("word", "count", (F.col("place") + FIRST_WORD).alias("word_id"))
+    def send(block: int, packed: bytes) -> Iterator[Parcel]:
+        words, counts = unpack_sorted(packed)
+        return scatter([words[counts > 0]], [counts[counts > 0]], n_shards, _SENT, block)
+
+    def count(shard: int, parcels: Iterator[Parcel]) -> Iterator[tuple]:
+        (words,), (counts,) = add_up(parcels, 1)
+        yield shard, words, counts
+
+    lists = deliver(flat_map(blocks.select("block", "words"), send), count, "shard long, word array<long>, count array<long>")
+    counted = scratch.table(lists.select("shard", F.inline(F.arrays_zip("word", "count"))), "word-counts")
+    ranked = with_places(counted, [F.desc("count"), "word"], counted.columns, scratch)
+    return ranked.select(*counted.columns, (F.col("place") + FIRST_WORD).alias("word_id"))
 
 
 def word_counts(vocabulary: DataFrame, n_texts: int) -> WordCounts:
@@ -94,24 +118,41 @@ def word_counts(vocabulary: DataFrame, n_texts: int) -> WordCounts:
     return WordCounts(*np.array(rows, np.int64).T.copy())
 
 
-def encode_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def encode_blocks(blocks: DataFrame, vocabulary: DataFrame, n_shards: int) -> DataFrame:
     """Turn blocks into rows of ``block``, ``doc_ids`` and a ``payload`` of vocabulary ids."""
 
-    def renumber(block: int, doc_ids: list[int], payload: bytes, known: bytes | None) -> Iterator[tuple]:
-        trains, lengths, tokens = unpack(payload)
-        word_ids = np.full(tokens.max(initial=0) + 1, UNKNOWN)
-        if known:
-            word_ids.put(*unpack(known))
-        yield block, doc_ids, pack([trains, lengths, word_ids[tokens]])
-
-    def gather(found: pa.Table) -> pa.Table:
-        return pa.table({"block": found["block"][:1], "known": [pack(found[name].to_numpy() for name in ("at", "word_id"))]})
-
-    words = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    found = words.join(vocabulary, "word").select("block", "at", "word_id")
-    known = found.groupBy("block").applyInArrow(gather, "block long, known binary")
-    joined = blocks.select("block", "doc_ids", "payload").join(known.hint("merge"), "block", "left")
-    return flat_map(joined, renumber, "block long, doc_ids array<long>, payload binary")
+    def pack_shard(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("word")
+        payload = pack_sorted([rows["word"].to_numpy(), rows["word_id"].to_numpy()])
+        return pa.table([rows["shard"][:1], pa.array([_STORED], pa.int32()), [0], [payload]], Parcel._fields)
+
+    def ask(block: int, packed: bytes) -> Iterator[Parcel]:
+        return scatter(unpack_sorted(packed)[:1], [], n_shards, _SENT, block)
+
+    def answer(shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+        known = word_ids = np.zeros(0, np.int64)
+        for parcel in parcels:
+            if parcel.kind == _STORED:
+                known, word_ids = unpack_sorted(parcel.payload)
+                continue
+            (asked,) = unpack_sorted(parcel.payload)
+            reply, places = np.full(len(asked), UNKNOWN), known.searchsorted(asked)
+            found = np.flatnonzero(known.searchsorted(asked, "right") > places)
+            reply[found] = word_ids[places[found]]
+            yield Parcel(parcel.sender, _SENT, shard, pack([reply]))
+
+    def renumber(block: int, parcels: Iterator[Parcel]) -> Iterator[tuple]:
+        steps, _, trains, lengths, tokens = unpack(next(parcels).payload)
+        word_ids = np.empty_like(steps)
+        for (_, rows), reply in zip(by_shard([np.cumsum(steps)], n_shards), parcels, strict=True):
+            (word_ids[rows],) = unpack(reply.payload)
+        yield block, pack([trains, lengths, word_ids[tokens]])
+
+    shards = vocabulary.select("shard", "word", "word_id").groupBy("shard").applyInArrow(pack_shard, PARCEL_SCHEMA)
+    replies = deliver(shards.unionByName(flat_map(blocks.select("block", "words"), ask)), answer)
+    own = addressed(blocks, "block", _STORED, F.concat("words", "payload"))
+    encoded = deliver(own.unionByName(replies), renumber, "block long, payload binary")
+    return encoded.join(blocks.select("block", "doc_ids"), "block")
 
 
 def token_grams(lengths: np.ndarray, words: np.ndarray, order: int) -> Grams:
@@ -127,14 +168,11 @@ def token_grams(lengths: np.ndarray, words: np.ndarray, order: int) -> Grams:
 
 def distinct_grams(grams: Grams) -> tuple[Grams, np.ndarray]:
     """Give the distinct rows in ascending order, and each input row's place among them."""
-    key, key_bits = np.zeros(len(grams[0]), np.int64), 0
-    for column in grams:
-        bits = int(column.max(initial=0)).bit_length()
-        if key_bits + bits > 63:
-            key, key_bits = _dense_ranks(key)[1], len(key).bit_length()
-        key, key_bits = key << bits | column, key_bits + bits
-    firsts, places = _dense_ranks(key)
-    return [column[firsts] for column in grams], places
+    order = _sort_order(grams)
+    distinct, sorted_places = suffixes_of([column.take(order) for column in grams], len(grams))
+    places = np.empty_like(order)
+    places[order] = sorted_places
+    return distinct, places
 
 
 def suffixes_of(grams: Grams, size: int) -> tuple[Grams, np.ndarray]:
@@ -143,7 +181,9 @@ def suffixes_of(grams: Grams, size: int) -> tuple[Grams, np.ndarray]:
     is_new[:1] = True
     for column in grams[:size]:
         is_new[1:] |= column[1:] != column[:-1]
-    return [column[is_new] for column in grams[:size]], np.cumsum(is_new) - 1
+    firsts, steps = np.flatnonzero(is_new), is_new.astype(np.int64)
+    steps[:1] = 0
+    return [column.take(firsts) for column in grams[:size]], np.cumsum(steps, out=steps)
 
 
 class GramIndex:
@@ -206,9 +246,27 @@ def sum_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.bincount(groups, values).astype(values.dtype, copy=False)
 
 
-def _dense_ranks(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(key)
-    is_new = np.diff(key[order], prepend=-1) != 0
-    places = np.empty_like(order)
-    places[order] = np.cumsum(is_new) - 1
-    return order[is_new], places
+def _sort_order(columns: Grams) -> np.ndarray:
+    """Sort rows by radix, in digits so wide that a digit and a row number just fill 63 bits.
+
+    NumPy sorts plain numbers several times faster than it computes their order.
+    """
+    positions = np.arange(len(columns[0]))
+    position_bits = len(positions).bit_length()
+    digits, used, room = [0], 0, 63 - position_bits
+    for column in reversed(columns):
+        bits = int(column.max(initial=0)).bit_length()
+        while bits > (free := room - used):
+            digits[-1] |= (column & (1 << free) - 1) << used
+            column, bits, used = column >> free, bits - free, 0
+            digits.append(0)
+        digits[-1] |= column << used
+        used += bits
+
+    order = slice(None)
+    for digit in digits:
+        keys = digit[order] << position_bits | positions
+        keys.sort()
+        keys &= (1 << position_bits) - 1
+        order = keys if digit is digits[0] else order.take(keys)
+    return order

@@ -6,6 +6,7 @@ row per token, so a task packs everything it has for one recipient into a single
 
 from __future__ import annotations
 
+import io
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
@@ -15,7 +16,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -36,7 +38,7 @@ class Parcel(NamedTuple):
 
 def pack(columns: Iterable[np.ndarray]) -> bytes:
     """Compress columns of floats or non-negative integers. Integers go byte plane by byte plane."""
-    frames = []
+    frames, compressor = [], zstandard.ZstdCompressor(level=1)
     for column in columns:
         is_float = column.dtype.kind == "f"
         if is_float:
@@ -46,17 +48,17 @@ def pack(columns: Iterable[np.ndarray]) -> bytes:
             planes = [(column >> (8 * plane)).astype(np.uint8) for plane in range(n_planes)]
         frames.append(struct.pack(_HEADER, is_float, len(planes), len(column)))
         for plane in planes:
-            packed = zstandard.compress(plane.tobytes(), 1)
+            packed = compressor.compress(plane.tobytes())
             frames += [len(packed).to_bytes(4), packed]
     return b"".join(frames)
 
 
 def unpack(payload: bytes) -> list[np.ndarray]:
     """Restore packed columns, as 64-bit numbers."""
-    columns, stream = [], pa.BufferReader(payload)
+    columns, stream, decompressor = [], io.BytesIO(payload), zstandard.ZstdDecompressor()
     while header := stream.read(struct.calcsize(_HEADER)):
         is_float, n_planes, length = struct.unpack(_HEADER, header)
-        planes = [zstandard.decompress(stream.read(int.from_bytes(stream.read(4)))) for _ in range(n_planes)]
+        planes = [decompressor.decompress(stream.read(int.from_bytes(stream.read(4)))) for _ in range(n_planes)]
         if is_float:
             columns.append(np.frombuffer(planes[0], "<f8"))
             continue
@@ -72,6 +74,11 @@ def unpack_all(parcels: Iterable[Parcel]) -> list[np.ndarray]:
     return [np.concatenate(parts) for parts in zip(*(unpack(parcel.payload) for parcel in parcels))]
 
 
+def addressed(rows: DataFrame, recipient: str, kind: int, payload: Column) -> DataFrame:
+    """Make a parcel of each row. Payloads that are joined end to end unpack as all their columns."""
+    return rows.select(recipient, F.lit(kind), F.lit(0), payload).toDF(*Parcel._fields)
+
+
 def flat_map(rows: DataFrame, expand: Callable[..., Iterable[Sequence]], schema: str = PARCEL_SCHEMA) -> DataFrame:
     """Replace each of a few large rows by the rows that ``expand`` makes of its fields."""
     return map_rows(rows, lambda stream: (made for row in stream for made in expand(*row)), schema)
