@@ -27,6 +27,8 @@ def _pairs(count: int, n_classes: int, seed: int) -> list[tuple[int, str, str, i
         same, other = words[:4], words[5:]
         second = (other, same)[label] if n_classes == 2 else (same, ["never", *same], other)[label]
         rows.append((pair_id, f"The {' '.join(words[:5])}.", f"A {' '.join(second)}?", label))
+    # The last pairs have the texts of earlier ones. The rule gives the same class every 42 ids.
+    rows[-10:] = [(pair_id + 42, *rest) for pair_id, *rest in rows[-52:-42]]
     return rows
 
 
