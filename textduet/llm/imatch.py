@@ -100,7 +100,9 @@ def fingerprint_documents(
     signed by all its terms instead, so that it matches only texts of the same words. A lexicon of over
     ``max_broadcast_terms`` is joined instead of broadcast, with the same result.
     """
-    multipliers = np.random.default_rng(seed).integers(0, 2**63, (n_subsets, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+    multipliers = np.random.default_rng(seed).integers(
+        0, 2**63, (n_subsets, 1), np.uint64
+    ) * np.uint64(2) + np.uint64(1)
     limits = np.array([[int(2**64 * shrink**subset) - 1] for subset in range(n_subsets)], np.uint64)
 
     def sign(terms: np.ndarray, in_lexicon: np.ndarray) -> str:
@@ -121,14 +123,18 @@ def fingerprint_documents(
     def fingerprint(texts: pa.Array) -> pa.Array:
         padded = np.append(known.value, -1)
         of_texts = (_sorted_terms(text.as_py()) for text in texts)
-        return pa.array([sign(terms, padded[known.value.searchsorted(terms)] == terms) for terms in of_texts], pa.string())
+        return pa.array(
+            [sign(terms, padded[known.value.searchsorted(terms)] == terms) for terms in of_texts], pa.string()
+        )
 
     return docs.withColumn(output, fingerprint(text_bytes(text_column)))
 
 
 def likeness(left: Column, right: Column) -> Column:
     """Give the share of agreeing signatures among those that are not blank in both fingerprints."""
-    agree = F.zip_with(F.split(left, "-"), F.split(right, "-"), lambda a, b: F.when((a != _BLANK) | (b != _BLANK), a == b))
+    agree = F.zip_with(
+        F.split(left, "-"), F.split(right, "-"), lambda a, b: F.when((a != _BLANK) | (b != _BLANK), a == b)
+    )
     return F.size(F.filter(agree, lambda same: same)) / F.size(F.array_compact(agree))
 
 

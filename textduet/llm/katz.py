@@ -116,11 +116,21 @@ class KatzModel:
             requests = flat_map(blocks.select("block", "payload"), lambda block, payload: _ask(model, block, payload))
             replies = deliver(self._shards.unionByName(requests), lambda shard, parcels: _answer(model, shard, parcels))
             own = addressed(blocks, "block", _BLOCK, F.col("payload"))
-            scores = deliver(own.unionByName(replies), lambda block, parcels: _evaluate(model, block, parcels), f"block long, {_SCORES}")
+            scores = deliver(
+                own.unionByName(replies),
+                lambda block, parcels: _evaluate(model, block, parcels),
+                f"block long, {_SCORES}",
+            )
             columns = F.arrays_zip(F.col("doc_ids").alias("doc_id"), *scores.columns[1:])
-            passes.append(staged_table(scores.join(blocks.select("block", "doc_ids"), "block").select(F.inline(columns)), "scores"))
+            passes.append(
+                staged_table(
+                    scores.join(blocks.select("block", "doc_ids"), "block").select(F.inline(columns)), "scores"
+                )
+            )
         train_tokens = F.lit(model.words.n_tokens).cast("long").alias("train_tokens")
-        return reduce(DataFrame.unionByName, passes).select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
+        return reduce(DataFrame.unionByName, passes).select(
+            "doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score"
+        )
 
 
 def fit_katz(
@@ -196,7 +206,9 @@ def _fit(
     discounts = {size: good_turing(row) for size, row in enumerate(n_seen, start=1)}
 
     model = _Statistics(order, n_shards, words, discounts)
-    partial_sums = flat_map(counts.select("sender", "payload"), lambda shard, payload: _sum_contexts(model, shard, payload))
+    partial_sums = flat_map(
+        counts.select("sender", "payload"), lambda shard, payload: _sum_contexts(model, shard, payload)
+    )
     store(deliver(partial_sums, lambda shard, parcels: _weigh_contexts(model, shard, parcels)), "contexts")
     settings = {"n_texts": n_texts, "n_word_shards": n_word_shards, "n_shards": n_shards}
     settings["discounts"] = [of_size.tolist() for of_size in discounts.values()]

@@ -97,7 +97,9 @@ def fit_domain_classifier(labelled: DataFrame, n_slots: int = N_SLOTS) -> Domain
         F.log((F.col("counts")[at] + strength * pooled) / (total + strength)).alias(f"weight{at}")
         for at, total in enumerate(totals)
     ]
-    return DomainClassifier(domains, [math.log(n_docs[domain]) for domain in domains], counts.select("slot", *weights), n_slots)
+    return DomainClassifier(
+        domains, [math.log(n_docs[domain]) for domain in domains], counts.select("slot", *weights), n_slots
+    )
 
 
 def predict_memberships(docs: DataFrame, classifier: DomainClassifier) -> Memberships:
@@ -107,7 +109,9 @@ def predict_memberships(docs: DataFrame, classifier: DomainClassifier) -> Member
     rows without an id are left out. A null source is 'unknown'.
     """
     n_domains = len(classifier.domains)
-    sourced = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", F.ifnull("source", F.lit(UNKNOWN)).alias("source"))
+    sourced = docs.where(F.col("doc_id").isNotNull()).select(
+        "doc_id", "text", F.ifnull("source", F.lit(UNKNOWN)).alias("source")
+    )
     # The weights have at most n_slots rows of MAX_DOMAINS numbers.
     evidence = (
         _tokens(sourced, ["doc_id", "source"], classifier.n_slots)
@@ -122,11 +126,15 @@ def predict_memberships(docs: DataFrame, classifier: DomainClassifier) -> Member
         )
     )
     # Words are not independent. Letting evidence grow with the root of the length keeps posteriors soft.
-    logits = F.zip_with("evidence", F.lit(classifier.log_priors), lambda seen, prior: prior + seen / F.sqrt(F.col("n_tokens") + 1))
+    logits = F.zip_with(
+        "evidence", F.lit(classifier.log_priors), lambda seen, prior: prior + seen / F.sqrt(F.col("n_tokens") + 1)
+    )
     rows = (
         evidence.withColumn("logits", logits)
         .withColumn("odds", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits"))))
-        .withColumn("posterior", F.transform("odds", lambda odds: odds / sum(F.col("odds")[at] for at in range(n_domains))))
+        .withColumn(
+            "posterior", F.transform("odds", lambda odds: odds / sum(F.col("odds")[at] for at in range(n_domains)))
+        )
     )
     return Memberships(checkpoint(rows.select("doc_id", "source", "n_tokens", "posterior")), classifier.domains)
 
@@ -190,7 +198,9 @@ def _tokens(docs: DataFrame, keep: Sequence[str], n_slots: int) -> DataFrame:
     return pieces.select(*keep, F.when(F.col("token") != "", F.pmod(F.hash("token"), F.lit(n_slots))).alias("slot"))
 
 
-def _excess(expected: Mapping[str, float], target: Mapping[str, float], available: Mapping[str, float]) -> dict[str, float]:
+def _excess(
+    expected: Mapping[str, float], target: Mapping[str, float], available: Mapping[str, float]
+) -> dict[str, float]:
     return {name: (expected[name] - wanted) / available[name] for name, wanted in target.items() if available.get(name)}
 
 

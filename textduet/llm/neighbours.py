@@ -63,7 +63,9 @@ class _Curves:
     def keys(self, vectors: np.ndarray, is_query: np.ndarray) -> np.ndarray:
         points = _on_sphere(vectors, np.where(is_query, np.linalg.norm(vectors, axis=1), self.radius)) - self.centre
         cells = (np.floor((points @ axes + shift) * 2**_BITS) for axes, shift in zip(self.projections, self.shifts))
-        return np.column_stack([hilbert_index(np.clip(np.nan_to_num(of_curve), 0, 2**_BITS - 1), _BITS) for of_curve in cells])
+        return np.column_stack(
+            [hilbert_index(np.clip(np.nan_to_num(of_curve), 0, 2**_BITS - 1), _BITS) for of_curve in cells]
+        )
 
 
 def nearest_neighbours(
@@ -106,7 +108,9 @@ def nearest_neighbours(
         reach = int(np.quantile(distances, target_recall, method="higher"))
         neighbours = staged_table(_best(_search_windows(placed, reach, n_blocks, k), k), "neighbours")
     search = Search(neighbours, float(np.mean(distances <= reach)), min(1.0, (2 * reach + 1) / n_blocks))
-    logging.getLogger(__name__).info("Recall %.3f with windows of %.3f of the index.", search.recall, search.window_share)
+    logging.getLogger(__name__).info(
+        "Recall %.3f with windows of %.3f of the index.", search.recall, search.window_share
+    )
     return search
 
 
@@ -138,7 +142,12 @@ def _fit_curves(sample: np.ndarray, radius: float, n_curves: int) -> _Curves:
     mixtures = random.normal(size=(n_curves, len(points), min(_AXES, points.shape[1])))
     projections = np.linalg.qr(centred.T @ mixtures).Q
     extent = np.quantile(np.abs(centred @ projections), 0.99) or 1.0
-    return _Curves(radius, points.mean(axis=0), projections / (4 * extent), random.uniform(0.45, 0.55, (n_curves, mixtures.shape[2])))
+    return _Curves(
+        radius,
+        points.mean(axis=0),
+        projections / (4 * extent),
+        random.uniform(0.45, 0.55, (n_curves, mixtures.shape[2])),
+    )
 
 
 def _blocks(rows: DataFrame, curves: _Curves, n_rows: int, block_size: int, scratch: Scratch) -> DataFrame:
@@ -150,7 +159,9 @@ def _blocks(rows: DataFrame, curves: _Curves, n_rows: int, block_size: int, scra
 
     on_curves = F.posexplode_outer(keys("embedding", "is_query")).alias("curve", "key")
     keyed = rows.select("row", "vec_id", (~F.col("is_query")).alias("is_indexed"), on_curves)
-    counted = with_running_count(keyed, ["curve", "key", "vec_id", "is_indexed"], "is_indexed", ["row", "curve"], scratch)
+    counted = with_running_count(
+        keyed, ["curve", "key", "vec_id", "is_indexed"], "is_indexed", ["row", "curve"], scratch
+    )
     place = F.col("running") - F.col("is_indexed").cast("long") - F.col("curve").cast("long") * n_rows
     block = F.least(F.floor(place / block_size), F.lit(max(0, n_rows // block_size - 1)))
     return counted.withColumn("block", block).groupBy("row").agg(in_order("block", "curve").alias("blocks"))
@@ -197,7 +208,9 @@ def _search_windows(placed: DataFrame, reach: int, n_blocks: int, k: int) -> Dat
     return (
         placed.select("is_query", "vec_id", "embedding", F.posexplode("blocks").alias("curve", "home"))
         .withColumn("block", F.explode(window))
-        .select((F.col("curve").cast("long") * n_blocks + F.col("block")).alias("cell"), "is_query", "vec_id", "embedding")
+        .select(
+            (F.col("curve").cast("long") * n_blocks + F.col("block")).alias("cell"), "is_query", "vec_id", "embedding"
+        )
         .repartition("cell")
         .sortWithinPartitions("cell", "is_query")
         .mapInArrow(search, _CANDIDATES)

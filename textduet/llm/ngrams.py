@@ -105,7 +105,9 @@ def learn_words(blocks: DataFrame, n_shards: int, scratch: Scratch) -> DataFrame
         (words,), (counts,) = add_up(parcels, 1)
         yield shard, words, counts
 
-    lists = deliver(flat_map(blocks.select("block", "words"), send), count, "shard long, word array<long>, count array<long>")
+    lists = deliver(
+        flat_map(blocks.select("block", "words"), send), count, "shard long, word array<long>, count array<long>"
+    )
     counted = scratch.table(lists.select("shard", F.inline(F.arrays_zip("word", "count"))), "word-counts")
     ranked = with_places(counted, [F.desc("count"), "word"], counted.columns, scratch)
     return ranked.select(*counted.columns, (F.col("place") + FIRST_WORD).alias("word_id"))

@@ -63,7 +63,9 @@ class Packing:
             self.placed_pieces()
             .groupBy("sequence_id")
             .agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
-            .select("sequence_id", F.col("parts.doc_id").alias("doc_ids"), n_tokens, F.concat(joined, padding).alias("ids"))
+            .select(
+                "sequence_id", F.col("parts.doc_id").alias("doc_ids"), n_tokens, F.concat(joined, padding).alias("ids")
+            )
         )
 
 
@@ -95,7 +97,13 @@ def pack_documents(
             start = edges[:-1] - (np.cumsum(doc_tokens) - doc_tokens)[row]
             buffers = [None, pa.py_buffer((4 * edges).astype(np.int32)), pa.py_buffer(ids)]
             yield pa.record_batch(
-                [part["doc_id"].take(row), start, length, doc_tokens[row], pa.Array.from_buffers(pa.binary(), len(row), buffers)],
+                [
+                    part["doc_id"].take(row),
+                    start,
+                    length,
+                    doc_tokens[row],
+                    pa.Array.from_buffers(pa.binary(), len(row), buffers),
+                ],
                 names=["doc_id", "start", "length", "doc_tokens", "ids"],
             )
 

@@ -53,7 +53,9 @@ def with_names(rows: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFr
     return stored.select(*others, (F.col("name") + _offset(offsets)).alias("name"))
 
 
-def with_running_count(rows: DataFrame, order: Sequence[str], flag: str, keep: Sequence[str], scratch: Scratch) -> DataFrame:
+def with_running_count(
+    rows: DataFrame, order: Sequence[str], flag: str, keep: Sequence[str], scratch: Scratch
+) -> DataFrame:
     """Give ``keep``, ``flag``, ``place`` and ``running``: how many rows up to and including this one are flagged."""
 
     def count_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

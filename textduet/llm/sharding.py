@@ -44,7 +44,9 @@ class SlotMapStore:
             return None
         return SlotMap(**json.loads(filesystem.read_text(self._folder.spark, f"{self._folder.current()}/map.json")))
 
-    def rebalance(self, docs: DataFrame, n_shards: int, n_slots: int = N_SLOTS, tolerance: float = TOLERANCE) -> SlotMap:
+    def rebalance(
+        self, docs: DataFrame, n_shards: int, n_slots: int = N_SLOTS, tolerance: float = TOLERANCE
+    ) -> SlotMap:
         """Publish a version under which ``docs`` fill ``n_shards`` shards with nearly equal bytes.
 
         ``n_slots`` counts only for the first version. Slots move until the fullest and the emptiest

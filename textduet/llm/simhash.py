@@ -138,7 +138,9 @@ def _links(prints: DataFrame, max_distance: int, n_segments: int, crowded: int,
         .groupBy("key")
         .agg(F.collect_list(F.when(F.col("size").isNull(), F.col("match"))).alias("bucket"))
     )
-    near = F.filter("bucket", lambda match: F.bit_count(match.bitwiseXOR(F.col("fingerprint"))).between(1, max_distance))
+    near = F.filter(
+        "bucket", lambda match: F.bit_count(match.bitwiseXOR(F.col("fingerprint"))).between(1, max_distance)
+    )
     found = scratch.table(
         join_lookup(probes, buckets, ["key"])
         .select("fingerprint", near.alias("near"), (F.size("bucket") == 0).alias("met_crowd"))

@@ -20,7 +20,9 @@ MAX_REMEMBERED_WORDS = 2_000_000
 
 # Steps under which a word's ids cannot depend on its neighbours: these normalizers, and a
 # pre-tokenizer that keeps only the matches of this pattern, none of which holds white space.
-_WORDWISE_NORMALIZERS = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
+_WORDWISE_NORMALIZERS = [
+    {"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+]
 _WORDWISE_SPLIT = {
     "type": "Split",
     "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
