@@ -122,19 +122,19 @@ class KatzModel:
                 f"block long, {_SCORES}",
             )
             columns = F.arrays_zip(F.col("doc_ids").alias("doc_id"), *scores.columns[1:])
-            passes.append(
-                staged_table(
-                    scores.join(blocks.select("block", "doc_ids"), "block").select(F.inline(columns)), "scores"
-                )
-            )
+            per_text = scores.join(blocks.select("block", "doc_ids"), "block").select(F.inline(columns))
+            passes.append(staged_table(per_text, "scores"))
+        scored = reduce(DataFrame.unionByName, passes)
         train_tokens = F.lit(model.words.n_tokens).cast("long").alias("train_tokens")
-        return reduce(DataFrame.unionByName, passes).select(
-            "doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score"
-        )
+        return scored.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def fit_katz(
-    docs: DataFrame, folder: str, order: int = ORDER, tokens_per_shard: int = TOKENS_PER_SHARD, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    folder: str,
+    order: int = ORDER,
+    tokens_per_shard: int = TOKENS_PER_SHARD,
+    block_bytes: int = BLOCK_BYTES,
 ) -> KatzModel:
     """Count all rows of ``docs``, repeated ones included, and store the model in the new ``folder``.
 
@@ -167,7 +167,13 @@ def good_turing(n_seen: Sequence[int]) -> np.ndarray:
 
 
 def _fit(
-    docs: DataFrame, is_training: Column, folder: str, order: int, tokens_per_shard: int, block_bytes: int, scratch: Scratch
+    docs: DataFrame,
+    is_training: Column,
+    folder: str,
+    order: int,
+    tokens_per_shard: int,
+    block_bytes: int,
+    scratch: Scratch,
 ) -> DataFrame:
     """Write the model, ``model.json`` last, and return the encoded blocks."""
     if order < 2:

@@ -140,7 +140,11 @@ def predict_memberships(docs: DataFrame, classifier: DomainClassifier) -> Member
 
 
 def fit_rates(
-    members: Memberships, target: Mix, max_rate: float = math.inf, tolerance: float = TOLERANCE, max_steps: int = MAX_STEPS
+    members: Memberships,
+    target: Mix,
+    max_rate: float = math.inf,
+    tolerance: float = TOLERANCE,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Add each document's ``rate``, from 0 to ``max_rate``, and the whole number of ``copies`` drawn at it.
 

@@ -78,11 +78,12 @@ def nearest_neighbours(
     fit_rows: int = FIT_ROWS,
     calibration_queries: int = CALIBRATION_QUERIES,
 ) -> Search:
-    """Find each query's ``k`` nearest ``vectors`` other than those of its own id. Both have ``vec_id`` and ``embedding``.
+    """Find each query's ``k`` nearest ``vectors`` other than those of its own id.
 
-    The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the inner product ``score`` in double
-    precision; ties go to the smaller id. The projections are fitted on ``fit_rows`` rows and the windows
-    on ``calibration_queries`` queries, both drawn by hash, but every row is indexed.
+    Both tables have ``vec_id`` and ``embedding``. The result has ``query_id``, ``rank`` from 1, ``vec_id``
+    and the inner product ``score`` in double precision; ties go to the smaller id. The projections are
+    fitted on ``fit_rows`` rows and the windows on ``calibration_queries`` queries, both drawn by hash,
+    but every row is indexed.
 
     A row takes no part if its id is null, its vector is null, zero or not finite throughout, or its
     length is not the most common one. An id that is repeated counts once, by its best score.
@@ -187,7 +188,7 @@ def _block_distances(placed: DataFrame, truth: DataFrame) -> np.ndarray:
 
 
 def _search_windows(placed: DataFrame, reach: int, n_blocks: int, k: int) -> DataFrame:
-    """Send each query to the blocks of its windows. A task holds one block at a time and streams the queries past it."""
+    """Send each query to the blocks of its windows. A task streams the queries past one block at a time."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, parts, block = None, [], None
@@ -223,7 +224,7 @@ class _Block:
     def __init__(self, rows: pa.RecordBatch) -> None:
         rows = rows.sort_by("vec_id")
         self._ids, self._vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
-        # A matrix product may round equal rows differently, so each distinct vector is multiplied once.
+        # A matrix product may differ in its last digit between equal rows, so each distinct vector is multiplied once.
         as_bytes = self._vectors.view(f"V{self._vectors[0].nbytes}").ravel()
         _, firsts, self._copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
         self._distinct = self._vectors[firsts]

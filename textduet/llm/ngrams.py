@@ -68,7 +68,7 @@ def hash_words(words: Iterable[bytes | str]) -> np.ndarray:
 
 
 def word_blocks(docs: DataFrame, is_training: Column, block_bytes: int) -> DataFrame:
-    """Split texts into blocks. Each has its distinct ``words`` with their training counts, and refers to them by place."""
+    """Split texts into blocks. Each refers by place to its distinct ``words``, which have training counts."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in bounded_slices(batch, block_bytes)):

@@ -120,7 +120,7 @@ def _per_slot(docs: DataFrame, n_slots: int, measure: Column) -> np.ndarray:
 
 
 def _adopt_orphans(owners: np.ndarray, loads: np.ndarray, n_shards: int) -> np.ndarray:
-    """Hand slots without a shard, heaviest first, to the emptiest shard. Empty slots go round in turn."""
+    """Hand slots without a shard, heaviest first, to the emptiest shard. Empty slots are dealt in turn."""
     owners = owners.copy()
     totals = np.bincount(owners, loads, n_shards)[:n_shards]
     orphans = np.flatnonzero(owners >= n_shards)
