@@ -39,9 +39,8 @@ def test_recall_holds_for_queries_that_were_not_calibrated_on(spark, is_clustere
     np.fill_diagonal(products, -np.inf)
     found = search.neighbours.toPandas().sort_values(["query_id", "rank"])
     np.testing.assert_allclose(found.score, products[found.query_id, found.vec_id], rtol=1e-12)
-    assert found["rank"].tolist() == list(
-        range(1, 11)
-    ) * 300 and found.groupby("query_id").score.is_monotonic_decreasing.all()
+    assert found["rank"].tolist() == list(range(1, 11)) * 300
+    assert found.groupby("query_id").score.is_monotonic_decreasing.all()
     assert (found.score >= np.sort(products)[found.query_id, -10] - 1e-9).mean() >= 0.9
     assert search.recall >= 0.96 and (search.window_share < 0.1 or not is_clustered)
 

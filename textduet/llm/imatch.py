@@ -100,9 +100,7 @@ def fingerprint_documents(
     signed by all its terms instead, so that it matches only texts of the same words. A lexicon of over
     ``max_broadcast_terms`` is joined instead of broadcast, with the same result.
     """
-    multipliers = np.random.default_rng(seed).integers(
-        0, 2**63, (n_subsets, 1), np.uint64
-    ) * np.uint64(2) + np.uint64(1)
+    multipliers = 2 * np.random.default_rng(seed).integers(0, 2**63, (n_subsets, 1), np.uint64) + 1
     limits = np.array([[int(2**64 * shrink**subset) - 1] for subset in range(n_subsets)], np.uint64)
 
     def sign(terms: np.ndarray, in_lexicon: np.ndarray) -> str:

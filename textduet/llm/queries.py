@@ -26,9 +26,8 @@ LOW_QUALITY_FACTOR = 0.25
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a Katz trigram model of six sevenths of them, and by add-one unigrams."""
     held_out = id_remainder(7) == 2
-    scores = katz.fit_and_score(
-        read_corpus_table(spark, data_dir, "documents"), ~held_out, scratch_folder(spark, "katz")
-    )
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scores = katz.fit_and_score(docs, ~held_out, scratch_folder(spark, "katz"))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

@@ -53,10 +53,8 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
-            log_odds = self.intercept + np.array(
-                [self.weights[held].sum() for held in _held(texts, self.slots, self.sizes)]
-            )
-            return pa.array((1 + np.tanh(log_odds / 2)) / 2)
+            sums = np.array([self.weights[held].sum() for held in _held(texts, self.slots, self.sizes)])
+            return pa.array((1 + np.tanh((self.intercept + sums) / 2)) / 2)
 
         return probability(text)
 
