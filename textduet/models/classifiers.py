@@ -91,9 +91,8 @@ class Forest:
         draw = uniform_draw(F.struct(*sorted(set(vectors.columns) - {"features"})), "forest", self.seed)
         drawn = vectors.where(draw * moments.n_rows < self.max_fit_rows)
         n_partitions = max(1, math.ceil(self.cached_bytes(moments) / _FOREST_BYTES_PER_TASK))
-        return checkpoint(
-            _training_rows(drawn.repartition(n_partitions, draw).sortWithinPartitions(draw), moments, self.n_classes)
-        )
+        laid_out = drawn.repartition(n_partitions, draw).sortWithinPartitions(draw)
+        return checkpoint(_training_rows(laid_out, moments, self.n_classes))
 
     def fit_rows(self, rows: DataFrame) -> RandomForestClassificationModel:
         """Train on the result of :meth:`training_rows`, which forests of other sizes may share."""

@@ -43,9 +43,9 @@ class WordVectors(Transformer, HasInputCol, HasOutputCol, MLReadable, MLWritable
         """Add the output column as a struct of ``n_known``, with repeats, and the list ``embedding``."""
         size = self.getOrDefault(self.size)
         n_bytes = self.table.agg(F.sum(F.octet_length("word") + 4 * (size + 1))).first()[0] or 0
-        return self._by_broadcast(rows, size) if n_bytes <= broadcast_limit(
-            rows.sparkSession
-        ) else self._by_join(rows, size)
+        if n_bytes <= broadcast_limit(rows.sparkSession):
+            return self._by_broadcast(rows, size)
+        return self._by_join(rows, size)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         output, described = self.getOutputCol(), {"ml_attr": {"num_attrs": self.getOrDefault(self.size)}}
@@ -65,9 +65,8 @@ class WordVectors(Transformer, HasInputCol, HasOutputCol, MLReadable, MLWritable
         def mean_vector(texts: pa.Array) -> pa.Array:
             words, vectors = shared.value
             found = pc.index_in(texts.flatten(), words)
-            text_of, found = pc.list_parent_indices(texts).filter(
-                found.is_valid()
-            ).to_numpy(), found.drop_null().to_numpy()
+            text_of = pc.list_parent_indices(texts).filter(found.is_valid()).to_numpy()
+            found = found.drop_null().to_numpy()
             sums = np.column_stack([np.bincount(text_of, values[found], len(texts)) for values in vectors.T])
             means = sums / np.maximum(texts.value_lengths().to_numpy(), 1)[:, None]
             n_known = np.bincount(text_of, minlength=len(texts)).astype(np.int32)
