@@ -193,14 +193,17 @@ def _sorted_suffixes(strings: DataFrame, phrasing: Phrasing, scratch: Scratch) -
                 anchors = anchors.tolist()
                 for at, end in enumerate(ends[ends < len(anchors)].tolist()):
                     anchor, core_end = anchors[at], anchors[end] + phrasing.overlap
-                    head, tail = text[anchors[at - 1] + 1 if at else 0 : anchor], text[core_end : anchor + phrasing.window]
+                    head = text[anchors[at - 1] + 1 if at else 0 : anchor]
+                    tail = text[core_end : anchor + phrasing.window]
                     rows.append((ranks[at], string_id, anchor, head, names[at:end].tobytes(), core_end - anchor, tail))
             yield pa.record_batch(list(map(list, zip(*rows))), schema=_SUFFIXES)
 
     with Scratch(strings.sparkSession) as naming:
         phrases = strings.mapInArrow(cut_phrases, from_arrow_schema(_PHRASES))
         named = with_names(phrases, ["phrase"], naming).withColumn("at", F.explode("at")).groupBy("string_id")
-        parsed = scratch.table(named.agg(in_order("name", "at").alias("symbols"), F.max("depth").alias("depth")), "parse")
+        parsed = scratch.table(
+            named.agg(in_order("name", "at").alias("symbols"), F.max("depth").alias("depth")), "parse"
+        )
     ranks = rank_suffixes(parsed.drop("depth"), parsed.agg(F.max("depth")).first()[0] or 1, scratch)
     return (
         strings.join(parsed.drop("depth"), "string_id")
