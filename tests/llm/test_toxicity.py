@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import tuples
 from tests.llm.corpus import INSULTS, documents, odd_rows, prose, with_insults
-from textduet.llm.toxicity import drop_toxic, fit_toxicity
+from textduet.llm.toxicity import L1_SHARE, NGRAM_SIZES, PENALTY, drop_toxic, fit_toxicity, ngram_slots
 
 LABELLED = "text string, toxic int"
 
@@ -43,3 +44,24 @@ def test_without_both_labels_all_texts_score_alike(spark, rows, score):
     scores = documents(spark, [(1, "rude"), (2, None)]).select(model.score(F.col("text")))
     assert [row[0] for row in scores.collect()] == pytest.approx([score] * 2)
     assert drop_toxic(documents(spark, []), model).count() == 0
+
+
+def test_one_long_text_in_a_third_of_the_rows_counts_once(spark):
+    rows, long_text = list(map(example, range(400))), " ".join(prose(1, 3000, lang) for lang in ("aa", "bb", "cc"))
+    docs = documents(spark, [(seed, example(seed)[0]) for seed in range(500, 700)])
+    models = [fit_toxicity(documents(spark, rows + [(long_text, 0)] * n_copies, LABELLED)) for n_copies in (1, 200)]
+    once, copied = (dict(tuples(docs.select("doc_id", model.score(F.col("text"))))) for model in models)
+    assert copied == pytest.approx(once, abs=0.01)
+    assert {doc_id for doc_id, score in copied.items() if score >= 0.5} == set(range(500, 700, 5))
+
+
+def test_no_slot_that_would_lower_the_loss_is_left_without_weight(spark):
+    # Made-up texts of random letters, so that far over 10,000 n-grams tell the label equally well.
+    draw = np.random.default_rng(3)
+    rows = [("".join(map(chr, draw.integers(0x4E00, 0x9000, 200))), at % 2) for at in range(60)]
+    labelled = documents(spark, rows, LABELLED)
+    model = fit_toxicity(labelled)
+    assert len(model.slots) > 10_000
+    for text, toxic, score in labelled.select("text", "toxic", model.score(F.col("text"))).collect():
+        assert np.isin(ngram_slots(text, NGRAM_SIZES), model.slots).any()
+        assert np.log(2) * abs(score - toxic) / len(rows) < 1.5 * PENALTY * L1_SHARE

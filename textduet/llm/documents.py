@@ -50,3 +50,12 @@ def runs(values: np.ndarray) -> list[tuple[int, int]]:
 def with_verdicts(docs: DataFrame, verdicts: DataFrame, how: str = "inner") -> DataFrame:
     """Join one row per ``doc_id`` to the documents, whose own columns stay apart in the struct ``doc``."""
     return join_lookup(docs.select(F.struct("*").alias("doc"), "doc_id"), verdicts, ["doc_id"], how)
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Like ``distinct``, but only the rows that share their hash with another are shuffled to be compared."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    shared = hashed.groupBy("_hash").agg((F.count("*") > 1).alias("_shared")).where("_shared")
+    marked = join_lookup(hashed, shared, ["_hash"], "left")
+    alone = marked.where(F.isnull("_shared")).select(*rows.columns)
+    return alone.union(marked.where("_shared").select(*rows.columns).distinct())

@@ -14,19 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textduet.cluster import Scratch
 from textduet.functions.numeric import uniform_draw
-from textduet.llm.documents import whole_text
-from textduet.llm.parcels import Parcel, deliver, map_rows, pack, unpack, unpack_all
+from textduet.llm.documents import distinct_rows, whole_text
+from textduet.llm.elastic_net import fit_logistic
+from textduet.llm.parcels import Parcel, deliver, map_rows, pack, unpack
 
 NGRAM_SIZES = (3, 4, 5, 6)
-MAX_FEATURES = 2**13
 MAX_FIT_ROWS = 40_000
 PENALTY = 3e-4
 L1_SHARE = 0.2
@@ -34,7 +31,11 @@ THRESHOLD = 0.5
 
 _SLOT_BITS = 21
 _N_RANGES = 16
-_ROWS_PER_FIT_TASK = 8000
+_STARTING_SLOTS = 2048
+# Slots that nearly outweigh the penalty enter along with those that do, which spares further fits.
+_NEARLY = 0.8
+# Errors are summed as whole numbers, which add up alike in any order.
+_ERROR_UNITS = 2**24
 # The 32-bit FNV prime, and the golden ratio in 32 bits.
 _ROLL, _MIX = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 
@@ -62,47 +63,31 @@ class ToxicityModel:
 def fit_toxicity(
     labelled: DataFrame,
     sizes: Sequence[int] = NGRAM_SIZES,
-    max_features: int = MAX_FEATURES,
     max_fit_rows: int = MAX_FIT_ROWS,
     penalty: float = PENALTY,
     l1_share: float = L1_SHARE,
 ) -> ToxicityModel:
     """Train on rows of ``text`` and ``toxic``. Labels other than 0 and 1, and nulls, are skipped.
 
-    The ratios are counted over all rows, repeated ones included. The regression uses the
-    ``max_features`` slots that say most about the label and a sample, by hash of the text, of about
-    ``max_fit_rows`` rows. Unless both labels occur, every text gets the same score: the smoothed
-    share of toxic rows, which without any row is 1/3.
+    Each distinct text and label counts once. The ratios are counted over all of them. The regression
+    may weigh every slot, and learns from a sample, by hash of the text, of about ``max_fit_rows``.
+    Unless both labels occur, every text gets the same score: the smoothed share of toxic rows, which
+    without any row is 1/3.
     """
     rows = labelled.where(F.col("toxic").isin(0, 1)).select(whole_text().alias("text"), F.col("toxic").cast("int"))
-    counts, n_rows = _count_slots(rows, sizes)
-    slots = _most_telling(counts, n_rows, max_features)
-    prior = ToxicityModel(sizes, slots[:0], np.zeros(0), math.log((n_rows[1] + 0.5) / (n_rows[0] + 1)))
-    if not len(slots):
-        return prior
-    shares = (counts[:, slots] + (n_rows / n_rows.max())[:, None]) / n_rows[:, None]
+    examples = distinct_rows(rows)
+    counts, n_rows = _sum_by_slot(examples, F.lit(1), sizes)
+    if not n_rows.all():
+        return _prior(rows, sizes)
+    shares = (counts + (n_rows / n_rows.max())[:, None]) / n_rows[:, None]
     ratios = np.log(shares[1] / shares[0])
 
-    @F.arrow_udf("array<int>")
-    def held(texts: pa.Array) -> pa.Array:
-        return pa.array(_held(texts, slots, sizes), pa.list_(pa.int32()))
-
-    sample = rows.where(uniform_draw(F.col("text"), "toxicity fit") < max_fit_rows / int(n_rows.sum()))
-    examples = sample.groupBy(F.col("toxic").alias("label"), held("text").alias("held")).count()
+    sample = examples.where(uniform_draw(F.col("text"), "toxicity fit") < max_fit_rows / int(n_rows.sum()))
     with Scratch(rows.sparkSession) as scratch:
-        examples = scratch.table(examples, "examples")
-        if examples.select("label").distinct().count() < 2:
-            return prior
-        n_tasks = math.ceil(min(n_rows.sum(), max_fit_rows) / _ROWS_PER_FIT_TASK)
-        examples = examples.withColumn("terms", F.col("held").cast("array<string>")).coalesce(n_tasks)
-        presence = CountVectorizerModel.from_vocabulary(list(map(str, range(len(slots)))), "terms", "presence")
-        scaling = ElementwiseProduct(scalingVec=Vectors.dense(ratios), inputCol="presence", outputCol="features")
-        regression = LogisticRegression(
-            weightCol="count", regParam=penalty, elasticNetParam=l1_share, standardization=False, tol=1e-4
-        )
-        fitted = regression.fit(scaling.transform(presence.transform(examples)))
-    weights = fitted.coefficients.toArray() * ratios
-    return ToxicityModel(sizes, slots[weights != 0], weights[weights != 0], fitted.intercept)
+        sample = scratch.table(sample, "examples")
+        if sample.select("toxic").distinct().count() < 2:
+            return _prior(rows, sizes)
+        return _fit_all_slots(sample, ratios, sizes, penalty, l1_share)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -135,32 +120,82 @@ def _held(texts: pa.Array, slots: np.ndarray, sizes: Sequence[int]) -> Iterator[
         yield np.searchsorted(slots, _distinct(found[is_wanted.take(found)])).astype(np.int32)
 
 
-def _count_slots(rows: DataFrame, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Count, for each label, the rows that hold each slot and all rows. The size of this is fixed."""
+def _sum_by_slot(rows: DataFrame, amount: Column, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Sum a whole number, for each label, over the rows that hold each slot and over all rows. The size is fixed."""
     n_slots = 2**_SLOT_BITS
+    range_size = math.ceil(2 * (n_slots + 1) / _N_RANGES)
 
-    def count(texts: Iterator[tuple[str, int]]) -> Iterator[Parcel]:
-        counts = np.zeros((2, n_slots + 1), np.uint32)
-        for text, toxic in texts:
+    def send(slot_range: int, sums: np.ndarray) -> Parcel:
+        filled = np.flatnonzero(sums)
+        return Parcel(slot_range, 0, 0, pack([np.diff(filled, prepend=0), sums[filled]]))
+
+    def receive(parcel: Parcel, sums: np.ndarray) -> None:
+        gaps, amounts = unpack(parcel.payload)
+        sums[np.cumsum(gaps)] += amounts
+
+    def count(texts: Iterator[tuple[str, int, int]]) -> Iterator[Parcel]:
+        sums = np.zeros((2, n_slots + 1), np.int64)
+        for text, toxic, own_amount in texts:
             # A slot that is listed several times is still raised only once.
-            counts[toxic][ngram_slots(text, sizes)] += 1
-            counts[toxic, n_slots] += 1
-        if counts[:, n_slots].any():
-            for slot_range, part in enumerate(np.array_split(counts, _N_RANGES, axis=1)):
-                yield Parcel(slot_range, 0, 0, pack(part))
+            sums[toxic][ngram_slots(text, sizes)] += own_amount
+            sums[toxic, n_slots] += own_amount
+        if sums[:, n_slots].any():
+            for slot_range in range(_N_RANGES):
+                yield send(slot_range, sums.ravel()[slot_range * range_size :][:range_size])
 
     def add_up(slot_range: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
-        yield Parcel(slot_range, 0, 0, pack(sum(np.stack(unpack(parcel.payload)) for parcel in parcels)))
+        sums = np.zeros(range_size, np.int64)
+        for parcel in parcels:
+            receive(parcel, sums)
+        yield send(slot_range, sums)
+
+    totals = np.zeros((2, n_slots + 1), np.int64)
+    for parcel in deliver(map_rows(rows.select("text", "toxic", amount.alias("amount")), count), add_up).collect():
+        receive(parcel, totals.ravel()[parcel.recipient * range_size :])
+    return totals[:, :n_slots], totals[:, n_slots]
+
 
-    totals = sorted(deliver(map_rows(rows, count), add_up).collect())
-    counts = np.stack(unpack_all(totals)) if totals else np.zeros((2, n_slots + 1), np.int64)
-    return counts[:, :n_slots], counts[:, n_slots]
+def _prior(rows: DataFrame, sizes: Sequence[int]) -> ToxicityModel:
+    n_clean, n_toxic = rows.agg(*[F.count_if(F.col("toxic") == label) for label in (0, 1)]).first()
+    return ToxicityModel(sizes, np.zeros(0, np.uint32), np.zeros(0), math.log((n_toxic + 0.5) / (n_clean + 1)))
 
 
-def _most_telling(counts: np.ndarray, n_rows: np.ndarray, limit: int) -> np.ndarray:
-    """Choose, in ascending order, the slots whose rows' labels differ most from all rows' (G statistic)."""
-    candidates = np.flatnonzero(counts.sum(axis=0) > 1 if n_rows.all() else [])
-    observed = counts[:, candidates]
-    expected = np.outer(n_rows / max(n_rows.sum(), 1), observed.sum(axis=0))
-    surprise = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    return np.sort(candidates[np.argsort(-surprise, kind="stable")[:limit]]).astype(np.uint32)
+def _fit_all_slots(
+    sample: DataFrame, ratios: np.ndarray, sizes: Sequence[int], penalty: float, l1_share: float
+) -> ToxicityModel:
+    """Solve the regression over all slots, without holding every n-gram of every text in memory.
+
+    Zero is the best weight of a slot exactly if the slope of the loss along it is within the L1 penalty.
+    So after each fit the executors measure the slopes of all slots, and the steepest join the next fit,
+    for which only the joined slots of each text are collected. This ends when no slope is beyond the
+    penalty, however many slots that takes.
+    """
+    n_rows, l1, l2 = sample.count(), penalty * l1_share, penalty * (1 - l1_share)
+    model, slots, weights = _prior(sample, sizes), np.zeros(0, np.uint32), np.zeros(len(ratios))
+    while True:
+        error = F.abs(model.score(F.col("text")) - F.col("toxic"))
+        errors, _ = _sum_by_slot(sample, F.round(error * _ERROR_UNITS).cast("long"), sizes)
+        slopes = np.abs(ratios * (errors[0] - errors[1])) / (_ERROR_UNITS * n_rows)
+        slopes[slots] = 0
+        if slopes.max() <= l1 and len(slots):
+            return model
+        steep = np.flatnonzero(slopes > _NEARLY * l1) if len(slots) else np.arange(len(slopes))
+        joining = steep[np.argsort(-slopes[steep], kind="stable")[: max(_STARTING_SLOTS, 3 * len(slots))]]
+        slots = np.union1d(slots, joining).astype(np.uint32)
+        start = np.append(weights[slots], model.intercept)
+        fitted = fit_logistic(*_collect_held(sample, slots, sizes), ratios[slots], start, l1, l2)
+        weights[slots], intercept = fitted[:-1], float(fitted[-1])
+        weighed = slots[weights[slots] != 0]
+        model = ToxicityModel(sizes, weighed, weights[weighed] * ratios[weighed], intercept)
+
+
+def _collect_held(rows: DataFrame, slots: np.ndarray, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Fetch which of ``slots`` each row holds, and its label, in an order that does not depend on the layout."""
+
+    @F.arrow_udf("array<int>")
+    def held(texts: pa.Array) -> pa.Array:
+        return pa.array(_held(texts, slots, sizes), pa.list_(pa.int32()))
+
+    table = rows.select(F.xxhash64("text").alias("hash"), "toxic", held("text").alias("held")).toArrow()
+    table = table.sort_by([("hash", "ascending"), ("toxic", "ascending")])
+    return table["held"].to_numpy(), table["toxic"].to_numpy()
