@@ -29,8 +29,9 @@ def lexicon(spark):
 
 
 def test_the_first_signature_hashes_the_sorted_terms_in_the_band(spark, lexicon):
-    frequencies = Counter(term for _, text in ROWS for term in terms_of(text))
-    in_band = {term for term, count in frequencies.items() if 5 <= len(ROWS) / count <= 40}
+    texts = {text or "" for _, text in ROWS}
+    frequencies = Counter(term for text in texts for term in terms_of(text))
+    in_band = {term for term, count in frequencies.items() if 5 <= len(texts) / count <= 40}
     assert {row.term for row in lexicon.terms.collect()} == in_band and lexicon.n_terms == len(in_band) > 100
     signed = fingerprint_documents(documents(spark, ROWS), lexicon).collect()
     assert len(signed) == len(ROWS)
@@ -64,3 +65,17 @@ def test_an_empty_table_gives_an_empty_lexicon(spark):
     assert nothing.n_terms == 0 and fingerprint_documents(documents(spark, []), nothing).count() == 0
     signed = fingerprint_documents(documents(spark, [(1, "a b"), (2, "B a"), (3, "c")]), nothing)
     assert signed.select("fingerprint").distinct().count() == 2
+
+
+def test_many_copies_of_a_text_leave_the_lexicon_as_it_is(spark, lexicon):
+    copied = fit_lexicon(documents(spark, ROWS + [(2000 + at, ROWS[0][1]) for at in range(50)]), max_idf=math.log(40))
+    assert_rows(copied.terms, tuples(lexicon.terms))
+
+
+def test_likeness_is_graded_for_texts_without_any_lexicon_term(spark, lexicon):
+    words = [f"unseen{at}" for at in range(400)]
+    edits = [(size, " ".join(words[:200]), " ".join(words[size : size + 200])) for size in (0, 1, 200)]
+    pairs = fingerprint_documents(frame(spark, edits, "size int, text string, edited string"), lexicon)
+    pairs = fingerprint_documents(pairs, lexicon, "edited", "other")
+    found = dict(tuples(pairs.select("size", likeness(F.col("fingerprint"), F.col("other")))))
+    assert 1 == found[0] > found[1] > 0.5 > found[200] == 0

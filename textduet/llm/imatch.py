@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from textduet.cluster import Scratch, shuffle_partitions, staged_table
 from textduet.functions.numeric import SEED
-from textduet.llm.documents import runs, text_bytes, words_of
+from textduet.llm.documents import distinct_rows, runs, text_bytes, words_of
 from textduet.llm.ngrams import add_up, hash_words, scatter
 from textduet.llm.parcels import Parcel, deliver, map_rows
 from textduet.operators.joins import join_lookup
@@ -51,12 +51,13 @@ class Lexicon:
 def fit_lexicon(
     docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF, min_documents: int = MIN_DOCUMENTS
 ) -> Lexicon:
-    """Count over all rows, repeated and empty ones too, and keep the terms with ln(rows / rows holding it) in the band.
+    """Count each distinct text once, and keep the terms with ln(texts / texts holding it) in the band.
 
     Terms are split at ASCII white space, with A to Z in lower case. However large the corpus, a term
-    needs ``min_documents`` rows, and there are at most exp(max_idf) times as many as a mean text has.
+    needs ``min_documents`` texts, and there are at most exp(max_idf) times as many as a mean text has.
     """
-    n_docs, n_shards = docs.count(), 4 * shuffle_partitions(docs.sparkSession)
+    distinct = distinct_rows(docs.select(text_bytes().alias("text")))
+    n_docs, n_shards = distinct.count(), 4 * shuffle_partitions(docs.sparkSession)
 
     def send(gathered: list[np.ndarray]) -> Iterator[Parcel]:
         terms, counts = np.unique(np.concatenate(gathered), return_counts=True)
@@ -77,7 +78,7 @@ def fit_lexicon(
         idf = np.log(n_docs / counts)
         yield (terms[(min_idf <= idf) & (idf <= max_idf) & (counts >= min_documents)],)
 
-    in_band = deliver(map_rows(docs.select(text_bytes().alias("text")), count), select_band, "terms array<long>")
+    in_band = deliver(map_rows(distinct, count), select_band, "terms array<long>")
     with Scratch(docs.sparkSession):
         terms = staged_table(in_band.select(F.explode("terms").alias("term")), "lexicon")
     return Lexicon(terms, terms.count())
@@ -96,17 +97,17 @@ def fingerprint_documents(
     """Add or replace the column ``output`` with the fingerprint of each whole text: signatures joined by '-'.
 
     Subset k holds each lexicon term with probability ``shrink ** k``, and has a signature of zeros if
-    the text has none of its terms. A text without any lexicon term, such as a null or empty one, is
-    signed by all its terms instead, so that it matches only texts of the same words. A lexicon of over
+    the text has none of its terms. A text without any lexicon term is signed by all its terms instead,
+    in every subset. A null or empty one has only a first signature. A lexicon of over
     ``max_broadcast_terms`` is joined instead of broadcast, with the same result.
     """
     multipliers = 2 * np.random.default_rng(seed).integers(0, 2**63, (n_subsets, 1), np.uint64) + 1
     limits = np.array([[int(2**64 * shrink**subset) - 1] for subset in range(n_subsets)], np.uint64)
 
     def sign(terms: np.ndarray, in_lexicon: np.ndarray) -> str:
-        if not in_lexicon.any():
-            return "-".join([xxhash.xxh3_64_hexdigest(terms.tobytes())] + [_BLANK] * (n_subsets - 1))
-        terms = terms[in_lexicon].view(np.uint64)
+        if not len(terms):
+            return "-".join([xxhash.xxh3_64_hexdigest(b"")] + [_BLANK] * (n_subsets - 1))
+        terms = (terms[in_lexicon] if in_lexicon.any() else terms).view(np.uint64)
         subset, member = np.nonzero(terms * multipliers <= limits)
         signatures, members = [_BLANK] * n_subsets, terms[member].tobytes()
         for start, stop in runs(subset):
