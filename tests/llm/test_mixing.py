@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, frame, physical_plan
+from tests.helpers import assert_rows, frame, physical_plan, tuples
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose
 from textduet.llm import mixing
 
@@ -77,3 +78,11 @@ def test_without_labels_there_is_one_unknown_domain(spark, rows, expected):
 def test_what_a_small_group_cannot_take_goes_to_the_others():
     shares = mixing.share_out(90, {"a": 1, "b": 1, "c": 1, "d": 0}, {"a": 10, "b": 100, "c": 100, "d": 100})
     assert shares == {"a": 10, "b": 40, "c": 40, "d": 0}
+
+
+@pytest.mark.parametrize("total", [0, 90, 150, 1000])
+def test_a_table_is_shared_out_like_a_mapping(spark, total):
+    weights, limits = {"a": 1, "b": 1, "c": 2, "d": 0}, {"a": 10, "b": 100, "c": 80, "d": 100}
+    groups = frame(spark, [(name, weights[name], limits[name]) for name in weights], "name string, weight int, most int")
+    shares = mixing.share_out_table(total, groups, F.col("weight"), F.col("most"))
+    assert dict(tuples(shares.select("name", "share"))) == pytest.approx(mixing.share_out(total, weights, limits))

@@ -53,6 +53,14 @@ def test_shards_carry_sizes_and_checksums(spark, tiny_dir):
     assert (rows["size"] == texts.map(len) + 16).all() and (rows.text_crc32 == texts.map(zlib.crc32)).all()
 
 
+def test_every_one_of_many_small_sources_is_lifted(spark, tmp_path):
+    sources = [*(f"small{at}" for at in range(1200)), *["hot"] * 1800]
+    rows = [(at, prose(at, 10), "aa", source, None) for at, source in enumerate(sources)]
+    rates = queries.mixing_rates(spark, write_corpus(tmp_path, documents=rows)).toPandas()
+    assert rates[rates.source != "hot"].rate.tolist() == pytest.approx([0.9] * 1200, abs=0.005)
+    assert (rates.rate * rates.n_tokens).sum() == pytest.approx(15_000, rel=0.005)
+
+
 def test_each_stage_catches_what_was_planted_for_it(spark, tmp_path):
     passage = prose(900, 60)
     texts = {seed: with_insults(prose(seed, 80), seed) if seed % 5 == 0 else prose(seed, 80) for seed in range(300)}

@@ -14,16 +14,16 @@ from __future__ import annotations
 import json
 import logging
 import math
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textduet.cluster import checkpoint
+from textduet.cluster import Scratch, checkpoint
 from textduet.functions.numeric import uniform_draw
 from textduet.llm.documents import whole_text, with_verdicts
+from textduet.operators.joins import join_lookup
 
 N_SLOTS = 2**16
 MAX_DOMAINS = 64
@@ -47,10 +47,13 @@ class DomainClassifier:
 
 @dataclass(frozen=True)
 class Mix:
-    """Numbers of tokens by domain and by source. As a target, whatever is not listed is left free."""
+    """Numbers of tokens by domain and by source. As a target, whatever is not listed is left free.
+
+    There can be any number of sources, so they may be a table of ``source`` and ``tokens``.
+    """
 
     domains: Mapping[str, float]
-    sources: Mapping[str, float]
+    sources: Mapping[str, float] | DataFrame
 
 
 @dataclass(frozen=True)
@@ -60,22 +63,11 @@ class Memberships:
     rows: DataFrame
     domains: list[str]
 
-    def largest_sources(self, count: int) -> list[str]:
-        """Name the ``count`` sources with the most tokens."""
-        sizes = self.rows.groupBy("source").agg(F.sum("n_tokens").alias("size"))
-        return [row.source for row in sizes.orderBy(F.desc("size"), "source").limit(count).collect()]
-
-    def expected(self, sources: Sequence[str], rate: Column | float = 1.0) -> Mix:
-        """Total the tokens that sampling at ``rate`` yields, for all domains and the given sources."""
-        tokens = F.col("n_tokens") * rate
-        listed = F.when(F.col("source").isin(list(sources)), F.col("source"))
-        shares = [F.sum(tokens * F.col("posterior")[at]) for at in range(len(self.domains))]
-        by_domain, by_source = Counter(dict.fromkeys(self.domains, 0.0)), dict.fromkeys(sources, 0.0)
-        for source, *totals in self.rows.groupBy(listed).agg(*shares).collect():
-            by_domain.update(dict(zip(self.domains, totals)))
-            if source is not None:
-                by_source[source] = sum(totals)
-        return Mix(dict(by_domain), by_source)
+    def available(self) -> Mix:
+        """Total the tokens of every domain and, in a table, of every source."""
+        totals = checkpoint(_totals(self.rows, ["source"], F.lit(1.0), len(self.domains)))
+        by_domain = totals.agg(_domain_totals(len(self.domains))).first()[0]
+        return Mix(dict(zip(self.domains, by_domain)), totals.select("source", "tokens"))
 
 
 def fit_domain_classifier(labelled: DataFrame, n_slots: int = N_SLOTS) -> DomainClassifier:
@@ -153,29 +145,38 @@ def fit_rates(
     what is available to it, or the loss stops falling because the targets cannot be met. A target
     without any tokens is ignored. Draws follow a hash of the id, so reruns agree.
     """
-    sources = list(target.sources)
-    available = members.expected(sources)
-    wanted = max(sum(target.domains.values()), sum(target.sources.values()))
+    spark, n_domains, available = members.rows.sparkSession, len(members.domains), members.available()
+    goals = _source_table(spark, target.sources).toDF("source", "wanted")
+    wanted = max(sum(target.domains.values()), goals.agg(F.sum("wanted")).first()[0] or 0)
+    goals = checkpoint(available.sources.toDF("source", "available").join(goals, "source"))
     rows = members.rows.withColumn("rate", F.lit(min(max_rate, wanted / (sum(available.domains.values()) or 1))))
     # With a document's gradient divided by its tokens, each of the two groupings has curvature at most 1.
-    step_size = 2 / 3 if target.domains and target.sources else 1.0
-
-    last_loss = math.inf
-    for step in range(1, max_steps + 1):
-        expected = Memberships(rows, members.domains).expected(sources, F.col("rate"))
-        by_domain = _excess(expected.domains, target.domains, available.domains)
-        by_source = _excess(expected.sources, target.sources, available.sources)
-        loss = _loss(by_domain, available.domains) + _loss(by_source, available.sources)
-        worst = max(map(abs, [0.0, *by_domain.values(), *by_source.values()]))
-        if worst <= tolerance or loss > (1 - _LEAST_PROGRESS) * last_loss:
-            break
-        gradient = _of_source(by_source) + sum(
-            F.col("posterior")[at] * by_domain.get(domain, 0.0) for at, domain in enumerate(members.domains)
-        )
-        projected = F.least(F.greatest(F.col("rate") - step_size * gradient, F.lit(0.0)), F.lit(float(max_rate)))
-        rows, last_loss = rows.withColumn("rate", projected), loss
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            rows = checkpoint(rows)
+    step_size = 2 / 3 if target.domains and not goals.isEmpty() else 1.0
+    excess = F.try_divide(F.col("tokens") - F.col("wanted"), F.col("available"))
+    summary = [_domain_totals(n_domains), F.sum(F.col("available") * excess**2), F.max(F.abs(excess))]
+
+    # Since ``rows`` were last stored, each step has added one move of the rates and one column to ``sources``.
+    sources, moves, last_loss = goals, [], math.inf
+    with Scratch(spark) as scratch:
+        rated = _moved(rows, sources, moves)
+        for step in range(1, max_steps + 1):
+            totals = checkpoint(_totals(rated, sources.columns, F.col("rate"), n_domains))
+            expected, source_loss, worst_source = totals.agg(*summary).first()
+            by_domain = _excess(dict(zip(members.domains, expected)), target.domains, available.domains)
+            loss = _loss(by_domain, available.domains) + (source_loss or 0.0)
+            worst = max(map(abs, [worst_source or 0.0, *by_domain.values()]))
+            if worst <= tolerance or loss > (1 - _LEAST_PROGRESS) * last_loss:
+                break
+            sources = totals.select(*sources.columns, excess.alias(f"excess{step}"))
+            gradient = F.ifnull(f"excess{step}", F.lit(0.0)) + sum(
+                F.col("posterior")[at] * by_domain.get(domain, 0.0) for at, domain in enumerate(members.domains)
+            )
+            moves.append(F.least(F.greatest(F.col("rate") - step_size * gradient, F.lit(0.0)), F.lit(float(max_rate))))
+            rated, last_loss = _moved(rows, sources, moves), loss
+            if step % _STEPS_PER_CHECKPOINT == 0:
+                rows, sources, moves = scratch.table(rated.select(*rows.columns), "rates"), goals, []
+                rated = _moved(rows, sources, moves)
+        rows = checkpoint(rated.select(*rows.columns))
     if worst > tolerance:
         logging.getLogger(__name__).info("A target is missed by %.1f%% of the tokens available to it.", 100 * worst)
     return rows.withColumn("copies", F.floor(F.col("rate") + uniform_draw(F.col("doc_id"), "mix")).cast("int"))
@@ -196,6 +197,19 @@ def share_out(total: float, weights: Mapping[str, float], limits: Mapping[str, f
     return shares
 
 
+def share_out_table(total: float, groups: DataFrame, weight: Column, limit: Column) -> DataFrame:
+    """Like :func:`share_out` for a table with a row per group, to which it adds the column ``share``."""
+    # Every group gets the same amount per weight, or its limit. That amount rises until no further group is full.
+    level, last_n_full = 0.0, -1
+    while True:
+        is_full = limit <= level * weight
+        sums = [F.count_if(is_full), F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, weight))]
+        n_full, taken, weight_left = groups.agg(*sums).first()
+        if n_full <= last_n_full or not weight_left:
+            return groups.withColumn("share", F.least(limit, level * weight))
+        level, last_n_full = (total - (taken or 0)) / weight_left, n_full
+
+
 def _tokens(docs: DataFrame, keep: Sequence[str], n_slots: int) -> DataFrame:
     """Give each token a row with its hash ``slot``. Rows with a null slot stand for no token."""
     pieces = docs.select(*keep, F.explode(F.split(whole_text(), r"\s+")).alias("token"))
@@ -212,6 +226,26 @@ def _loss(excess: Mapping[str, float], available: Mapping[str, float]) -> float:
     return sum(available[name] * share**2 for name, share in excess.items())
 
 
-def _of_source(values: Mapping[str, float]) -> Column:
-    by_source = F.from_json(F.lit(json.dumps(values)), "map<string, double>")
-    return F.ifnull(F.try_element_at(by_source, F.col("source")), F.lit(0.0))
+def _source_table(spark: SparkSession, sources: Mapping[str, float] | DataFrame) -> DataFrame:
+    if isinstance(sources, DataFrame):
+        return sources.select("source", "tokens")
+    listed = F.from_json(F.lit(json.dumps(dict(sources))), "map<string, double>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("source", "tokens"))
+
+
+def _totals(rows: DataFrame, keys: Sequence[str], rate: Column, n_domains: int) -> DataFrame:
+    """Total for each group the ``tokens`` that sampling at ``rate`` yields, and their split ``by_domain``."""
+    tokens = F.col("n_tokens") * rate
+    by_domain = F.array(*[F.sum(tokens * F.col("posterior")[at]) for at in range(n_domains)])
+    return rows.groupBy(*keys).agg(F.sum(tokens).alias("tokens"), by_domain.alias("by_domain"))
+
+
+def _domain_totals(n_domains: int) -> Column:
+    return F.array(*[F.ifnull(F.sum(F.col("by_domain")[at]), F.lit(0.0)) for at in range(n_domains)])
+
+
+def _moved(rows: DataFrame, sources: DataFrame, moves: Sequence[Column]) -> DataFrame:
+    rows = join_lookup(rows, sources, ["source"], "left")
+    for rate in moves:
+        rows = rows.withColumn("rate", rate)
+    return rows

@@ -18,7 +18,6 @@ N_SHARDS = 40
 TOKENIZER_FILE = "word_bpe_49k.json"
 MIXED_SHARE = 0.5
 MAX_GROUP_SHARE = 0.9
-BALANCED_SOURCES = 1000
 LOW_QUALITY = "low quality"
 LOW_QUALITY_FACTOR = 0.25
 
@@ -69,14 +68,13 @@ def balanced_mix(docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw half of the tokens of ``docs``, none twice, with sources and domains weighted by their square roots.
 
     The domains are learned from the labelled documents: each language's good texts, and low quality,
-    which gets a quarter of its weight. No group is asked for over 90% of its tokens. Sources beyond the
-    1,000 largest together keep their share.
+    which gets a quarter of its weight. No group is asked for over 90% of its tokens.
     """
     domain = F.when(F.col("quality") == 1, F.col("lang")).when(F.col("quality") == 0, LOW_QUALITY)
     labelled = labelled_documents(docs.sparkSession, data_dir).withColumn("domain", domain)
     members = mixing.predict_memberships(docs, mixing.fit_domain_classifier(labelled))
-    found = members.expected(members.largest_sources(BALANCED_SOURCES))
-    target = mixing.Mix(_balanced(found.domains, {LOW_QUALITY: LOW_QUALITY_FACTOR}), _balanced(found.sources, {}))
+    found = members.available()
+    target = mixing.Mix(_balanced(found.domains, {LOW_QUALITY: LOW_QUALITY_FACTOR}), _balanced_sources(found))
     rates = mixing.fit_rates(members, target, max_rate=1.0)
     return rates.withColumn("domains", F.lit(members.domains))
 
@@ -87,6 +85,12 @@ def _balanced(tokens: Mapping[str, float], factors: Mapping[str, float]) -> dict
     return mixing.share_out(MIXED_SHARE * sum(tokens.values()), weights, limits)
 
 
+def _balanced_sources(found: mixing.Mix) -> DataFrame:
+    tokens, total = F.col("tokens"), MIXED_SHARE * sum(found.domains.values())
+    shares = mixing.share_out_table(total, found.sources, F.sqrt(tokens), MAX_GROUP_SHARE * tokens)
+    return shares.select("source", F.col("share").alias("tokens"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all documents into 40 shards of nearly equal bytes; ``slot`` is the position in the shard."""
     docs = read_corpus_table(spark, data_dir, "documents")
