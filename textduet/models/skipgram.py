@@ -11,7 +11,7 @@ therefore the same however the input is laid out, however many cores run, and af
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ NEGATIVES_PER_PAIR = 5
 PAIRS_PER_BLOCK = 1_000_000
 
 _WORD, _CONTEXT = 0, 1
+_MIN_SIDE = 2
 _LEARNING_RATE = 0.1
 _BATCH_PAIRS = 1024
 _MIN_BATCHES = 64
@@ -57,25 +58,17 @@ def count_pairs(texts: DataFrame, column: str, window: int = WINDOW) -> DataFram
 def train_vectors(pairs: DataFrame, size: int, seed: int, pairs_per_block: int = PAIRS_PER_BLOCK) -> DataFrame:
     """Give every word of ``pairs`` its ``id`` and ``vector``."""
     pairs = checkpoint(pairs)
-    side = max(1, math.ceil(math.sqrt(pairs.count() / pairs_per_block)))
+    side = max(_MIN_SIDE, math.ceil(math.sqrt(pairs.count() / pairs_per_block)))
     pairs = pairs.withColumn("block", F.pmod("word", F.lit(side)) * side + F.pmod("context", F.lit(side)))
     uses = [{"role": _WORD, "id": F.col("word")}, {"role": _CONTEXT, "id": F.col("context")}]
     routes = stack(pairs.withColumnRenamed("block", "route"), ["route"], uses).distinct()
 
-    # A single block has nothing to be averaged with, so it makes all its passes in one go.
-    schedule = [range(N_PASSES)] if side == 1 else [[number] for number in range(N_PASSES)]
     sent = pairs.sparkSession.createDataFrame([], f"route long, {_VECTORS}").where("false")
-    for passes in schedule:
-        vectors = (
-            pairs.groupBy("block")
-            .cogroup(sent.groupBy("route"))
-            .applyInArrow(_trainer(size, seed, passes), _VECTORS)
-        )
-        if side > 1:
-            vectors = checkpoint(
-                vectors.groupBy("role", F.pmod("id", F.lit(side * side))).applyInArrow(_average, _VECTORS)
-            )
-            sent = routes.join(vectors.hint("merge"), ["role", "id"])
+    for number in range(N_PASSES):
+        blocks = pairs.groupBy("block").cogroup(sent.groupBy("route"))
+        trained = blocks.applyInArrow(_trainer(size, seed, number), _VECTORS)
+        vectors = checkpoint(trained.groupBy("role", F.pmod("id", F.lit(side * side))).applyInArrow(_average, _VECTORS))
+        sent = routes.join(vectors.hint("merge"), ["role", "id"])
     return vectors.where(F.col("role") == _WORD).select("id", "vector")
 
 
@@ -123,15 +116,14 @@ class _Vectors:
         return pa.table({"role": role, "id": self.ids, "weight": self.weights, "vector": to_lists(self.values)})
 
 
-def _trainer(size: int, seed: int, passes: Sequence[int]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _trainer(size: int, seed: int, number: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def train(pairs: pa.Table, sent: pa.Table) -> pa.Table:
         pairs = pairs.sort_by([("word", "ascending"), ("context", "ascending")])
         weights = pairs["weight"].to_numpy()
         words = _Vectors(_WORD, pairs["word"].to_numpy(), weights, sent, size, seed)
         contexts = _Vectors(_CONTEXT, pairs["context"].to_numpy(), weights, sent, size, seed)
-        for number in passes:
-            random = np.random.default_rng([seed, number, pairs["block"][0].as_py()])
-            _train_pass(words, contexts, weights, _LEARNING_RATE * (1 - number / N_PASSES), random)
+        random = np.random.default_rng([seed, number, pairs["block"][0].as_py()])
+        _train_pass(words, contexts, weights, _LEARNING_RATE * (1 - number / N_PASSES), random)
         return pa.concat_tables([words.table(), contexts.table()])
 
     return train
