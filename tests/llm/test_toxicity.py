@@ -51,7 +51,8 @@ def test_one_long_text_in_a_third_of_the_rows_counts_once(spark):
     docs = documents(spark, [(seed, example(seed)[0]) for seed in range(500, 700)])
     models = [fit_toxicity(documents(spark, rows + [(long_text, 0)] * n_copies, LABELLED)) for n_copies in (1, 200)]
     once, copied = (dict(tuples(docs.select("doc_id", model.score(F.col("text"))))) for model in models)
-    assert copied == pytest.approx(once, abs=0.01)
+    np.testing.assert_array_equal(models[0].slots, models[1].slots)
+    assert copied == pytest.approx(once, abs=1e-9)
     assert {doc_id for doc_id, score in copied.items() if score >= 0.5} == set(range(500, 700, 5))
 
 
