@@ -62,3 +62,13 @@ def test_a_sparse_forest_is_the_same_in_any_number_of_blocks(narrow):
     (first,) = grow_forests(vectors, moments.n_nonzero, 2, [(8, 4)], 1)
     (second,) = grow_forests(vectors.repartition(3), moments.n_nonzero, 2, [(8, 4)], 1, values_per_block=700)
     assert first.getOrDefault("nodes") == second.getOrDefault("nodes")
+
+
+def test_forests_grown_together_equal_those_grown_alone(narrow, always_sparse):
+    vectors, moments = narrow
+    search = tuning.tune_forest(vectors, moments, "id", [Forest(5, 2), Forest(9, 3)], n_folds=2)
+    assert isinstance(search.model, SparseForestModel)
+    in_fold = fold_of(F.col("id"), 2) == 0
+    for trial in search.trials:
+        alone = trial.setting.fit(vectors.where(~in_fold), moments)
+        assert trial.fold_aucs[0] == pytest.approx(area(alone, vectors.where(in_fold)))
