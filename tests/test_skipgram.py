@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -33,3 +36,20 @@ def test_few_pairs_are_also_trained_in_four_blocks_pass_by_pass(spark, monkeypat
 @pytest.mark.parametrize("pairs", [[], [(7, 7, 1.0)]])
 def test_blocks_may_be_empty(spark, pairs):
     assert skipgram.train_vectors(frame(spark, pairs, PAIRS), 4, 1).count() == len(pairs)
+
+
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_averaging_needs_less_memory_than_the_versions_it_reads():
+    ids, ones = np.arange(5000), np.ones((5000, 50), np.float32)
+    sent = [skipgram._parcel(block, 0, 0, ids, np.full(5000, block + 1.0), block * ones) for block in range(16)]
+    parcels = pa.concat_tables(sent)
+    assert peak_bytes(lambda: skipgram._average(parcels)) < 16 * ones.nbytes
+    np.testing.assert_allclose(skipgram._average(parcels)[1], 10 * ones)
