@@ -72,3 +72,10 @@ def test_forests_grown_together_equal_those_grown_alone(narrow, always_sparse):
     for trial in search.trials:
         alone = trial.setting.fit(vectors.where(~in_fold), moments)
         assert trial.fold_aucs[0] == pytest.approx(area(alone, vectors.where(in_fold)))
+
+
+def test_a_sparse_forest_ranks_the_features_that_decide_first(spark, narrow, always_sparse):
+    forest = Forest(60, 4).fit(*narrow)
+    ranked = feature_importances(spark, forest, list(map(str, range(131))), top=131).collect()
+    assert {row.feature_index for row in ranked[:2]} == {0, 3 + HashingTF(numFeatures=128).indexOf("cue")}
+    assert sum(row.importance for row in ranked) == pytest.approx(1)
