@@ -53,3 +53,9 @@ def test_averaging_needs_less_memory_than_the_versions_it_reads():
     parcels = pa.concat_tables(sent)
     assert peak_bytes(lambda: skipgram._average(parcels)) < 16 * ones.nbytes
     np.testing.assert_allclose(skipgram._average(parcels)[1], 10 * ones)
+
+
+def test_starting_vectors_need_little_more_memory_than_their_own():
+    ids = np.arange(-50_000, 50_000)
+    assert peak_bytes(lambda: skipgram.initial_vectors(ids, 50, 1)) < 1.5 * 4 * 50 * len(ids)
+    np.testing.assert_array_equal(skipgram.initial_vectors(ids, 50, 1)[-3:], skipgram.initial_vectors(ids[-3:], 50, 1))
