@@ -59,3 +59,11 @@ def test_starting_vectors_need_little_more_memory_than_their_own():
     ids = np.arange(-50_000, 50_000)
     assert peak_bytes(lambda: skipgram.initial_vectors(ids, 50, 1)) < 1.5 * 4 * 50 * len(ids)
     np.testing.assert_array_equal(skipgram.initial_vectors(ids, 50, 1)[-3:], skipgram.initial_vectors(ids[-3:], 50, 1))
+
+
+@pytest.mark.parametrize("rows", [[3], [5, 1, 2], [4, 4, 4], [9, 2, 9, 7, 2, 9, 0]])
+def test_gradients_are_summed_by_row(rows):
+    rows, gradients = np.array(rows), np.arange(2 * len(rows), dtype=np.float32).reshape(-1, 2)
+    distinct, sums = skipgram._sum_by_row(rows, gradients)
+    assert distinct.tolist() == sorted(set(rows))
+    np.testing.assert_array_equal(sums, [gradients[rows == row].sum(axis=0) for row in distinct])
