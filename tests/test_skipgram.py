@@ -61,6 +61,16 @@ def test_starting_vectors_need_little_more_memory_than_their_own():
     np.testing.assert_array_equal(skipgram.initial_vectors(ids, 50, 1)[-3:], skipgram.initial_vectors(ids[-3:], 50, 1))
 
 
+def test_a_block_gets_its_own_vectors_back_in_one_row_per_shard():
+    sent = [
+        skipgram._parcel(block, 0, 0, np.array(ids), np.ones(2), np.full((2, 1), block, np.float32))
+        for block, ids in enumerate([[4, 8], [8, 12]])
+    ]
+    answers = skipgram._send_back(pa.concat_tables(sent))
+    assert answers["route"].to_pylist() == [0, 1]
+    assert [own.tolist() for own in skipgram._unpacked(answers["vectors"], np.float32)] == [[0, 0.5], [0.5, 1]]
+
+
 @pytest.mark.parametrize("rows", [[3], [5, 1, 2], [4, 4, 4], [9, 2, 9, 7, 2, 9, 0]])
 def test_gradients_are_summed_by_row(rows):
     rows, gradients = np.array(rows), np.arange(2 * len(rows), dtype=np.float32).reshape(-1, 2)
