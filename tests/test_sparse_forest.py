@@ -79,3 +79,12 @@ def test_a_sparse_forest_ranks_the_features_that_decide_first(spark, narrow, alw
     ranked = feature_importances(spark, forest, list(map(str, range(131))), top=131).collect()
     assert {row.feature_index for row in ranked[:2]} == {0, 3 + HashingTF(numFeatures=128).indexOf("cue")}
     assert sum(row.importance for row in ranked) == pytest.approx(1)
+
+
+def test_a_saved_sparse_forest_scores_unseen_rows_as_well_as_a_dense_one(narrow, always_sparse, tmp_path):
+    vectors, moments = narrow
+    train, held_out, setting = vectors.where("id % 3 > 0"), vectors.where("id % 3 = 0"), Forest(100, 6)
+    PipelineModel([sparse := setting.fit(train, moments)]).save(str(tmp_path / "model"))
+    dense = setting.fit_rows(setting.training_rows(train, moments))
+    found = area(PipelineModel.load(str(tmp_path / "model")), held_out)
+    assert found == area(sparse, held_out) and found >= max(0.95, area(dense, held_out) - 0.02)
