@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import tuples
+from tests.helpers import physical_plan, tuples
 from tests.llm.corpus import INSULTS, documents, odd_rows, prose, with_insults
+from textduet.llm import toxicity
 from textduet.llm.toxicity import L1_SHARE, NGRAM_SIZES, PENALTY, drop_toxic, fit_toxicity, ngram_slots
 
 LABELLED = "text string, toxic int"
@@ -66,3 +67,15 @@ def test_no_slot_that_would_lower_the_loss_is_left_without_weight(spark):
     for text, toxic, score in labelled.select("text", "toxic", model.score(F.col("text"))).collect():
         assert np.isin(ngram_slots(text, NGRAM_SIZES), model.slots).any()
         assert np.log(2) * abs(score - toxic) / len(rows) < 1.5 * PENALTY * L1_SHARE
+
+
+def test_training_needs_one_python_worker_per_task(spark, monkeypatch):
+    plans, map_rows = [], toxicity.map_rows
+
+    def recording_map(rows, transform):
+        plans.append(physical_plan(rows))
+        return map_rows(rows, transform)
+
+    monkeypatch.setattr(toxicity, "map_rows", recording_map)
+    fit_toxicity(documents(spark, list(map(example, range(10))), LABELLED))
+    assert len(plans) > 1 and not any("EvalPython" in plan for plan in plans)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textduet.cluster import staged_table
+from textduet.cluster import release_memory, staged_table
 from textduet.llm.documents import whole_text
 from textduet.llm.tokenizing import shared_encoder
 
@@ -106,6 +106,7 @@ def pack_documents(
                 ],
                 names=["doc_id", "start", "length", "doc_tokens", "ids"],
             )
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     cut = texts.mapInArrow(cut_into_pieces, _PIECES_SCHEMA)

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from textduet.cluster import release_memory
+
 PARCEL_SCHEMA = "recipient long, kind int, sender long, payload binary"
 
 _HEADER = "<?BQ"
@@ -114,5 +116,6 @@ def map_rows(
                 pending, n_bytes = [], 0
         if pending:
             yield pa.record_batch(list(map(list, zip(*pending))), schema=fields)
+        release_memory()
 
     return rows.mapInArrow(run, schema)

@@ -9,7 +9,7 @@ penalty, so a few insults decide even in a long text.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,7 +55,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
             sums = np.array([self.weights[held].sum() for held in _held(texts, self.slots, self.sizes)])
-            return pa.array((1 + np.tanh((self.intercept + sums) / 2)) / 2)
+            return pa.array(_sigmoid(self.intercept + sums))
 
         return probability(text)
 
@@ -76,7 +76,7 @@ def fit_toxicity(
     """
     rows = labelled.where(F.col("toxic").isin(0, 1)).select(whole_text().alias("text"), F.col("toxic").cast("int"))
     examples = distinct_rows(rows)
-    counts, n_rows = _sum_by_slot(examples, F.lit(1), sizes)
+    counts, n_rows = _sum_by_slot(examples, sizes)
     if not n_rows.all():
         return _prior(rows, sizes)
     shares = (counts + (n_rows / n_rows.max())[:, None]) / n_rows[:, None]
@@ -111,17 +111,32 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return np.append(values[:1], values[1:][values[1:] != values[:-1]])
 
 
-def _held(texts: pa.Array, slots: np.ndarray, sizes: Sequence[int]) -> Iterator[np.ndarray]:
-    """Say for each text which of the ascending ``slots`` it holds, by their positions."""
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def _locator(slots: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Give a function that says which of the ascending ``slots`` are among a text's, by their positions."""
     is_wanted = np.zeros(2**_SLOT_BITS, bool)
     is_wanted[slots] = True
+    return lambda found: np.searchsorted(slots, _distinct(found[is_wanted.take(found)])).astype(np.int32)
+
+
+def _held(texts: pa.Array, slots: np.ndarray, sizes: Sequence[int]) -> Iterator[np.ndarray]:
+    """Say for each text which of the ascending ``slots`` it holds, by their positions."""
+    locate = _locator(slots)
     for text in texts:
-        found = ngram_slots(text.as_py(), sizes)
-        yield np.searchsorted(slots, _distinct(found[is_wanted.take(found)])).astype(np.int32)
+        yield locate(ngram_slots(text.as_py(), sizes))
 
 
-def _sum_by_slot(rows: DataFrame, amount: Column, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Sum a whole number, for each label, over the rows that hold each slot and over all rows. The size is fixed."""
+def _sum_by_slot(
+    rows: DataFrame, sizes: Sequence[int], model: ToxicityModel | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Count, for each label, the rows that hold each slot and all rows. The size is fixed.
+
+    With a ``model``, a row counts by that model's error on it. The error is computed in the same pass,
+    since a scoring column would keep a second Python worker alive for every core.
+    """
     n_slots = 2**_SLOT_BITS
     range_size = math.ceil(2 * (n_slots + 1) / _N_RANGES)
 
@@ -133,11 +148,15 @@ def _sum_by_slot(rows: DataFrame, amount: Column, sizes: Sequence[int]) -> tuple
         gaps, amounts = unpack(parcel.payload)
         sums[np.cumsum(gaps)] += amounts
 
-    def count(texts: Iterator[tuple[str, int, int]]) -> Iterator[Parcel]:
-        sums = np.zeros((2, n_slots + 1), np.int64)
-        for text, toxic, own_amount in texts:
+    def count(texts: Iterator[tuple[str, int]]) -> Iterator[Parcel]:
+        sums, locate = np.zeros((2, n_slots + 1), np.int64), model and _locator(model.slots)
+        for text, toxic in texts:
+            found, own_amount = ngram_slots(text, sizes), 1
+            if model:
+                score = _sigmoid(model.intercept + model.weights[locate(found)].sum())
+                own_amount = int(abs(score - toxic) * _ERROR_UNITS + 0.5)
             # A slot that is listed several times is still raised only once.
-            sums[toxic][ngram_slots(text, sizes)] += own_amount
+            sums[toxic][found] += own_amount
             sums[toxic, n_slots] += own_amount
         if sums[:, n_slots].any():
             for slot_range in range(_N_RANGES):
@@ -150,7 +169,7 @@ def _sum_by_slot(rows: DataFrame, amount: Column, sizes: Sequence[int]) -> tuple
         yield send(slot_range, sums)
 
     totals = np.zeros((2, n_slots + 1), np.int64)
-    for parcel in deliver(map_rows(rows.select("text", "toxic", amount.alias("amount")), count), add_up).collect():
+    for parcel in deliver(map_rows(rows.select("text", "toxic"), count), add_up).collect():
         receive(parcel, totals.ravel()[parcel.recipient * range_size :])
     return totals[:, :n_slots], totals[:, n_slots]
 
@@ -173,8 +192,7 @@ def _fit_all_slots(
     n_rows, l1, l2 = sample.count(), penalty * l1_share, penalty * (1 - l1_share)
     model, slots, weights = _prior(sample, sizes), np.zeros(0, np.uint32), np.zeros(len(ratios))
     while True:
-        error = F.abs(model.score(F.col("text")) - F.col("toxic"))
-        errors, _ = _sum_by_slot(sample, F.round(error * _ERROR_UNITS).cast("long"), sizes)
+        errors, _ = _sum_by_slot(sample, sizes, model)
         slopes = np.abs(ratios * (errors[0] - errors[1])) / (_ERROR_UNITS * n_rows)
         slopes[slots] = 0
         if slopes.max() <= l1 and len(slots):
