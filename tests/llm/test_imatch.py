@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame, tuples
 from tests.llm.corpus import documents, odd_rows, prose
-from textduet.llm.imatch import fingerprint_documents, fit_lexicon, likeness
+from textduet.llm.imatch import fingerprint_documents, fit_lexicon, likeness, pack_fingerprint, unpack_fingerprint
 
 ROWS = [*((seed, f"everywhere {prose(seed, 300)}") for seed in range(80)), *odd_rows()]
 
@@ -79,3 +79,11 @@ def test_likeness_is_graded_for_texts_without_any_lexicon_term(spark, lexicon):
     pairs = fingerprint_documents(pairs, lexicon, "edited", "other")
     found = dict(tuples(pairs.select("size", likeness(F.col("fingerprint"), F.col("other")))))
     assert 1 == found[0] > found[1] > 0.5 > found[200] == 0
+
+
+def test_a_packed_fingerprint_is_under_half_the_size_and_loses_nothing(spark):
+    docs = documents(spark, ROWS)
+    packed = pack_fingerprint(F.col("fingerprint"))
+    rows = fingerprint_documents(docs, fit_lexicon(docs)).select("fingerprint", packed, unpack_fingerprint(packed))
+    for fingerprint, as_bytes, restored in rows.collect():
+        assert restored == fingerprint and 2 * len(as_bytes) < len(fingerprint)

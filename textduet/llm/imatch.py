@@ -137,6 +137,16 @@ def likeness(left: Column, right: Column) -> Column:
     return F.size(F.filter(agree, lambda same: same)) / F.size(F.array_compact(agree))
 
 
+def pack_fingerprint(fingerprint: Column) -> Column:
+    """Turn a fingerprint into bytes, under half its size, for storing or shuffling."""
+    return F.unhex(F.replace(fingerprint, F.lit("-")))
+
+
+def unpack_fingerprint(packed: Column) -> Column:
+    """Restore what :func:`pack_fingerprint` packed."""
+    return F.array_join(F.regexp_extract_all(F.lower(F.hex(packed)), F.lit(f".{{{_DIGITS}}}"), 0), "-")
+
+
 def _sorted_terms(text: bytes) -> np.ndarray:
     return np.sort(hash_words(set(words_of(text))))
 
