@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, pairwise_auc, tuples
-from textduet.models import classifiers, tuning
+from textduet.models import classifiers, sparse_forest, tuning
 from textduet.models.classifiers import Forest, feature_importances, predict
 from textduet.models.features import vector_moments
 from textduet.models.sparse_forest import SparseForestModel, grow_forests
@@ -88,3 +88,24 @@ def test_a_saved_sparse_forest_scores_unseen_rows_as_well_as_a_dense_one(narrow,
     dense = setting.fit_rows(setting.training_rows(train, moments))
     found = area(PipelineModel.load(str(tmp_path / "model")), held_out)
     assert found == area(sparse, held_out) and found >= max(0.95, area(dense, held_out) - 0.02)
+
+
+def test_a_search_grows_all_trees_of_all_folds_in_one_pass_per_level(narrow, always_sparse, monkeypatch):
+    n_growing, grow_level = [], sparse_forest._grow_level
+
+    def recording_level(blocks, growing, *arguments):
+        n_growing.append(len(growing))
+        return grow_level(blocks, growing, *arguments)
+
+    monkeypatch.setattr(sparse_forest, "_grow_level", recording_level)
+    grid = [Forest(num_trees, max_depth) for num_trees in (2, 4) for max_depth in (1, 2)]
+    best = tuning.tune_forest(*narrow, "id", grid, n_folds=3).best
+    assert n_growing == [3 * 12, 3 * 6] + [best.num_trees] * best.max_depth
+
+
+def test_each_forest_of_a_fold_is_node_for_node_the_one_grown_alone(narrow):
+    (vectors, moments), fold, sizes = narrow, fold_of(F.col("id"), 3), [(2, 0), (7, 2), (5, 4)]
+    together = sparse_forest.grow_fold_forests(vectors, fold, 3, moments.n_nonzero, 2, sizes, 1)
+    for held, size in enumerate(sizes):
+        (alone,) = grow_forests(vectors.where(fold != held), moments.n_nonzero, 2, [size], 1)
+        assert together[held][held].getOrDefault("nodes") == alone.getOrDefault("nodes")
