@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import redirect_stdout
+from io import StringIO
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -109,3 +113,18 @@ def test_each_forest_of_a_fold_is_node_for_node_the_one_grown_alone(narrow):
     for held, size in enumerate(sizes):
         (alone,) = grow_forests(vectors.where(fold != held), moments.n_nonzero, 2, [size], 1)
         assert together[held][held].getOrDefault("nodes") == alone.getOrDefault("nodes")
+
+
+def test_rows_are_shuffled_as_bins_and_not_as_values(narrow, monkeypatch):
+    plans, checkpoint = [], sparse_forest.checkpoint
+
+    def recording_checkpoint(blocks):
+        with redirect_stdout(StringIO()) as plan:
+            blocks.explain("formatted")
+        plans.append(plan.getvalue())
+        return checkpoint(blocks)
+
+    monkeypatch.setattr(sparse_forest, "checkpoint", recording_checkpoint)
+    grow_forests(narrow[0], narrow[1].n_nonzero, 2, [(1, 1)], 1)
+    shuffled = re.findall(r"\) Exchange\nInput.*", "".join(plans))
+    assert shuffled and not any("values" in columns for columns in shuffled)
