@@ -128,3 +128,15 @@ def test_rows_are_shuffled_as_bins_and_not_as_values(narrow, monkeypatch):
     grow_forests(narrow[0], narrow[1].n_nonzero, 2, [(1, 1)], 1)
     shuffled = re.findall(r"\) Exchange\nInput.*", "".join(plans))
     assert shuffled and not any("values" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize(("n_rows", "bytes_per_cell"), [(2000, 2), (40_000, 3)])
+def test_counts_are_shuffled_in_few_bytes_without_losing_a_row(n_rows, bytes_per_cell):
+    draw = np.random.default_rng(3)
+    rows = draw.integers(2**64, size=n_rows, dtype=np.uint64), draw.integers(2, size=n_rows), np.ones(n_rows, int)
+    entries, zero_bins = (np.zeros(n_rows, int), draw.integers(32, size=n_rows, dtype=np.uint8)), np.zeros(1, np.uint8)
+    counter = sparse_forest._Counter(sparse_forest._block([(*rows, *entries)], zero_bins), zero_bins)
+    root = sparse_forest._Tree((1, 0), 1, *sparse_forest._leaves(0, 1), np.zeros((1, 2)), np.zeros(1, int))
+    totals, steps, counts = counter.count(root, 0)
+    assert steps.nbytes + counts.nbytes == 64 * bytes_per_cell
+    assert steps.cumsum().tolist() == list(range(64)) and counts.sum() == totals.sum()
