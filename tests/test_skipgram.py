@@ -77,3 +77,12 @@ def test_gradients_are_summed_by_row(rows):
     distinct, sums = skipgram._sum_by_row(rows, gradients)
     assert distinct.tolist() == sorted(set(rows))
     np.testing.assert_array_equal(sums, [gradients[rows == row].sum(axis=0) for row in distinct])
+
+
+def test_frequent_pairs_take_few_bytes_for_each_visit():
+    word, context = np.divmod(np.arange(10_000), 100)
+    columns = {"word": word, "context": context, "weight": np.full(10_000, 100.0**2)}
+    pairs = pa.table({**columns, "block": np.zeros(10_000, int), "n_shards": np.ones(10_000, int)})
+    nothing, train = skipgram._parcel(0, 0, 0, word, word, word).slice(0, 0), skipgram._trainer(4, 1, 0)
+    assert train(pairs, nothing) == train(pairs.take(np.arange(10_000)[::-1]), nothing)
+    assert peak_bytes(lambda: train(pairs, nothing)) < 8 * 100 * len(pairs)
