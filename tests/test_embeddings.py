@@ -2,6 +2,14 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from pathlib import Path
+from textwrap import dedent
+
+import pyarrow as pa
+import pytest
+
 from tests.helpers import frame, tuples
 from textduet.models import embeddings
 
@@ -22,3 +30,24 @@ def test_only_the_words_beyond_the_broadcast_are_joined(spark, set_conf, monkeyp
     means = sorted(tuples(stage.embed(texts).select("id", "mean.*")))
     assert means == [(0, 2, [0.5, 0.5]), (1, 3, [2.25, 4.0]), (2, 0, [0.0, 0.0]), (3, 0, [0.0, 0.0])]
     assert sorted(joined) == ["c", "c", "x", "x"]
+
+
+@pytest.mark.parametrize(
+    ("words", "known", "places"),
+    [(["b", None, "x", "", "b"], ["a", "", "b"], [2, -1, -1, 1, 2]), ([], ["a"], []), (["a"], [], [-1])],
+)
+def test_words_are_found_at_their_place_in_the_vocabulary(words, known, places):
+    assert embeddings._places(pa.array(words, pa.string()), pa.array(known, pa.string())).tolist() == places
+
+
+def test_looking_words_up_takes_less_memory_than_the_vocabulary_itself():
+    # Arrow reports only the peak of a whole process, so the lookup gets a new one.
+    script = """
+        import pyarrow as pa
+        from textduet.models.embeddings import _places
+        known = pa.array([f"word{number}" for number in range(300_000)])
+        before = pa.default_memory_pool().max_memory()
+        assert _places(pa.array(["word7", "other"]), known).tolist() == [7, -1]
+        assert pa.default_memory_pool().max_memory() - before < known.nbytes
+    """
+    subprocess.run([sys.executable, "-c", dedent(script)], check=True, cwd=Path(__file__).parents[1])
