@@ -8,11 +8,20 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, StandardScaler, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame, run_sql, tuples
+from textduet.functions.vectors import nonzero_positions, nonzero_values
 from textduet.models.embeddings import fit_word_vectors
-from textduet.models.features import DUPLICATE_RECIPE, ENTAIL_RECIPE, INFERENCE_RECIPE, fit_features
+from textduet.models.features import (
+    DUPLICATE_RECIPE,
+    ENTAIL_RECIPE,
+    INFERENCE_RECIPE,
+    FittedFeatures,
+    Moments,
+    fit_features,
+)
 from textduet.models.stages import PairPreparer, PairSimilarity
 from textduet.operators.pairs import QUESTION_SCALARS, prepare_entail, prepare_questions
 from textduet.queries import features, sql, terms
@@ -74,6 +83,22 @@ def test_inference_vectors_hold_the_scaled_blocks_in_order(spark, odd_dir):
     np.testing.assert_allclose(np.array(list(train.values()))[:, :400] * raw.std(axis=0, ddof=1), raw, atol=1e-9)
 
 
+def test_stored_zeros_are_left_out_of_the_lists(spark):
+    sparse = [Vectors.sparse(3, entries) for entries in ({1: 2.0}, {0: -0.0, 2: 3.0}, {})]
+    vectors = [*sparse, Vectors.dense([4, 0, 5]), Vectors.dense([6, 7, 8])]
+    rows, vector = spark.createDataFrame([(vector,) for vector in vectors], ["vector"]), F.col("vector")
+    expected = [([1], [2]), ([2], [3]), ([], []), ([0, 2], [4, 5]), ([0, 1, 2], [6, 7, 8])]
+    assert tuples(rows.select(nonzero_positions(vector).alias("at"), nonzero_values(vector).alias("value"))) == expected
+
+
+def test_a_vector_that_stores_no_zero_is_listed_without_a_filter(spark, monkeypatch):
+    vectors = spark.createDataFrame([(Vectors.sparse(3, {0: 4.0, 2: 0.5}),)], ["features"])
+    fitted = FittedFeatures(PipelineModel([]), vectors, list("abc"), np.ones(3), Moments(1, np.array([1, 0, 1])))
+    refusal = F.raise_error("The entries were filtered.").cast("array<struct<position int, value double>>")
+    monkeypatch.setattr(F, "filter", lambda *_: refusal)
+    assert tuples(fitted.as_lists()) == [(3, [0, 2], [4, 0.5])]
+
+
 def test_entail_positions_are_named_after_their_words(spark, odd_dir):
     fitted = fit_features(ENTAIL_RECIPE, read_table(spark, odd_dir, "entail_train"), [])
     test = fitted.model.transform(read_table(spark, odd_dir, "entail_test"))
