@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 
 import pandas as pd
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.helpers import arrow_table
+from tests.helpers import arrow_table, assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_insults
 from textduet.cluster import staged_table
 from textduet.llm import queries
@@ -53,6 +54,28 @@ def test_shards_carry_sizes_and_checksums(spark, tiny_dir):
     assert (rows["size"] == texts.map(len) + 16).all() and (rows.text_crc32 == texts.map(zlib.crc32)).all()
 
 
+def test_repeated_passages_come_with_the_text_that_is_left(spark, tmp_path):
+    # Made-up passages of over 50 words. The shorter one misses the threshold by a byte; é and è share their first.
+    long, short = prose(1, 200)[:400], prose(2, 200)[:399]
+    cases = [
+        (f"left {long}é end", 401, 1, b"left \xa9 end", "left  end"),
+        (f"{long}è", 401, 1, b"\xa8", ""),
+        (f"{long}|{long}", 800, 2, b"|", "|"),
+        (long, 400, 1, b"", ""),
+        *((text, 0, 0, (text or "").encode(), text) for text in (f"<{short}>", f"[{short}]", "naïve", "", None)),
+    ]
+    rows = [(at, text, None, None, None) for at, (text, *_) in enumerate(cases)]
+    found = queries.repeated_passages(spark, write_corpus(tmp_path, documents=rows))
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    assert_rows(
+        found,
+        [
+            (at, n_removed + len(kept), n_removed, n_spans, hashlib.sha256(kept).hexdigest(), left)
+            for at, (_, n_removed, n_spans, kept, left) in enumerate(cases)
+        ],
+    )
+
+
 def test_every_one_of_many_small_sources_is_lifted(spark, tmp_path):
     sources = [*(f"small{at}" for at in range(1200)), *["hot"] * 1800]
     rows = [(at, prose(at, 10), "aa", source, None) for at, source in enumerate(sources)]
